@@ -7,7 +7,8 @@ underscore. Runs are not merged, so ``Price (per product)`` gives
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Characters replaced by "_": space, tab, line feed, { } ( ) =, and every
 # character from "," to ";" in code order (, - . / 0-9 : ;).
@@ -35,3 +36,27 @@ def normalize_columns(df: DataFrame, on_collision: str = "keep") -> DataFrame:
                 raise ValueError(f"columns {seen[new]!r} and {raw!r} both normalize to {new!r}")
             seen[new] = raw
     return df.toDF(*new_names)
+
+
+# The same character set as a regular-expression class: space, tab, line feed,
+# { } ( ) =, and comma through semicolon (, - . / 0-9 : ;).
+_REPLACED_CLASS = r"[ \t\n{}()=,\-./0-9:;]"
+
+
+def normalized_name(c: Column | str) -> Column:
+    """Column version of :func:`normalize_column_name` for a column of raw names."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(F.lower(col), _REPLACED_CLASS, "_")
+
+
+def name_mapping(raw_names: DataFrame) -> DataFrame:
+    """Distinct raw names (``raw_name``) with their stored name and a collision flag.
+
+    ``collides`` is true when another raw name gives the same ``column_name``.
+    The names are few, so the count per stored name is a small aggregate joined back.
+    """
+    names = raw_names.select("raw_name").distinct().withColumn("column_name", normalized_name("raw_name"))
+    counts = names.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"))
+    return names.join(counts, "column_name").select(
+        "raw_name", "column_name", (F.col("_n") > 1).alias("collides")
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import aggregates, reports
 from ledgerline.operators.silver import build_silver
+from ledgerline.plans.lakehouse import GOLD, SILVER, fresh_store
 from ledgerline.sources.tables import SalesSources
 
 
@@ -17,20 +18,30 @@ def _silver(spark: SparkSession, folder: str, keep_line_keys: bool = False):
     return build_silver(SalesSources.from_folder(spark, folder), keep_line_keys=keep_line_keys)
 
 
+def _stored(spark: SparkSession, df: DataFrame, schema: str, table: str) -> DataFrame:
+    store = fresh_store(spark)
+    store.write(df, schema, table)
+    return store.read(schema, table)
+
+
 def silver_customers_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _silver(spark, folder).customers
+    """Stores ``silver_layer.customers_enriched`` and returns it."""
+    return _stored(spark, _silver(spark, folder).customers, SILVER, "customers_enriched")
 
 
 def silver_products_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _silver(spark, folder).products
+    """Stores ``silver_layer.products_enriched`` and returns it."""
+    return _stored(spark, _silver(spark, folder).products, SILVER, "products_enriched")
 
 
 def silver_orders_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _silver(spark, folder).orders
+    """Stores ``silver_layer.orders_enriched`` and returns it."""
+    return _stored(spark, _silver(spark, folder).orders, SILVER, "orders_enriched")
 
 
 def gold_sales_job(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.gold_sales(_silver(spark, folder).orders)
+    """Stores ``gold_layer.agg_sales`` and returns it."""
+    return _stored(spark, aggregates.gold_sales(_silver(spark, folder).orders), GOLD, "agg_sales")
 
 
 def gold_rollup_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,6 +109,7 @@ class TableStore:
         path = self.location(schema_name, table_name)
         self._bind(schema_name, table_name)
         if not self.spark.catalog.tableExists(name) and self._location_has_data(path):
+            self._ensure_schema(schema_name)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} USING {self.file_format} LOCATION '{path}'"
             )
@@ -139,6 +140,11 @@ class TableStore:
             raise RuntimeError(f"Failed to write DataFrame to table {name}: {exc}") from exc
         return name
 
+    def exists(self, schema_name: str, table_name: str) -> bool:
+        """True when the table is registered or its location holds data."""
+        self._register_existing(schema_name, table_name)
+        return self.spark.catalog.tableExists(self.full_name(schema_name, table_name))
+
     def read(self, schema_name: str, table_name: str, with_audit: bool = False) -> DataFrame:
         """A stored table, by default without its audit columns."""
         self._register_existing(schema_name, table_name)
