@@ -68,6 +68,10 @@ class TableStore:
     def location(self, schema_name: str, table_name: str) -> str:
         return f"{self.root}/{schema_name}/{table_name}"
 
+    def model_path(self, name: str) -> str:
+        """Where a fitted model of this lakehouse is saved."""
+        return f"{self.root}/models/{name}"
+
     def full_name(self, schema_name: str, table_name: str) -> str:
         return f"{self.catalog_name}.{schema_name}.{table_name}"
 
