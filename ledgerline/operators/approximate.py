@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import rounded_money_sum
 from ledgerline.operators.aggregates import GOLD_KEYS
-from ledgerline.session import checkpoint_root
+from ledgerline.session import checkpoint_root, ship_package
 
 HLL_LG_K = 14
 
@@ -136,6 +136,7 @@ def approx_top_products(
     """
     lines = orders_silver.where(F.col("quantity").isNotNull()).select("product_id", "quantity")
     checkpoint_root(orders_silver.sparkSession)
+    ship_package(orders_silver.sparkSession)
     # The summaries are small (at most counters + 1 rows per task); a checkpoint
     # fixes them so the totals and the merge below read the same rows.
     summaries = lines.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA).checkpoint(eager=True)

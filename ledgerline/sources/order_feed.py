@@ -109,7 +109,7 @@ def json_files(feed: DataFrame) -> DataFrame:
     """``.json`` files with their parsed document ``doc`` and whether it is an array of objects."""
     files = feed.where(F.col("file_name").endswith(".json"))
     doc = F.try_parse_json("body")
-    return files.select("file_name", "arrived_at", doc.alias("doc")).withColumn(
+    return files.select("file_name", doc.alias("doc")).withColumn(
         "parses", _array_of_objects(F.col("doc"))
     )
 
