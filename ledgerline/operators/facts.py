@@ -29,6 +29,38 @@ ORDER_FACT_COLUMNS = [
 LINE_KEY_COLUMNS = ["row_id", "ingested_at"]
 
 
+def categorised_lines(products_silver: DataFrame, orders: DataFrame, keep_line_keys: bool = False) -> DataFrame:
+    """The order fact without customer attributes.
+
+    Lines whose product key is a categorised silver product, with its category
+    and sub-category, day-first dates, ``order_year`` and ``profit_rounded``.
+    Jobs that use no customer attribute start from this plan: it skips building
+    the customer dimension (a shuffle and a window over every customer row)
+    that a left join would only discard, which Catalyst cannot prove.
+    """
+    products = categorised_products(products_silver)
+    joined = orders.join(products, "product_id", "inner")
+    order_date = parse_day_first("order_date")
+    cols = [
+        F.col("order_id"),
+        order_date.alias("order_date"),
+        F.year(order_date).alias("order_year"),
+        parse_day_first("ship_date").alias("ship_date"),
+        F.col("ship_mode"),
+        F.col("customer_id"),
+        F.col("product_id"),
+        F.col("category"),
+        F.col("sub_category"),
+        F.col("quantity"),
+        F.col("price"),
+        F.col("discount"),
+        round_half_up("profit", 2).alias("profit_rounded"),
+    ]
+    if keep_line_keys:
+        cols = [F.col(c) for c in LINE_KEY_COLUMNS] + cols
+    return joined.select(*cols)
+
+
 def silver_orders(
     customers_silver: DataFrame,
     products_silver: DataFrame,
@@ -53,27 +85,7 @@ def silver_orders(
     ``keep_line_keys`` adds ``row_id`` and ``ingested_at`` in front, for jobs
     that need to trace a silver row back to its source line.
     """
-    products = categorised_products(products_silver)
+    lines = categorised_lines(products_silver, orders, keep_line_keys=keep_line_keys)
     customers = customers_silver.select("customer_id", "customer_name", "country")
-    joined = orders.join(products, "product_id", "inner").join(customers, "customer_id", "left")
-    order_date = parse_day_first("order_date")
-    cols = [
-        F.col("order_id"),
-        order_date.alias("order_date"),
-        F.year(order_date).alias("order_year"),
-        parse_day_first("ship_date").alias("ship_date"),
-        F.col("ship_mode"),
-        F.col("customer_id"),
-        F.col("customer_name"),
-        F.col("country"),
-        F.col("product_id"),
-        F.col("category"),
-        F.col("sub_category"),
-        F.col("quantity"),
-        F.col("price"),
-        F.col("discount"),
-        round_half_up("profit", 2).alias("profit_rounded"),
-    ]
-    if keep_line_keys:
-        cols = [F.col(c) for c in LINE_KEY_COLUMNS] + cols
-    return joined.select(*cols)
+    out = (LINE_KEY_COLUMNS if keep_line_keys else []) + ORDER_FACT_COLUMNS
+    return lines.join(customers, "customer_id", "left").select(*out)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgerline.operators.dimensions import silver_customers, silver_products
-from ledgerline.operators.facts import silver_orders
+from ledgerline.operators.facts import categorised_lines, silver_orders
 from ledgerline.sources.tables import SalesSources
 
 
@@ -16,6 +16,7 @@ class SilverLayer:
     customers: DataFrame
     products: DataFrame
     orders: DataFrame
+    lines: DataFrame  # the order fact without customer_name and country
 
 
 def build_silver(sources: SalesSources, keep_line_keys: bool = False) -> SilverLayer:
@@ -23,4 +24,5 @@ def build_silver(sources: SalesSources, keep_line_keys: bool = False) -> SilverL
     customers = silver_customers(sources.customers)
     products = silver_products(sources.products)
     orders = silver_orders(customers, products, sources.orders, keep_line_keys=keep_line_keys)
-    return SilverLayer(customers, products, orders)
+    lines = categorised_lines(products, sources.orders, keep_line_keys=keep_line_keys)
+    return SilverLayer(customers, products, orders, lines)

@@ -18,15 +18,15 @@ def _silver(spark: SparkSession, folder: str, keep_line_keys: bool = False) -> S
 
 
 def customer_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.customer_concentration(_silver(spark, folder).orders)
+    return analytics.customer_concentration(_silver(spark, folder).lines)
 
 
 def customer_rfm_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.customer_rfm_scores(_silver(spark, folder).orders)
+    return analytics.customer_rfm_scores(_silver(spark, folder).lines)
 
 
 def cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.cohort_retention(_silver(spark, folder).orders)
+    return analytics.cohort_retention(_silver(spark, folder).lines)
 
 
 def customer_lifetime_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,23 +35,23 @@ def customer_lifetime_summary_job(spark: SparkSession, folder: str) -> DataFrame
 
 def sales_by_region_segment_job(spark: SparkSession, folder: str) -> DataFrame:
     silver = _silver(spark, folder)
-    return analytics.sales_by_region_segment(silver.orders, silver.customers)
+    return analytics.sales_by_region_segment(silver.lines, silver.customers)
 
 
 def ship_lead_time_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.ship_lead_time(_silver(spark, folder).orders)
+    return analytics.ship_lead_time(_silver(spark, folder).lines)
 
 
 def loss_making_subcategories_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.loss_making_subcategories(_silver(spark, folder).orders)
+    return analytics.loss_making_subcategories(_silver(spark, folder).lines)
 
 
 def discount_profit_bands_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.discount_profit_bands(_silver(spark, folder).orders)
+    return analytics.discount_profit_bands(_silver(spark, folder).lines)
 
 
 def product_performance_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.product_performance(_silver(spark, folder).orders)
+    return analytics.product_performance(_silver(spark, folder).lines)
 
 
 def top_customers_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +59,8 @@ def top_customers_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def year_over_year_profit_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.year_over_year_profit(_silver(spark, folder).orders)
+    return analytics.year_over_year_profit(_silver(spark, folder).lines)
 
 
 def monthly_profit_trend_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.monthly_profit_trend(_silver(spark, folder).orders)
+    return analytics.monthly_profit_trend(_silver(spark, folder).lines)

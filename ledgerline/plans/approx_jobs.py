@@ -22,7 +22,7 @@ SAMPLE_COLUMNS = [
 
 
 def _orders(spark: SparkSession, folder: str, keep_line_keys: bool = False) -> DataFrame:
-    return build_silver(SalesSources.from_folder(spark, folder), keep_line_keys=keep_line_keys).orders
+    return build_silver(SalesSources.from_folder(spark, folder), keep_line_keys=keep_line_keys).lines
 
 
 def approx_distinct_customers_job(spark: SparkSession, folder: str) -> DataFrame:

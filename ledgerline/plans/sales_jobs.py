@@ -41,19 +41,19 @@ def silver_orders_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stores ``gold_layer.agg_sales`` and returns it."""
-    return _stored(spark, aggregates.gold_sales(_silver(spark, folder).orders), GOLD, "agg_sales")
+    return _stored(spark, aggregates.gold_sales(_silver(spark, folder).lines), GOLD, "agg_sales")
 
 
 def gold_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.gold_rollup(_silver(spark, folder).orders)
+    return aggregates.gold_rollup(_silver(spark, folder).lines)
 
 
 def profit_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.profit_by_year(_silver(spark, folder).orders)
+    return reports.profit_by_year(_silver(spark, folder).lines)
 
 
 def profit_by_year_category_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.profit_by_year_category(_silver(spark, folder).orders)
+    return reports.profit_by_year_category(_silver(spark, folder).lines)
 
 
 def profit_by_customer_job(spark: SparkSession, folder: str) -> DataFrame:
