@@ -159,7 +159,11 @@ def start_landing_lag(lines: DataFrame, path: str, checkpoint: str) -> Streaming
 # --- daily profit closed by the landing clock ---------------------------------------------
 
 _DAY_STATE = "lines long, cents long, priced long, nan boolean"
-_DAY_OUTPUT = "order_date date, lines long, total_profit double"
+_DAY_OUTPUT = "order_date date, part int, lines long, cents long, priced long, nan boolean"
+# Each day's state is split over this many sub-keys (a hash of the line), so a
+# day holding a large share of the lines is spread over as many tasks; the
+# partial totals are exact integers and are added when the result is read.
+DAY_SPLITS = 8
 
 
 def _close_ms(day: dt.date) -> int:
@@ -167,13 +171,18 @@ def _close_ms(day: dt.date) -> int:
 
 
 def _daily_profit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order date: add on-time lines to the running totals; emit once the day closes."""
-    (day,) = key
+    """Per (order date, part): add on-time lines to running totals; emit them once the day closes.
+
+    Profits have two decimals, so they are added as integer cents: exact, and
+    independent of the order lines arrive in.
+    """
+    day, part = key
     if state.hasTimedOut:
         lines, cents, priced, nan = state.get
         state.remove()
-        total = float("nan") if nan else (cents / 100.0 if priced else None)
-        yield pd.DataFrame({"order_date": [day], "lines": [lines], "total_profit": [total]})
+        yield pd.DataFrame(
+            {"order_date": [day], "part": [part], "lines": [lines], "cents": [cents], "priced": [priced], "nan": [nan]}
+        )
         return
     lines, cents, priced, nan = state.get if state.exists else (0, 0, 0, False)
     for batch in batches:
@@ -213,11 +222,16 @@ def start_daily_profit(
     late_query = _to_files(with_audit(late), late_path, f"{checkpoint}/late", "late_lines")
     timely = (
         dated.where(on_time())
-        .select("order_date", "ingested_at", "profit_rounded")
+        .select(
+            "order_date",
+            "ingested_at",
+            "profit_rounded",
+            F.pmod(F.xxhash64("row_id", "ingested_at", "order_id"), F.lit(DAY_SPLITS)).cast("int").alias("_part"),
+        )
         .withColumn("_profit_nan", F.coalesce(F.isnan("profit_rounded"), F.lit(False)))
         .withColumn("profit_rounded", F.when(~F.col("_profit_nan"), F.col("profit_rounded")))
     )
-    days = timely.groupBy("order_date").applyInPandasWithState(
+    days = timely.groupBy("order_date", "_part").applyInPandasWithState(
         _daily_profit, _DAY_OUTPUT, _DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     days_query = _to_files(days, days_path, f"{checkpoint}/days", "daily_profit")
@@ -226,7 +240,18 @@ def start_daily_profit(
 
 def daily_profit_result(spark: SparkSession, days_path: str, late_path: str) -> DataFrame:
     """Closed days with their late-line counts; dates with only late lines have 0 lines."""
-    days = spark.read.parquet(days_path)
+    parts = spark.read.parquet(days_path).groupBy("order_date").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("cents").alias("cents"),
+        F.sum("priced").alias("priced"),
+        F.max("nan").alias("nan"),
+    )
+    total = (
+        F.when(F.col("nan"), F.lit(float("nan")))
+        .when(F.col("priced") > 0, F.col("cents") / F.lit(100.0))
+        .otherwise(F.lit(None).cast("double"))
+    )
+    days = parts.select("order_date", "lines", total.alias("total_profit"))
     late = spark.read.parquet(late_path).groupBy("order_date").agg(F.count(F.lit(1)).alias("late_lines"))
     return days.join(late, "order_date", "full_outer").select(
         "order_date",
