@@ -277,3 +277,51 @@ def monthly_profit_trend(orders_silver: DataFrame) -> DataFrame:
     return monthly.withColumn(
         "ytd_profit", F.round(F.sum("_profit_exact").over(ytd), 2).cast("double")
     ).drop("_profit_exact")
+
+
+# Lines landing at or after 00:00 UTC of order date + this many days count as late.
+LATE_AFTER_DAYS = 31
+
+
+def late_line_impact(lines_with_landing: DataFrame) -> DataFrame:
+    """Per order date: on-time and late lines and profit, and the late share of profit.
+
+    Input: silver lines with ``ingested_at``. A line is late when it lands at or
+    after 00:00 UTC of its order date plus 31 days, the allowance the streaming
+    daily profit uses; this shows what that allowance leaves out.
+    """
+    limit = F.unix_date(F.date_add("order_date", LATE_AFTER_DAYS)).cast("long") * F.lit(86_400_000_000)
+    late = F.unix_micros(F.col("ingested_at")) >= limit
+    dated = lines_with_landing.where(F.col("order_date").isNotNull()).withColumn("_late", late)
+    grouped = dated.groupBy("order_date").agg(
+        F.count_if(~F.col("_late")).alias("on_time_lines"),
+        F.count_if(F.col("_late")).alias("late_lines"),
+        rounded_money_sum(F.when(~F.col("_late"), F.col("profit_rounded"))).alias("on_time_profit"),
+        rounded_money_sum(F.when(F.col("_late"), F.col("profit_rounded"))).alias("late_profit"),
+    )
+    whole = F.coalesce(F.col("on_time_profit"), F.lit(0.0)) + F.coalesce(F.col("late_profit"), F.lit(0.0))
+    return grouped.withColumn(
+        "late_profit_share",
+        F.when(F.col("late_profit").isNotNull() & (whole != 0), F.col("late_profit") / whole),
+    )
+
+
+def entity_profit(lines: DataFrame, entities: DataFrame) -> DataFrame:
+    """Profit, sales and orders per resolved customer entity.
+
+    ``entities`` maps ``customer_id`` to ``entity_id``; a line's key that no
+    entity holds is an entity of its own. Lines without a customer key are left out.
+    """
+    mapped = lines.where(F.col("customer_id").isNotNull()).join(
+        entities.select("customer_id", "entity_id"), "customer_id", "left"
+    )
+    return (
+        mapped.withColumn("entity_id", F.coalesce("entity_id", "customer_id"))
+        .groupBy("entity_id")
+        .agg(
+            F.count_distinct("customer_id").alias("keys"),
+            F.count_distinct("order_id").alias("orders"),
+            rounded_money_sum("price").alias("total_sales"),
+            rounded_money_sum("profit_rounded").alias("total_profit"),
+        )
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import analytics
+from ledgerline.operators.entities import resolve_entities
 from ledgerline.operators.silver import SilverLayer, build_silver
 from ledgerline.sources.tables import SalesSources
 
@@ -64,3 +65,12 @@ def year_over_year_profit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_profit_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.monthly_profit_trend(_silver(spark, folder).lines)
+
+
+def late_line_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.late_line_impact(_silver(spark, folder, keep_line_keys=True).lines)
+
+
+def entity_profit_job(spark: SparkSession, folder: str) -> DataFrame:
+    src = SalesSources.from_folder(spark, folder)
+    return analytics.entity_profit(build_silver(src).lines, resolve_entities(src.customers))

@@ -157,3 +157,21 @@ SELECT CAST(month AS DATE) AS month, lines, orders, total_sales, total_profit,
                                           ROWS UNBOUNDED PRECEDING), 2) AS DOUBLE) AS ytd_profit
 FROM m
 """
+
+LATE_LINE_IMPACT_SQL = SILVER_CTES + f"""
+, t AS (
+  SELECT *, epoch_us(ingested_at) >= epoch_us(CAST(order_date + INTERVAL 31 DAY AS TIMESTAMP)) AS late
+  FROM silver_orders WHERE order_date IS NOT NULL
+), g AS (
+  SELECT order_date,
+         count(*) FILTER (WHERE NOT late) AS on_time_lines,
+         count(*) FILTER (WHERE late) AS late_lines,
+         {money('CASE WHEN NOT late THEN profit_rounded END')} AS on_time_profit,
+         {money('CASE WHEN late THEN profit_rounded END')} AS late_profit
+  FROM t GROUP BY order_date
+)
+SELECT *, CASE WHEN late_profit IS NOT NULL
+                    AND coalesce(on_time_profit, 0.0) + late_profit <> 0
+               THEN late_profit / (coalesce(on_time_profit, 0.0) + late_profit) END AS late_profit_share
+FROM g
+"""

@@ -7,6 +7,7 @@ from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from ledgerline.plans import analytics_jobs as jobs
 from ledgerline.plans import analytics_sql as sql
+from ledgerline.plans.sales_sql import SILVER_CTES, money
 
 CASES = [
     ("customer_concentration", jobs.customer_concentration_job, sql.CUSTOMER_CONCENTRATION_SQL),
@@ -32,3 +33,37 @@ def test_analytics_job_matches_sql(spark, mid_dir, name, job, query):
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
 def test_analytics_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, query):
     assert_same_rows(rows_of_spark(job(spark, odd_dir)), rows_of_duck(duck(odd_dir), query))
+
+
+def test_late_line_impact_matches_sql(spark, folder_any):
+    assert_same_rows(
+        rows_of_spark(jobs.late_line_impact_job(spark, folder_any)),
+        rows_of_duck(duck(folder_any), sql.LATE_LINE_IMPACT_SQL),
+    )
+
+
+def test_entity_profit_matches_resolved_keys(spark, folder_any):
+    from ledgerline.operators.entities import resolve_entities
+    from ledgerline.sources.tables import SalesSources
+
+    entities = resolve_entities(SalesSources.from_folder(spark, folder_any).customers).toPandas()
+    con = duck(folder_any)
+    con.register("entities", entities)
+    expected = rows_of_duck(
+        con,
+        SILVER_CTES
+        + f"""
+        , m AS (SELECT coalesce(e.entity_id, o.customer_id) AS entity_id, o.*
+                FROM silver_orders o LEFT JOIN entities e ON o.customer_id = e.customer_id
+                WHERE o.customer_id IS NOT NULL)
+        SELECT entity_id, count(DISTINCT customer_id), count(DISTINCT order_id),
+               {money('price')}, {money('profit_rounded')}
+        FROM m GROUP BY entity_id
+        """,
+    )
+    assert_same_rows(rows_of_spark(jobs.entity_profit_job(spark, folder_any)), expected)
+
+
+@pytest.fixture(params=["mid", "odd"])
+def folder_any(request, mid_dir, odd_dir):
+    return mid_dir if request.param == "mid" else odd_dir
