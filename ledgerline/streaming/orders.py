@@ -15,8 +15,9 @@ Stateful steps:
 * orphan alerts drop exact repeats with Spark's streaming deduplication;
 * landing lag keeps one running aggregate per landing day;
 * daily profit groups lines by order date but closes a day by the landing
-  clock (a watermark on ``ingested_at``), which built-in aggregation cannot
-  express, so it uses ``applyInPandasWithState`` with event-time timeouts;
+  clock (the latest ``ingested_at``), which a built-in aggregation cannot
+  express; each micro-batch merges its per-date sums into a table of open
+  dates kept per micro-batch;
 * deduplication by ``row_id`` keeps, in a streaming aggregation, the earliest
   landed copy and the micro-batch that first saw the key, and writes each key
   only from that micro-batch.
@@ -24,18 +25,12 @@ Stateful steps:
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.functions.rules import parse_day_first, utc_date, utc_midnight_micros
 from ledgerline.operators.facts import silver_orders
-from ledgerline.session import ship_package
 from ledgerline.sources import order_feed
 
 ORDER_LINE_SCHEMA = (
@@ -47,7 +42,6 @@ ORDER_LINE_COLUMNS = [c.strip().split(" ")[0] for c in ORDER_LINE_SCHEMA.split("
 
 # A line is on time when it lands before 00:00 UTC of this many days after its order date.
 ALLOWANCE_DAYS = 31
-DAY_MS = 86_400_000
 
 
 def order_line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -158,43 +152,8 @@ def start_landing_lag(lines: DataFrame, path: str, checkpoint: str) -> Streaming
 
 # --- daily profit closed by the landing clock ---------------------------------------------
 
-_DAY_STATE = "lines long, cents long, priced long, nan boolean"
-_DAY_OUTPUT = "order_date date, part int, lines long, cents long, priced long, nan boolean"
-# Each day's state is split over this many sub-keys (a hash of the line), so a
-# day holding a large share of the lines is spread over as many tasks; the
-# partial totals are exact integers and are added when the result is read.
-DAY_SPLITS = 8
-
-
-def _close_ms(day: dt.date) -> int:
-    return (day - dt.date(1970, 1, 1)).days * DAY_MS + ALLOWANCE_DAYS * DAY_MS
-
-
-def _daily_profit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (order date, part): add on-time lines to running totals; emit them once the day closes.
-
-    Profits have two decimals, so they are added as integer cents: exact, and
-    independent of the order lines arrive in.
-    """
-    day, part = key
-    if state.hasTimedOut:
-        lines, cents, priced, nan = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {"order_date": [day], "part": [part], "lines": [lines], "cents": [cents], "priced": [priced], "nan": [nan]}
-        )
-        return
-    lines, cents, priced, nan = state.get if state.exists else (0, 0, 0, False)
-    for batch in batches:
-        lines += len(batch)
-        nan = nan or bool(batch["_profit_nan"].any())
-        known = batch["profit_rounded"].dropna()
-        priced += int(known.size)
-        cents += int((known * 100).round().astype("int64").sum())
-    state.update((lines, cents, priced, nan))
-    state.setTimeoutTimestamp(max(_close_ms(day), state.getCurrentWatermarkMs() + 1))
-    return
-    yield
+_OPEN_DAYS_SCHEMA = "order_date date, lines long, cents long, priced long, nan boolean"
+_CLOCK_SCHEMA = "clock timestamp"
 
 
 def on_time(col_order_date: str = "order_date") -> Column:
@@ -203,57 +162,89 @@ def on_time(col_order_date: str = "order_date") -> Column:
     return F.unix_micros(F.col("ingested_at")) < limit
 
 
-def start_daily_profit(
-    silver_lines: DataFrame, days_path: str, late_path: str, checkpoint: str, lateness: str = "1 hour"
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Two queries over silver lines with ``ingested_at``: closed days and late lines.
+def _day_totals(lines: DataFrame) -> DataFrame:
+    """Running totals per order date; profits have two decimals and are added as integer cents."""
+    nan = F.coalesce(F.isnan("profit_rounded"), F.lit(False))
+    known = F.when(~nan, F.col("profit_rounded"))
+    return lines.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.round(known * 100).cast("long")), F.lit(0)).alias("cents"),
+        F.count(known).alias("priced"),
+        F.max(nan).alias("nan"),
+    )
+
 
-    The watermark follows ``ingested_at`` (minus ``lateness`` for small
-    disorder); a day is emitted once it passes the day's close. Late lines go
-    to their own table as they arrive.
+def start_daily_profit(
+    silver_lines: DataFrame, out_path: str, checkpoint: str, slack_hours: int = 1
+) -> StreamingQuery:
+    """Close each order date's on-time profit once the landing clock passes its allowance.
+
+    Each micro-batch is handled as a batch job: late lines go to ``late``; on-time
+    lines are summed per order date (partial sums before the shuffle, so a date
+    holding many lines costs one row per task) and added to the open dates kept
+    by the previous micro-batch; the landing clock becomes the latest
+    ``ingested_at`` seen; dates whose close (00:00 UTC of order date + allowance,
+    plus ``slack_hours``) is before the clock are written to ``days`` and leave
+    the open set. Every output of micro-batch N is a function of micro-batch N
+    and the state written by N-1 and goes to its own ``batch_id=N`` folder with an
+    overwrite, so a replayed micro-batch rewrites the same rows.
     """
-    ship_package(silver_lines.sparkSession)
-    # The watermark sits before the on-time filter, so every landed line,
-    # late ones included, moves the landing clock forward.
-    dated = silver_lines.where(F.col("order_date").isNotNull()).withWatermark("ingested_at", lateness)
-    late = dated.where(~on_time()).select(
+    dated = silver_lines.where(F.col("order_date").isNotNull()).select(
         "row_id", "order_id", "order_date", "ingested_at", "profit_rounded"
     )
-    late_query = _to_files(with_audit(late), late_path, f"{checkpoint}/late", "late_lines")
-    timely = (
-        dated.where(on_time())
-        .select(
-            "order_date",
-            "ingested_at",
-            "profit_rounded",
-            F.pmod(F.xxhash64("row_id", "ingested_at", "order_id"), F.lit(DAY_SPLITS)).cast("int").alias("_part"),
-        )
-        .withColumn("_profit_nan", F.coalesce(F.isnan("profit_rounded"), F.lit(False)))
-        .withColumn("profit_rounded", F.when(~F.col("_profit_nan"), F.col("profit_rounded")))
-    )
-    days = timely.groupBy("order_date", "_part").applyInPandasWithState(
-        _daily_profit, _DAY_OUTPUT, _DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    slack = slack_hours * 3_600_000_000
+
+    def part(name: str, batch_id: int) -> str:
+        return f"{out_path}/{name}/batch_id={batch_id}"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            with_audit(batch.where(~on_time())).write.mode("overwrite").parquet(part("late", batch_id))
+            newest = batch.agg(F.max("ingested_at")).collect()[0][0]
+            marks = [newest]
+            previous_days = spark.createDataFrame([], _OPEN_DAYS_SCHEMA)
+            if batch_id > 0:
+                marks += [r.clock for r in spark.read.schema(_CLOCK_SCHEMA).parquet(part("clock", batch_id - 1)).collect()]
+                previous_days = spark.read.schema(_OPEN_DAYS_SCHEMA).parquet(part("open", batch_id - 1))
+            marks = [m for m in marks if m is not None]
+            clock = max(marks) if marks else None
+            merged = (
+                previous_days.unionByName(_day_totals(batch.where(on_time())))
+                .groupBy("order_date")
+                .agg(F.sum("lines").alias("lines"), F.sum("cents").alias("cents"),
+                     F.sum("priced").alias("priced"), F.max("nan").alias("nan"))
+            )
+            close = utc_midnight_micros(F.date_add("order_date", ALLOWANCE_DAYS)) + F.lit(slack)
+            closed = F.lit(False) if clock is None else close < F.unix_micros(F.lit(clock).cast("timestamp"))
+            merged = merged.withColumn("_closed", closed).persist()
+            merged.where("_closed").drop("_closed").write.mode("overwrite").parquet(part("days", batch_id))
+            merged.where("NOT _closed").drop("_closed").write.mode("overwrite").parquet(part("open", batch_id))
+            spark.createDataFrame([(clock,)], _CLOCK_SCHEMA).write.mode("overwrite").parquet(part("clock", batch_id))
+            merged.unpersist()
+        finally:
+            batch.unpersist()
+
+    return (
+        dated.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .queryName("daily_profit")
+        .trigger(availableNow=True)
+        .start()
     )
-    days_query = _to_files(days, days_path, f"{checkpoint}/days", "daily_profit")
-    return days_query, late_query
 
 
-def daily_profit_result(spark: SparkSession, days_path: str, late_path: str) -> DataFrame:
-    """Closed days with their late-line counts; dates with only late lines have 0 lines."""
-    parts = spark.read.parquet(days_path).groupBy("order_date").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("cents").alias("cents"),
-        F.sum("priced").alias("priced"),
-        F.max("nan").alias("nan"),
-    )
+def daily_profit_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """Closed dates with their totals and late-line counts; dates with only late lines have 0 lines."""
+    days = spark.read.schema(_OPEN_DAYS_SCHEMA).parquet(f"{out_path}/days")
     total = (
         F.when(F.col("nan"), F.lit(float("nan")))
         .when(F.col("priced") > 0, F.col("cents") / F.lit(100.0))
         .otherwise(F.lit(None).cast("double"))
     )
-    days = parts.select("order_date", "lines", total.alias("total_profit"))
-    late = spark.read.parquet(late_path).groupBy("order_date").agg(F.count(F.lit(1)).alias("late_lines"))
-    return days.join(late, "order_date", "full_outer").select(
+    late = spark.read.parquet(f"{out_path}/late").groupBy("order_date").agg(F.count(F.lit(1)).alias("late_lines"))
+    return days.select("order_date", "lines", total.alias("total_profit")).join(late, "order_date", "full_outer").select(
         "order_date",
         F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"),
         "total_profit",
