@@ -9,7 +9,9 @@ the group, so components are found by label propagation over memberships:
 1. every key starts with itself as label;
 2. each group takes the smallest label of its members, then each key takes
    the smallest label of its groups;
-3. repeat until no label changes.
+3. each key then takes the label of its label (pointer jumping), so a long
+   chain of links needs a number of rounds that grows with its logarithm;
+4. repeat until no label changes.
 
 Both steps are aggregations with map-side combining, so a group holding a
 large share of the keys costs one partial minimum per task. Labels are
@@ -42,17 +44,24 @@ def memberships(customers: DataFrame) -> DataFrame:
     return by_key.unionByName(by_email).distinct()
 
 
-def resolve_entities(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``customer_id``, ``entity_id`` (smallest key of its component) and ``entity_size``."""
+def resolve_entities(customers: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """``customer_id``, ``entity_id`` (smallest key of its component) and ``entity_size``.
+
+    Rounds continue until no label changes. Should ``max_rounds`` pass first, the job fails rather than return
+    components that are not complete.
+    """
     checkpoint_root(customers.sparkSession)
     links = memberships(customers).checkpoint(eager=True)
     labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     for _ in range(max_rounds):
         group_label = links.join(labels, "customer_id").groupBy("grp").agg(F.min("label").alias("glabel"))
+        hop = links.join(group_label, "grp").groupBy("customer_id").agg(F.min("glabel").alias("label"))
+        # Pointer jumping: a key also takes the label of its label, which halves
+        # the remaining chain each round.
+        lookup = hop.select(F.col("customer_id").alias("label"), F.col("label").alias("_jump"))
         new = (
-            links.join(group_label, "grp")
-            .groupBy("customer_id")
-            .agg(F.min("glabel").alias("label"))
+            hop.join(lookup, "label", "left")
+            .select("customer_id", F.least("label", F.coalesce("_jump", "label")).alias("label"))
             .checkpoint(eager=True)
         )
         previous = labels.withColumnRenamed("label", "_previous")
@@ -60,6 +69,8 @@ def resolve_entities(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"entity labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("entity_id"), F.col("entity_size").cast("long")

@@ -193,3 +193,16 @@ def test_forecast_job_shape(spark, folder):
     cats = {r[0] for r in duck(folder).execute(SILVER_CTES + "SELECT DISTINCT category FROM silver_orders WHERE order_date IS NOT NULL").fetchall()}
     assert len(rows) == 3 * len(cats)
     assert all(r.units_forecast >= 0 for r in rows)
+
+
+def test_entities_on_a_long_chain(spark):
+    from ledgerline.operators.entities import resolve_entities
+
+    # Made-up chain: key i shares an email with key i+1, so all 64 keys form one entity.
+    rows = []
+    for i in range(64):
+        rows.append((f"K{i:03d}", f"m{i}@chain.org"))
+        rows.append((f"K{i + 1:03d}", f"m{i}@chain.org"))
+    df = spark.createDataFrame(rows, "customer_id string, email string")
+    got = {(r.entity_id, r.entity_size) for r in resolve_entities(df).collect()}
+    assert got == {("K000", 65)}
