@@ -13,9 +13,25 @@ PRODUCT_CSV_SOURCE = "product_csv"
 ORDER_FEED_SOURCE = "order_feed"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has task slots.
+
+    Parquet row groups are the unit of a split, so a source written as a few
+    large row groups is read by a few tasks, and everything up to the first
+    shuffle (parsing, cleansing, broadcast joins, partial aggregation) runs in
+    them. Such a scan is redistributed round-robin over the default
+    parallelism. A large source already has more splits than slots and is left
+    as it is, so this adds no shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet source table ``<folder>/<name>.parquet`` with its stored schema."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 @dataclass(frozen=True)
