@@ -69,3 +69,24 @@ def test_append_survives_a_forgotten_catalog(spark, small_dir):
     extra = refresh.read_raw(spark, small_dir, "order_lines").limit(3)
     store.write(extra, BRONZE, "orders_appended", mode="append")
     assert store.read(BRONZE, "orders_appended").count() == _count(small_dir, "order_lines") + 3
+
+
+def test_write_argument_errors_and_audit_time(spark):
+    import pytest
+
+    from ledgerline.plans.sinks import TableStore, validate_table_args, with_audit_columns
+
+    df = spark.createDataFrame([(1, "a")], "id long, name string")
+    for args in (("", "s", "t", "overwrite"), ("c", "   ", "t", "overwrite"), ("c", "s", None, "overwrite"),
+                 ("c", "s", "t", "upsert")):
+        with pytest.raises(ValueError):
+            validate_table_args(*args)
+    assert validate_table_args("c", "s", "t", "APPEND") == "append"
+    stamp = dt.datetime(2024, 5, 6, 7, 8, 9)
+    stamped = with_audit_columns(df.withColumn("inserted_at", df.id), stamp).collect()[0]
+    assert (stamped.inserted_at, stamped.updated_at) == (stamp, stamp)
+    store = fresh_store(spark)
+    with pytest.raises(ValueError):
+        store.write(df, "", "t")
+    with pytest.raises(RuntimeError, match="Failed to write"):
+        TableStore(spark, store.root, catalog_name="no_such_catalog").write(df, BRONZE, "t")
