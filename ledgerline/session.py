@@ -14,16 +14,6 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-# Settings a session running these jobs should have: adaptive execution with
-# partition coalescing and skew-join splitting, and UTC as the session zone.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
