@@ -116,7 +116,12 @@ def json_files(feed: DataFrame) -> DataFrame:
 
 def json_array_records(feed: DataFrame) -> DataFrame:
     """Elements of every ``.json`` file that parses: ``file_name``, ``record_no``, ``v``, ``fits``."""
-    ok = json_files(feed).where("parses")
+    return array_elements(json_files(feed))
+
+
+def array_elements(docs: DataFrame) -> DataFrame:
+    """Elements of the parsed ``.json`` documents (as :func:`json_files` gives) that parse."""
+    ok = docs.where("parses")
     items = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     exploded = ok.select("file_name", F.posexplode(items).alias("pos", "v"))
     return exploded.select(
@@ -159,18 +164,29 @@ def quarantine(feed: DataFrame) -> DataFrame:
     ``unparseable_record``: a ``.jsonl`` line that is not an object;
     ``bad_type``: an object with a present non-null value of the wrong type.
     """
-    bad_files = json_files(feed).where(~F.col("parses")).select(
+    docs = json_files(feed)
+    return problems_of(jsonl_records(feed), docs, array_elements(docs))
+
+
+def typed_records(lines: DataFrame, elements: DataFrame) -> DataFrame:
+    """Typed order rows of the fitting parsed lines and array elements."""
+    return _typed(lines).unionByName(_typed(elements))
+
+
+def problems_of(lines: DataFrame, docs: DataFrame, elements: DataFrame) -> DataFrame:
+    """The problems of already parsed lines, documents and elements (see :func:`quarantine`)."""
+    bad_files = docs.where(~F.col("parses")).select(
         "file_name", F.lit(None).cast("int").alias("record_no"), F.lit("unparseable_file").alias("reason")
     )
-    lines = jsonl_records(feed).where(~F.col("fits")).select(
+    bad_lines = lines.where(~F.col("fits")).select(
         "file_name",
         "record_no",
         F.when(is_object(F.col("v")), "bad_type").otherwise("unparseable_record").alias("reason"),
     )
-    elements = json_array_records(feed).where(~F.col("fits")).select(
+    bad_elements = elements.where(~F.col("fits")).select(
         "file_name", "record_no", F.lit("bad_type").alias("reason")
     )
-    return bad_files.unionByName(lines).unionByName(elements)
+    return bad_files.unionByName(bad_lines).unionByName(bad_elements)
 
 
 def record_keys(feed: DataFrame) -> DataFrame:

@@ -300,10 +300,44 @@ def dedupe_result(spark: SparkSession, path: str) -> DataFrame:
 # --- feed ingest ---------------------------------------------------------------------------
 
 
-def start_feed_ingest(files: DataFrame, bronze_path: str, quarantine_path: str, checkpoint: str) -> tuple[StreamingQuery, StreamingQuery]:
-    """Parse landed feed files: fitting records to bronze, problems to quarantine."""
-    records = order_feed.scan_json_lines(files).unionByName(order_feed.load_json_arrays(files))
-    problems = order_feed.quarantine(files)
-    good = _to_files(with_audit(records), bronze_path, f"{checkpoint}/records", "feed_records")
-    bad = _to_files(with_audit(problems), quarantine_path, f"{checkpoint}/problems", "feed_problems")
-    return good, bad
+def start_feed_ingest(files: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Parse landed feed files: fitting records to ``records``, problems to ``quarantine``.
+
+    Each micro-batch is parsed once (lines and documents are kept in memory for
+    the two outputs), and both outputs go to the micro-batch's own
+    ``batch_id=N`` folder with an overwrite, so a replayed micro-batch rewrites
+    the same rows. The file source's log makes sure each file is read in
+    exactly one micro-batch.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        lines = order_feed.jsonl_records(batch).persist()
+        docs = order_feed.json_files(batch).persist()
+        try:
+            elements = order_feed.array_elements(docs)
+            records = order_feed.typed_records(lines, elements)
+            problems = order_feed.problems_of(lines, docs, elements)
+            with_audit(records).write.mode("overwrite").parquet(f"{out_path}/records/batch_id={batch_id}")
+            with_audit(problems).write.mode("overwrite").parquet(f"{out_path}/quarantine/batch_id={batch_id}")
+        finally:
+            lines.unpersist()
+            docs.unpersist()
+
+    return (
+        files.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .queryName("feed_ingest")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def feed_records(spark: SparkSession, out_path: str, with_audit_columns: bool = False) -> DataFrame:
+    """Every fitting record ingested so far."""
+    df = spark.read.parquet(f"{out_path}/records").drop("batch_id")
+    return df if with_audit_columns else df.drop("inserted_at", "updated_at")
+
+
+def feed_problems(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every quarantined file or record so far."""
+    return spark.read.parquet(f"{out_path}/quarantine").drop("batch_id", "inserted_at", "updated_at")
