@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import exact_sum, rounded_money_sum
 from ledgerline.operators.ranking import equal_groups, ordered_positions
+from ledgerline.operators.reports import with_customer_names
 
 
 def _finite(c: str) -> Column:
@@ -110,17 +111,44 @@ def cohort_retention(orders_silver: DataFrame) -> DataFrame:
     )
 
 
-def customer_lifetime_summary(orders_silver: DataFrame) -> DataFrame:
-    """Per customer (NULL included): first and last order, orders, active years, sales, profit."""
-    return orders_silver.groupBy("customer_id").agg(
-        F.max("customer_name").alias("customer_name"),
+def _lifetime_measures() -> list[Column]:
+    return [
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_id").alias("order_count"),
         F.count_distinct("order_year").alias("active_years"),
         rounded_money_sum("price").alias("total_sales"),
         rounded_money_sum("profit_rounded").alias("total_profit"),
-    )
+    ]
+
+
+LIFETIME_COLUMNS = [
+    "customer_id",
+    "customer_name",
+    "first_order_date",
+    "last_order_date",
+    "order_count",
+    "active_years",
+    "total_sales",
+    "total_profit",
+]
+
+
+def customer_lifetime_summary(orders_silver: DataFrame, customers_silver: DataFrame | None = None) -> DataFrame:
+    """Per customer (NULL included): first and last order, orders, active years, sales, profit.
+
+    With ``customers_silver`` the input may lack names; they are attached to
+    the per-customer rows after aggregating.
+    """
+    if customers_silver is None:
+        per_customer = orders_silver.groupBy("customer_id").agg(
+            F.max("customer_name").alias("customer_name"), *_lifetime_measures()
+        )
+    else:
+        per_customer = with_customer_names(
+            orders_silver.groupBy("customer_id").agg(*_lifetime_measures()), customers_silver
+        )
+    return per_customer.select(*LIFETIME_COLUMNS)
 
 
 def sales_by_region_segment(orders_silver: DataFrame, customers_silver: DataFrame) -> DataFrame:
@@ -222,23 +250,29 @@ def product_performance(orders_silver: DataFrame) -> DataFrame:
     )
 
 
-def top_customers_by_year(orders_silver: DataFrame, top_n: int = 10) -> DataFrame:
-    """The ``top_n`` most profitable customers of each order year, ranked without gaps."""
+def top_customers_by_year(
+    orders_silver: DataFrame, top_n: int = 10, customers_silver: DataFrame | None = None
+) -> DataFrame:
+    """The ``top_n`` most profitable customers of each order year, ranked without gaps.
+
+    With ``customers_silver`` the input may lack names; only the ranked rows
+    (``top_n`` per year) are joined to the dimension for them.
+    """
+    named_input = customers_silver is None
+    aggs = [rounded_money_sum("profit_rounded").alias("total_profit")]
+    if named_input:
+        aggs.append(F.max("customer_name").alias("customer_name"))
     per_customer = (
         orders_silver.where(F.col("order_year").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("order_year", "customer_id")
-        .agg(
-            rounded_money_sum("profit_rounded").alias("total_profit"),
-            F.max("customer_name").alias("customer_name"),
-        )
+        .agg(*aggs)
         .where(F.col("total_profit").isNotNull())
     )
     w = Window.partitionBy("order_year").orderBy(F.col("total_profit").desc(), F.col("customer_id").asc())
-    return (
-        per_customer.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= top_n)
-        .select("order_year", F.col("rank").cast("int"), "customer_id", "customer_name", "total_profit")
-    )
+    top = per_customer.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
+    if not named_input:
+        top = with_customer_names(top, customers_silver)
+    return top.select("order_year", F.col("rank").cast("int"), "customer_id", "customer_name", "total_profit")
 
 
 def year_over_year_profit(orders_silver: DataFrame) -> DataFrame:

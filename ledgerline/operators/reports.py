@@ -17,6 +17,24 @@ def _profit_by(orders_silver: DataFrame, keys: list[str]) -> DataFrame:
     return orders_silver.groupBy(*keys).agg(rounded_money_sum("profit_rounded").alias("total_profit"))
 
 
+def with_customer_names(per_customer: DataFrame, customers_silver: DataFrame) -> DataFrame:
+    """Attach ``customer_name`` from the customer dimension (NULL when unknown).
+
+    The dimension has one row per key, so the name is fixed by ``customer_id``;
+    aggregating lines per key first and naming the aggregated rows afterwards
+    joins one row per customer instead of one per line, and a key holding
+    many lines is combined before any shuffle.
+    """
+    names = customers_silver.select("customer_id", "customer_name")
+    return per_customer.join(names, "customer_id", "left")
+
+
+def _profit_by_customer(lines: DataFrame, keys: list[str], customers_silver: DataFrame | None) -> DataFrame:
+    if customers_silver is None:
+        return _profit_by(lines, keys + ["customer_name"])
+    return with_customer_names(_profit_by(lines, keys), customers_silver)
+
+
 def profit_by_year(orders_silver: DataFrame) -> DataFrame:
     """Total profit per order year, latest year first, NULL year last."""
     return _profit_by(orders_silver, ["order_year"]).orderBy(F.col("order_year").desc_nulls_last())
@@ -29,22 +47,26 @@ def profit_by_year_category(orders_silver: DataFrame) -> DataFrame:
     )
 
 
-def profit_by_customer(orders_silver: DataFrame) -> DataFrame:
+def profit_by_customer(orders_silver: DataFrame, customers_silver: DataFrame | None = None) -> DataFrame:
     """Total profit per customer (namesakes stay apart), highest profit first.
 
     Lines of a customer missing from the dimension form a row with NULL name.
-    Equal totals are ordered by customer id so the output is repeatable.
+    Equal totals are ordered by customer id so the output is repeatable. With
+    ``customers_silver``, the input may be the fact without customer names and
+    names are attached after aggregating.
     """
-    return _profit_by(orders_silver, ["customer_id", "customer_name"]).orderBy(
+    grouped = _profit_by_customer(orders_silver, ["customer_id"], customers_silver)
+    return grouped.select("customer_id", "customer_name", "total_profit").orderBy(
         F.col("total_profit").desc_nulls_last(),
         F.col("customer_id").asc_nulls_last(),
         F.col("customer_name").asc_nulls_last(),
     )
 
 
-def profit_by_customer_year(orders_silver: DataFrame) -> DataFrame:
+def profit_by_customer_year(orders_silver: DataFrame, customers_silver: DataFrame | None = None) -> DataFrame:
     """Total profit per order year and customer, latest year first, then highest profit."""
-    return _profit_by(orders_silver, ["order_year", "customer_id", "customer_name"]).orderBy(
+    grouped = _profit_by_customer(orders_silver, ["order_year", "customer_id"], customers_silver)
+    return grouped.select("order_year", "customer_id", "customer_name", "total_profit").orderBy(
         F.col("order_year").desc_nulls_last(),
         F.col("total_profit").desc_nulls_last(),
         F.col("customer_id").asc_nulls_last(),

@@ -31,7 +31,8 @@ def cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_lifetime_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.customer_lifetime_summary(_silver(spark, folder).orders)
+    silver = _silver(spark, folder)
+    return analytics.customer_lifetime_summary(silver.lines, silver.customers)
 
 
 def sales_by_region_segment_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +57,8 @@ def product_performance_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_customers_by_year(_silver(spark, folder).orders)
+    silver = _silver(spark, folder)
+    return analytics.top_customers_by_year(silver.lines, customers_silver=silver.customers)
 
 
 def year_over_year_profit_job(spark: SparkSession, folder: str) -> DataFrame:

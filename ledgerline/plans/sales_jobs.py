@@ -57,8 +57,10 @@ def profit_by_year_category_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profit_by_customer_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.profit_by_customer(_silver(spark, folder).orders)
+    silver = _silver(spark, folder)
+    return reports.profit_by_customer(silver.lines, silver.customers)
 
 
 def profit_by_customer_year_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.profit_by_customer_year(_silver(spark, folder).orders)
+    silver = _silver(spark, folder)
+    return reports.profit_by_customer_year(silver.lines, silver.customers)
