@@ -36,3 +36,24 @@ def rounded_money_sum(c: Column | str, scale: int = 2) -> Column:
     nonfinite = F.max(F.isnan(c) | c.isin(float("inf"), float("-inf")))
     exact = F.round(F.sum(c.try_cast(SUM_TYPE)), scale).cast("double")
     return F.when(nonfinite, F.sum(c)).otherwise(exact)
+
+
+def money_parts(c: Column | str, name: str) -> list[Column]:
+    """Aggregates that let money sums be taken in two steps (per key, then per group).
+
+    Gives ``<name>_exact`` (exact decimal sum), ``<name>_nonfinite`` (any NaN
+    or infinity) and ``<name>_double`` (double sum, used only when non-finite).
+    Combine them with :func:`rounded_money_total`.
+    """
+    c = _col(c)
+    return [
+        F.sum(c.try_cast(SUM_TYPE)).alias(f"{name}_exact"),
+        F.max(F.isnan(c) | c.isin(float("inf"), float("-inf"))).alias(f"{name}_nonfinite"),
+        F.sum(c).alias(f"{name}_double"),
+    ]
+
+
+def rounded_money_total(name: str, scale: int = 2) -> Column:
+    """Aggregate over rows of :func:`money_parts`: equals ``rounded_money_sum`` of the raw values."""
+    exact = F.round(F.sum(F.col(f"{name}_exact")), scale).cast("double")
+    return F.when(F.max(f"{name}_nonfinite"), F.sum(f"{name}_double")).otherwise(exact)

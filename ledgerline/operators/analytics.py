@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import exact_sum, rounded_money_sum
+from ledgerline.functions.money import exact_sum, money_parts, rounded_money_sum, rounded_money_total
 from ledgerline.operators.ranking import equal_groups, ordered_positions
 from ledgerline.operators.reports import with_customer_names
 
@@ -152,16 +152,26 @@ def customer_lifetime_summary(orders_silver: DataFrame, customers_silver: DataFr
 
 
 def sales_by_region_segment(orders_silver: DataFrame, customers_silver: DataFrame) -> DataFrame:
-    """Sales and profit by the customer's stored region and segment (NULL when unknown)."""
+    """Sales and profit by the customer's stored region and segment (NULL when unknown).
+
+    Lines are first summed per customer (exact partial sums), so the join to
+    the customer dimension takes one row per customer instead of one per line,
+    and a customer holding many lines is combined before any shuffle.
+    """
+    per_customer = orders_silver.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        *money_parts("price", "_sales"),
+        *money_parts("profit_rounded", "_profit"),
+    )
     dims = customers_silver.select("customer_id", "region", "segment")
     return (
-        orders_silver.join(dims, "customer_id", "left")
+        per_customer.join(dims, "customer_id", "left")
         .groupBy("region", "segment")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("customer_id").alias("customers"),
-            rounded_money_sum("price").alias("total_sales"),
-            rounded_money_sum("profit_rounded").alias("total_profit"),
+            F.sum("_lines").alias("lines"),
+            F.count("customer_id").alias("customers"),
+            rounded_money_total("_sales").alias("total_sales"),
+            rounded_money_total("_profit").alias("total_profit"),
         )
     )
 

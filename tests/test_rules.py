@@ -135,3 +135,21 @@ def test_gold_measures_on_one_order(spark):
     df = df.withColumn("profit_rounded", round_half_up(F.lit(0.004), 2))
     row = gold_sales(df).collect()[0]
     assert (row.total_profit, row.order_count, row.total_quantity, row.total_sales) == (0.0, 1, 6, 30.0)
+
+
+def test_two_step_money_sum_equals_one_step(spark):
+    from ledgerline.functions.money import money_parts, rounded_money_sum, rounded_money_total
+
+    inf = float("inf")
+    rows = [("a", "k1", 1.005), ("a", "k1", 2.0), ("a", "k2", 0.004), ("b", "k3", None), ("b", "k3", None),
+            ("c", "k4", float("nan")), ("c", "k5", 3.0), ("d", "k6", inf), ("d", "k7", 1.0), ("e", "k8", inf),
+            ("e", "k9", -inf)]
+    df = spark.createDataFrame(rows, "g string, k string, v double")
+    one = {r.g: r.t for r in df.groupBy("g").agg(rounded_money_sum("v").alias("t")).collect()}
+    parts = df.groupBy("g", "k").agg(*money_parts("v", "_v"))
+    two = {r.g: r.t for r in parts.groupBy("g").agg(rounded_money_total("_v").alias("t")).collect()}
+    assert one["a"] == two["a"] == 3.01
+    assert one["b"] is None and two["b"] is None
+    assert math.isnan(one["c"]) and math.isnan(two["c"])
+    assert one["d"] == two["d"] == inf
+    assert math.isnan(one["e"]) and math.isnan(two["e"])
