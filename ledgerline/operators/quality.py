@@ -235,20 +235,27 @@ def order_line_quality_profile(orders: DataFrame, products: DataFrame, customers
         F.count_if(missing).alias("missing_measure"),
         F.count_if(late).alias("late_landing"),
     )
-    # Rows minus distinct rows: the surplus copies of each distinct row.
-    copies = (
-        orders.groupBy(*orders.columns)
-        .count()
-        .agg(F.sum(F.col("count") - 1).alias("exact_repeats"))
-    )
-    # Rows minus distinct row ids.
-    ids = orders.groupBy("row_id").count().agg(F.sum(F.col("count") - 1).alias("repeated_row_ids"))
+    # Exact copies share their row_id, so one grouping by row_id gives both
+    # repeat counts: rows minus distinct rows within each id (summed over ids)
+    # and rows minus distinct ids (SQL counts no NULL id, so a NULL group counts whole).
+    per_id = orders.groupBy("row_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_distinct(F.struct(*[F.col(c) for c in orders.columns])).alias("_distinct"),
+    )
+    repeats = per_id.agg(
+        F.sum(F.col("_n") - F.col("_distinct")).alias("exact_repeats"),
+        F.sum(F.when(F.col("row_id").isNull(), F.col("_n")).otherwise(F.col("_n") - 1)).alias("repeated_row_ids"),
+    )
     metrics = (
         flat.select(F.posexplode(F.array(*[F.struct(F.lit(c).alias("m"), F.col(c).cast("long").alias("v"))
                                             for c in flat.columns])))
         .select("col.m", "col.v")
-        .unionByName(copies.select(F.lit("exact_repeats").alias("m"), F.col("exact_repeats").cast("long").alias("v")))
-        .unionByName(ids.select(F.lit("repeated_row_ids").alias("m"), F.col("repeated_row_ids").cast("long").alias("v")))
+        .unionByName(
+            repeats.select(F.explode(F.array(
+                F.struct(F.lit("exact_repeats").alias("m"), F.col("exact_repeats").cast("long").alias("v")),
+                F.struct(F.lit("repeated_row_ids").alias("m"), F.col("repeated_row_ids").cast("long").alias("v")),
+            ))).select("col.m", "col.v")
+        )
     )
     return metrics.agg(
         *[F.coalesce(F.max(F.when(F.col("m") == c, F.col("v"))), F.lit(0)).alias(c) for c in PROFILE_COLUMNS]
