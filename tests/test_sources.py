@@ -283,3 +283,51 @@ def test_reader_parse_modes_and_formats(spark):
     with open(doc, "w") as fh:
         fh.write('[\n {"id": 1},\n {"id": 2}\n]\n')
     assert sorted(r.id for r in read_source(spark, doc, "json", multiLine=True).collect()) == [1, 2]
+
+
+def test_random_lines_match_the_rule(spark):
+    import random
+
+    # Made-up lines over a small alphabet rich in quotes, commas and spaces.
+    rng = random.Random(20240601)
+    alphabet = ['a', 'b', ',', '"', ' ', 'x"', '""']
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 14))) for _ in range(3000)]
+    df = spark.createDataFrame(
+        [("f", i + 2, text) for i, text in enumerate(lines)], "file_name string, line_no long, line string"
+    )
+    got = {r.line_no: (None if r.malformed else [r.a, r.b, r.c]) for r in delimited.parse_delimited(df, ["a", "b", "c"]).collect()}
+    expected = {i + 2: split_line(text, 3) for i, text in enumerate(lines)}
+    assert got == expected
+    assert sum(v is not None for v in expected.values()) > 100
+
+
+def test_random_feed_records_match_the_rule(spark):
+    import random
+
+    from ledgerline.sources import order_feed
+
+    # Made-up feed lines: each field gets a random JSON type or is left out; some lines are cut short.
+    rng = random.Random(7)
+    choices = [lambda: rng.randint(-5, 10**12), lambda: rng.random() * 100, lambda: str(rng.randint(0, 9)),
+               lambda: None, lambda: rng.random() < 0.5, lambda: "x"]
+    texts = []
+    for _ in range(1500):
+        obj = {}
+        for key, _, _ in ORDER_FIELDS:
+            if rng.random() < 0.8:
+                obj[key] = rng.choice(choices)()
+        text = json.dumps(obj)
+        if rng.random() < 0.05:
+            text = text[: rng.randint(1, max(1, len(text) - 1))]
+        texts.append(text)
+    feed = spark.createDataFrame([("r.jsonl", "\n".join(texts))], "file_name string, body string")
+    got = rows_of_spark(order_feed.scan_json_permissive(feed))
+    expected = []
+    for text in texts:
+        try:
+            obj = json.loads(text)
+        except ValueError:
+            obj = None
+        ok, values = record_values(obj)
+        expected.append(("r.jsonl", *values, None if ok else text))
+    assert_same_rows(got, [tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in expected])
