@@ -26,18 +26,22 @@ def _orders(spark: SparkSession, folder: str, keep_line_keys: bool = False) -> D
 
 
 def approx_distinct_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-estimated distinct customers per order year and category."""
     return approximate.approx_distinct_customers(_orders(spark, folder))
 
 
 def approx_order_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold aggregate with a sketch-estimated distinct order count."""
     return approximate.approx_order_count(_orders(spark, folder))
 
 
 def approx_profit_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of line profit per sub-category."""
     return approximate.approx_profit_quantiles(_orders(spark, folder))
 
 
 def approx_top_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Products selling the most units, from mergeable per-task summaries."""
     return approximate.approx_top_products(_orders(spark, folder))
 
 

@@ -19,4 +19,5 @@ QUALITY = "data_quality"
 
 
 def fresh_store(spark: SparkSession, label: str = "lakehouse") -> TableStore:
+    """A table store at a new folder under the session's shared checkpoint folder."""
     return TableStore(spark, new_work_folder(spark, label))

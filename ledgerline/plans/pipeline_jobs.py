@@ -21,10 +21,12 @@ SPLIT_LANDING_TIME = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def bronze_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the three raw sources as bronze tables; returns each table's row count."""
     return refresh.load_bronze(spark, folder, fresh_store(spark))
 
 
 def sales_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of all eight tables; returns the stored gold aggregate."""
     return refresh.full_refresh(spark, folder, fresh_store(spark))
 
 
@@ -49,4 +51,5 @@ def append_in_two_sessions(
 
 
 def sink_append_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines appended to one table in two writes from two sessions; returns the table."""
     return append_in_two_sessions(spark, folder, fresh_store(spark))

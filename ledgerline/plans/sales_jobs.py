@@ -45,22 +45,27 @@ def gold_sales_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit, sales, units and orders with year and category subtotals and a grand total."""
     return aggregates.gold_rollup(_silver(spark, folder).lines)
 
 
 def profit_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total profit per order year, latest year first."""
     return reports.profit_by_year(_silver(spark, folder).lines)
 
 
 def profit_by_year_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total profit per order year and category, earliest year first."""
     return reports.profit_by_year_category(_silver(spark, folder).lines)
 
 
 def profit_by_customer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total profit per customer, highest first."""
     silver = _silver(spark, folder)
     return reports.profit_by_customer(silver.lines, silver.customers)
 
 
 def profit_by_customer_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total profit per order year and customer, latest year first, then highest profit."""
     silver = _silver(spark, folder)
     return reports.profit_by_customer_year(silver.lines, silver.customers)

@@ -62,6 +62,7 @@ def _kind_ok(v: Column, key: str, kind: str) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when the variant holds a JSON object."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
