@@ -354,18 +354,23 @@ def entity_profit(lines: DataFrame, entities: DataFrame) -> DataFrame:
     """Profit, sales and orders per resolved customer entity.
 
     ``entities`` maps ``customer_id`` to ``entity_id``; a line's key that no
-    entity holds is an entity of its own. Lines without a customer key are left out.
+    entity holds is an entity of its own. Lines without a customer key are
+    left out. Lines are first summed per (customer, order) with exact partial
+    sums, so the join to the entity map takes one row per order, not per line.
     """
-    mapped = lines.where(F.col("customer_id").isNotNull()).join(
-        entities.select("customer_id", "entity_id"), "customer_id", "left"
+    per_order = (
+        lines.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "order_id")
+        .agg(*money_parts("price", "_sales"), *money_parts("profit_rounded", "_profit"))
     )
+    mapped = per_order.join(entities.select("customer_id", "entity_id"), "customer_id", "left")
     return (
         mapped.withColumn("entity_id", F.coalesce("entity_id", "customer_id"))
         .groupBy("entity_id")
         .agg(
             F.count_distinct("customer_id").alias("keys"),
             F.count_distinct("order_id").alias("orders"),
-            rounded_money_sum("price").alias("total_sales"),
-            rounded_money_sum("profit_rounded").alias("total_profit"),
+            rounded_money_total("_sales").alias("total_sales"),
+            rounded_money_total("_profit").alias("total_profit"),
         )
     )
