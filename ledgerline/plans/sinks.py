@@ -85,7 +85,12 @@ class TableStore:
         return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
     def _ensure_schema(self, schema_name: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.catalog_name}.`{schema_name}`")
+        # The namespace folder sits under this store's root, not under a
+        # warehouse folder relative to the working directory.
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.catalog_name}.`{schema_name}` "
+            f"LOCATION '{self.root}/_namespaces/{schema_name}.db'"
+        )
 
     def _registered_location(self, name: str) -> tuple[str | None, str | None]:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
