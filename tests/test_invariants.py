@@ -74,3 +74,14 @@ def test_report_scan_reads_only_needed_columns(spark, small_dir):
     assert order_scan and "ship_mode" not in order_scan[0] and "ingested_at" not in order_scan[0]
     assert "order_id" not in order_scan[0]
     assert "customer_sheet" not in plan
+
+
+def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
+    from ledgerline.operators import analytics
+    from ledgerline.operators.sampling import stratified_sample
+
+    silver = build_silver(SalesSources.from_folder(spark, small_dir), keep_line_keys=True)
+    top = _plan(analytics.top_customers_by_year(silver.lines, customers_silver=silver.customers))
+    sample = _plan(stratified_sample(silver.lines, ["order_year", "category"], per_stratum=100, seed=1))
+    for plan in (top, sample):
+        assert "WindowGroupLimit" in plan and "Partial" in plan
