@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import cut_lineage, ship_package
-from ledgerline.llm.tokens import text_encoder
+from ledgerline.llm.tokens import slices, text_encoder
 
 GROUP_PIECES = 200_000
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -61,20 +61,21 @@ def token_pieces(
     """Per document the pieces of its ids and end id: one, or for more than ``capacity`` ids a first piece with the
     remainder and full ones after it."""
     ship_package(docs.sparkSession)
-    end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
         for batch in batches:
             rows = []
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
-                    data = memoryview(ids + end)
-                    total = len(data) // 4
+            for part in slices(batch, 1):
+                ids, sizes = encoder.encode(part.column(1))
+                ends = np.cumsum(sizes)
+                data = memoryview(np.insert(ids, ends, end_id)).cast("B")
+                last = 0
+                for doc, total in zip(part.column(0).to_pylist(), (sizes + 1).tolist()):
                     cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                     for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        rows.append((doc, number, a, b - a, zlib.crc32(data[a * 4 : b * 4])))
+                        rows.append((doc, number, a, b - a, zlib.crc32(data[(last + a) * 4 : (last + b) * 4])))
+                    last += total
             types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()
             columns = list(zip(*rows)) or [[]] * 5
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]

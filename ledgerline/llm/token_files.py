@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import rans
 from ledgerline.llm.storage import ship_package
-from ledgerline.llm.tokens import text_encoder
+from ledgerline.llm.tokens import slices, text_encoder
 
 SEGMENT_TOKENS = 2_000_000
 _SEGMENT = "part int, segment int, part_start long, doc_ids array<long>, doc_tokens array<long>, coded binary"
@@ -44,29 +44,31 @@ def write_token_files(
     table without segments.
     """
     ship_package(docs.sparkSession)
-    end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
         part = TaskContext.get().partitionId()
-        held: list[bytes] = []
+        held: list[np.ndarray] = []
         doc_ids: list[int | None] = []
         number = start = size = 0
 
         def close() -> pa.RecordBatch:
-            coded = rans.encode(np.frombuffer(b"".join(held), "<u4"))
-            row = [part], [number], [start], [doc_ids], [[len(x) // 4 for x in held]], [coded]
+            coded = rans.encode(np.concatenate(held))
+            row = [part], [number], [start], [doc_ids], [[len(x) for x in held]], [coded]
             types = pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
             names = ["part", "segment", "part_start", "doc_ids", "doc_tokens", "coded"]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)], names)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                for doc, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist())):
+            for rows in slices(batch, 1):
+                ids, sizes = encoder.encode(rows.column(1))
+                ends = np.cumsum(sizes)
+                closed = np.insert(ids, ends, end_id)
+                cuts = np.split(closed, ends[:-1] + np.arange(1, len(ends)))
+                for doc, tokens in zip(rows.column(0).to_pylist(), cuts):
                     doc_ids.append(doc)
-                    held.append(ids + end)
-                    size += len(ids) // 4 + 1
+                    held.append(tokens)
+                    size += len(tokens)
                     if size >= segment_tokens:
                         yield close()
                         number, start, size = number + 1, start + size, 0

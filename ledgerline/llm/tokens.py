@@ -1,52 +1,101 @@
 """Token ids of whole texts.
 
-Byte-level vocabularies split a text into pieces before merging, and a piece
-never reaches across the start of a run of white space that follows other text.
-So a text is cut there, every distinct chunk is encoded once per process by the
-``tokenizers`` library, and a text's ids are the joined ids of its chunks. The
-result equals encoding the whole text; natural text repeats its words, so most
-chunks are found in memory.
+Byte-level vocabularies split a text into words, each with the space before it,
+and then merge inside a word only. Natural text repeats its words, so a column
+of texts is cut at spaces, every distinct word is encoded once per process by
+the ``tokenizers`` library, and a text's ids are the joined ids of its words.
+The result equals encoding the whole text. Texts with runs of white space that
+such a cut would divide wrongly are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from array import array
-from collections.abc import Sequence
 from functools import lru_cache
 
-# Unicode white space, as the vocabulary's own split pattern understands it.
-_SPACE = "\\t-\\r \x85\xa0  -     　"
-_CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+# A space between other white space, or at the end after some: the vocabulary keeps such runs together.
+_SPACES = r"[\s\x{b}\x{85}\p{Z}] (?:[\s\x{b}\x{85}\p{Z}]|$)"
+SLICE_BYTES = 8_000_000
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it can be seen, else one from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return {b: chr(b if b in shown else next(hidden)) for b in range(256)}
 
-class TextEncoder:
-    """Encodes texts with one vocabulary file; remembers up to ``remember`` chunks, then starts afresh."""
 
-    def __init__(self, vocabulary: str, remember: int = 1_000_000):
+class KnownWords(dict[str, bytes]):
+    """Ids of words as unsigned 32-bit integers, little-endian; encodes a word when it is first asked for."""
+
+    def __init__(self, vocabulary: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_file(vocabulary)
+        self._merge = self._tokenizer.model.tokenize
+        self._letters = _byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        bare = word[1:] if word[:1] == " " else word
+        if bare.isalpha():  # one piece for the vocabulary, so merging is all there is to do
+            written = word.encode().decode("latin-1").translate(self._letters)
+            ids = array("I", [token.id for token in self._merge(written)]).tobytes()
+        elif bare[-1:] in (".", ",") and bare[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(word) < 100:
+            self[word] = ids
+        return ids
+
+
+class TextEncoder:
+    """Encodes columns of texts with one vocabulary file; remembers ``remember`` words, then starts afresh."""
+
+    def __init__(self, vocabulary: str, remember: int = 1_200_000):
+        self._known = KnownWords(vocabulary)
         self._remember = remember
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Ids of each text as unsigned 32-bit integers, little-endian; nothing for NULL or empty texts."""
-        chunks = [_CHUNKS.findall(text) if text else [] for text in texts]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts one after another, and the number of ids of each text; none for NULL."""
+        texts = pc.fill_null(texts, "")
         if len(self._known) > self._remember:
             self._known.clear()
-        known = self._known
-        new = list(set().union(*chunks).difference(known))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for chunk, coded in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[chunk] = array("I", coded.ids).tobytes()
-        return [b"".join(map(known.__getitem__, c)) for c in chunks]
+        whole = pc.match_substring_regex(texts, _SPACES)
+        words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        first = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
+        coded = words.flatten().dictionary_encode()
+        place = coded.indices.to_numpy().astype(np.int64)
+        ids = [self._known[" " + word] for word in coded.dictionary.to_pylist()]
+        # A text's first word has no space before it; a text to encode whole is its own first word.
+        place[first] = np.arange(len(ids), len(ids) + len(texts))
+        opening = pc.if_else(whole, texts, pc.list_element(words, 0)).to_pylist()
+        ids += [self._known[word] for word in opening]
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        length = sizes[place]
+        ends = np.cumsum(length)
+        source = np.repeat(starts[place] - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)
+        per_text = np.diff(np.concatenate([[0], ends])[np.append(first, len(place))])
+        return np.frombuffer(b"".join(ids), "<u4")[source], per_text
 
 
 @lru_cache(maxsize=2)
 def text_encoder(vocabulary: str) -> TextEncoder:
     """The process's encoder for a vocabulary file; Python workers keep it between tasks."""
     return TextEncoder(vocabulary)
+
+
+def slices(batch: pa.RecordBatch, column: int) -> list[pa.RecordBatch]:
+    """A batch in parts of about ``SLICE_BYTES`` of text, so that a part's ids fit in memory."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+    part = np.cumsum(sizes) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    return [batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a]
