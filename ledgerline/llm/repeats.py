@@ -27,6 +27,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +48,7 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     """First window, number of windows and anchor hash of every run in texts that lie one after another in ``data``."""
     found = []
     last_start = len(data) - MATCH
+    end_at = np.repeat(ends, np.diff(ends, prepend=0))
     for base in range(0, last_start + 1, _STEP):
         part = data[base : base + _STEP + MATCH - 1]
         hashed, size, level = _BYTE[part], 1, 0
@@ -66,18 +68,18 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
             least = np.minimum(least[: size - width], least[width - size :])
         anchor = (least & _U(0xFFFFFF)).astype(np.int64)
         start = np.arange(base, base + len(anchor))
-        inside = start + MATCH <= ends[np.searchsorted(ends, start, side="right")]
+        inside = start + MATCH <= end_at[base : base + len(anchor)]
         start, anchor = start[inside], anchor[inside]
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
-        found.append((start[first], np.diff(np.append(first, len(anchor))), hashed[anchor[first]].view(np.int64)))
+        found.append((start[first], np.diff(np.append(first, len(anchor))), (hashed[anchor[first]] >> _U(16)).view(np.int64)))
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
 def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of every document. ``key`` is the anchor for its first run in a batch, and spreads the others evenly;
-    these are known to repeat."""
+    """Runs of every document. ``salt`` is zero for the first run of an anchor in a batch, and spreads the others
+    evenly; an anchor that a batch has more than once is known to repeat."""
     for batch in batches:
         parts = []
         for at in range(0, batch.num_rows, 500):
@@ -94,11 +96,11 @@ def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sizes, start, count, anchor = (np.concatenate(c) for c in zip(*parts))
         _, first, place, times = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
         known = times[place] > 1
-        key = anchor + np.arange(len(anchor)) * 0x9E3779B97F4A7
-        key[first] = anchor[first]
+        salt = np.arange(1, len(anchor) + 1)
+        salt[first] = 0
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (ids, sizes, start, count, anchor, known, key)],
-            names=["doc_id", "size", "start", "count", "anchor", "known", "key"],
+            [pa.array(c) for c in (ids, sizes, start, count, anchor, known, salt)],
+            names=["doc_id", "size", "start", "count", "anchor", "known", "salt"],
         )
 
 
@@ -143,8 +145,8 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         places: dict[tuple[int, bytes], tuple[int, int, int]] = {}
         later: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        columns = (batch.column(c) for c in range(3))
-        for doc, text, runs in sorted(zip(*(c.to_pylist() for c in columns)), key=lambda r: r[0]):
+        rows = pa.Table.from_batches([batch]).filter(pc.is_valid(batch.column("runs"))).sort_by("doc_id")
+        for doc, text, runs in zip(*(c.to_pylist() for c in rows.columns)):
             data = text.encode()
             for r in sorted(runs, key=lambda r: r["start"]):
                 start, end = r["start"], r["start"] + r["count"] + MATCH - 1
@@ -273,18 +275,19 @@ def with_repeats(
     """``use(text, spans)`` for every document (``doc_id``, ``text``), with the byte spans to remove from it."""
     ship_package(docs.sparkSession)
     names = [f.split()[0] for f in schema.split(", ")]
-    # One shuffle of the texts by document serves both joins.
     texts = docs.withColumn("size", F.octet_length("text").cast("long"))
     comparable = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= MATCH))
     run = "doc_id long, size long, start long, count long, anchor long"
     runs = (
-        comparable.mapInArrow(_list_runs, run + ", known boolean, key long")
-        .repartition("key")
+        comparable.mapInArrow(_list_runs, run + ", known boolean, salt long")
+        .repartition("anchor", "salt")
         .sortWithinPartitions("anchor")
         .mapInArrow(_repeated_anchors, run)
     )
     by_doc = runs.groupBy("doc_id", "size").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("runs"))
-    shared = texts.join(by_doc, ["doc_id", "size"]).select("doc_id", "text", "runs").mapInArrow(_cut_runs, _TEXT_RUN)
+    # Both joins keep all texts, so that they can read the same shuffled copy of them.
+    shared = texts.join(by_doc, ["doc_id", "size"], "left").select("doc_id", "text", "runs")
+    shared = shared.mapInArrow(_cut_runs, _TEXT_RUN)
     sharded = shared.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
     spans = sharded.mapInArrow(_find_later, _SPAN)
     cuts = spans.groupBy("doc_id", "size").agg(F.collect_list(F.struct("start", "length")).alias("spans"))

@@ -5,6 +5,15 @@ from __future__ import annotations
 import numpy as np
 
 
+def _eights(text: np.ndarray) -> np.ndarray:
+    """For each position and the end, the next eight bytes as a number that sorts like them; zeros follow the end."""
+    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    out = np.zeros(len(text) + 1, np.uint64)
+    for j in range(8):
+        out = (out << np.uint64(8)) | padded[j : j + len(out)]
+    return out
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes of a byte array in lexicographic order.
 
@@ -13,10 +22,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     of more than one suffix are sorted again.
     """
     n = len(text)
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    key = np.zeros(n, np.uint64)
-    for j in range(8):
-        key = (key << np.uint64(8)) | padded[j : j + n]
+    key = _eights(text)[:n]
     # A suffix shorter than eight bytes comes before a longer one with zero bytes in its place.
     order = np.argsort(key[::-1], kind="stable")
     order = n - 1 - order
@@ -58,12 +64,16 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     start = np.flatnonzero(fresh)
     length = np.zeros(len(start), np.int64)
     live = np.flatnonzero(before[start] >= 0)
+    eights = _eights(text)
     while len(live):
         a, b = start[live] + length[live], before[start[live]] + length[live]
-        inside = np.maximum(a, b) < n
-        live, a, b = live[inside], a[inside], b[inside]
-        live = live[text[a] == text[b]]
-        length[live] += 1
+        differ = eights[a] ^ eights[b]
+        equal = np.zeros(len(live), np.int64)
+        for bits in range(0, 64, 8):
+            equal += differ < np.uint64(1 << bits)
+        equal = np.minimum(equal, n - np.maximum(a, b))
+        length[live] += equal
+        live = live[equal == 8]
     reach = np.zeros(n, np.int64)
     reach[start] = start + length
     return np.maximum(np.maximum.accumulate(reach) - at, 0)
