@@ -77,9 +77,16 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
+_RUN_NAMES = ["doc_id", "place", "anchor"]
+_RUN = "doc_id long, place long, anchor long"
+
+
 def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of every document. ``salt`` is zero for the first run of an anchor in a batch, and spreads the others
-    evenly; an anchor that a batch has more than once is known to repeat."""
+    """Runs of every document; ``place`` has the first window and, in the last seven bits, the number of windows.
+
+    An anchor that a batch has more than once is known to repeat, and its runs have a ``salt`` other than zero: -1 for
+    the first, which tells other batches, and different positive numbers that spread the others evenly.
+    """
     for batch in batches:
         parts = []
         for at in range(0, batch.num_rows, 500):
@@ -90,18 +97,14 @@ def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, count, anchor = anchored_runs(np.frombuffer(b"".join(texts), np.uint8), ends)
             doc = np.searchsorted(ends, start, side="right")
             ids = rows.column(0).to_numpy(zero_copy_only=False)
-            parts.append((ids[doc], sizes[doc], start - (ends - sizes)[doc], count, anchor))
+            parts.append((ids[doc], (start - (ends - sizes)[doc]) * 128 + count, anchor))
         if not parts:
             continue
-        ids, sizes, start, count, anchor = (np.concatenate(c) for c in zip(*parts))
-        _, first, place, times = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
-        known = times[place] > 1
+        ids, place, anchor = (np.concatenate(c) for c in zip(*parts))
+        _, first, times = np.unique(anchor, return_index=True, return_counts=True)
         salt = np.arange(1, len(anchor) + 1)
-        salt[first] = 0
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (ids, sizes, start, count, anchor, known, salt)],
-            names=["doc_id", "size", "start", "count", "anchor", "known", "salt"],
-        )
+        salt[first] = np.where(times > 1, -1, 0)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (ids, place, anchor, salt))], names=_RUN_NAMES + ["salt"])
 
 
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,12 +115,12 @@ def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     def chosen(rows: pa.RecordBatch, after: int | None) -> pa.RecordBatch:
         anchor = rows.column("anchor").to_numpy()
         same = anchor[1:] == anchor[:-1]
-        keep = rows.column("known").to_numpy(zero_copy_only=False).copy()
+        keep = rows.column("salt").to_numpy() != 0
         keep[1:] |= same
         keep[:-1] |= same
         keep[0] |= before is not None and anchor[0] == before
         keep[-1] |= after is not None and anchor[-1] == after
-        return rows.filter(pa.array(keep)).select(["doc_id", "size", "start", "count", "anchor"])
+        return rows.filter(pa.array(keep)).select(_RUN_NAMES)
 
     for batch in batches:
         if batch.num_rows:
@@ -145,14 +148,16 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         places: dict[tuple[int, bytes], tuple[int, int, int]] = {}
         later: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        rows = pa.Table.from_batches([batch]).filter(pc.is_valid(batch.column("runs"))).sort_by("doc_id")
-        for doc, text, runs in zip(*(c.to_pylist() for c in rows.columns)):
+        rows = pa.Table.from_batches([batch]).filter(pc.is_valid(batch.column("places"))).sort_by("doc_id")
+        for doc, text, starts, anchors in zip(*(c.to_pylist() for c in rows.columns)):
             data = text.encode()
-            for r in sorted(runs, key=lambda r: r["start"]):
-                start, end = r["start"], r["start"] + r["count"] + MATCH - 1
-                first = places.setdefault((r["anchor"], data[start:end]), (doc, len(data), start))
-                if first != (doc, len(data), start):
-                    later.setdefault((doc, len(data)), []).append((start, end))
+            size = len(data)
+            for place, anchor in sorted(zip(starts, anchors)):
+                start = place >> 7
+                end = start + (place & 127) + MATCH - 1
+                here = doc, size, start
+                if places.setdefault((anchor, data[start:end]), here) != here:
+                    later.setdefault((doc, size), []).append((start, end))
         rows = [(*at, len(run), anchor, run) for (anchor, run), at in places.items()]
         for (doc, size), spans in later.items():
             rows += [(doc, size, a, b - a, doc * 31 + a, None) for a, b in merged_spans(spans)]
@@ -217,7 +222,7 @@ def _find_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "size", "start", "length"]
     spans: list[tuple[int, int, int, int]] = []
     block: list[Run] = []  # runs of anchors that have different texts around them
-    group: list[Run] = []
+    group: dict[bytes, Run] = {}  # different runs of the current anchor, each at its first place
     seen: list[np.ndarray] = []
     block_size = group_size = 0
     current: int | None = None
@@ -225,11 +230,9 @@ def _find_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def close_group() -> None:
         nonlocal block_size, group_size
         if seen:
-            spans.extend(later_windows(group, seen)[0])
-        elif len({r[3] for r in group}) == 1:
-            spans.extend((doc, size, start, len(run)) for doc, size, start, run in group[1:])
-        else:
-            block.extend(group)
+            spans.extend(later_windows([*group.values()], seen)[0])
+        elif len(group) > 1:
+            block.extend(group.values())
             block_size += group_size
         group.clear()
         seen.clear()
@@ -248,12 +251,13 @@ def _find_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     spans.extend(later_windows(block, [])[0])
                     block.clear()
                     block_size = 0
-            if group and group[-1][:3] == (doc, size, start):
-                continue
-            group.append((doc, size, start, run))
-            group_size += len(run)
+            first = group.setdefault(run, (doc, size, start, run))
+            if first[:3] != (doc, size, start):
+                spans.append((doc, size, start, length))
+            elif first[3] is run:
+                group_size += len(run)
             if group_size > BLOCK_BYTES:
-                found, windows = later_windows(group, seen, more=True)
+                found, windows = later_windows([*group.values()], seen, more=True)
                 spans.extend(found)
                 if len(windows):
                     seen.append(windows)
@@ -275,34 +279,36 @@ def with_repeats(
     """``use(text, spans)`` for every document (``doc_id``, ``text``), with the byte spans to remove from it."""
     ship_package(docs.sparkSession)
     names = [f.split()[0] for f in schema.split(", ")]
-    texts = docs.withColumn("size", F.octet_length("text").cast("long"))
     comparable = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= MATCH))
-    run = "doc_id long, size long, start long, count long, anchor long"
     runs = (
-        comparable.mapInArrow(_list_runs, run + ", known boolean, salt long")
-        .repartition("anchor", "salt")
+        comparable.mapInArrow(_list_runs, _RUN + ", salt long")
+        .repartition("anchor", F.greatest("salt", F.lit(0)))
         .sortWithinPartitions("anchor")
-        .mapInArrow(_repeated_anchors, run)
+        .mapInArrow(_repeated_anchors, _RUN)
     )
-    by_doc = runs.groupBy("doc_id", "size").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("runs"))
+    by_doc = runs.groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list("anchor").alias("anchors"))
     # Both joins keep all texts, so that they can read the same shuffled copy of them.
-    shared = texts.join(by_doc, ["doc_id", "size"], "left").select("doc_id", "text", "runs")
-    shared = shared.mapInArrow(_cut_runs, _TEXT_RUN)
-    sharded = shared.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    shared = docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "places", "anchors")
+    sharded = (
+        shared.mapInArrow(_cut_runs, _TEXT_RUN)
+        .repartition("anchor")
+        .sortWithinPartitions("anchor", "doc_id", "start")
+    )
     spans = sharded.mapInArrow(_find_later, _SPAN)
-    cuts = spans.groupBy("doc_id", "size").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    cuts = spans.groupBy("doc_id").agg(F.collect_list(F.struct("size", "start", "length")).alias("spans"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                spans = merged_spans([(s["start"], s["start"] + s["length"]) for s in found or []])
-                rows.append(use(text, spans))
+                size = len(text.encode()) if found else 0
+                own = [(s["start"], s["start"] + s["length"]) for s in found or [] if s["size"] == size]
+                rows.append(use(text, merged_spans(own)))
             columns = list(zip(*rows)) or [[]] * len(types)
             made = [pa.array(c, t) for c, t in zip(columns, types)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["doc_id", *names])
 
-    joined = texts.join(cuts, ["doc_id", "size"], "left").select("doc_id", "text", "spans")
+    joined = docs.join(cuts, "doc_id", "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(apply, "doc_id long, " + schema)
 
 
