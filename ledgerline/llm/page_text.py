@@ -114,7 +114,8 @@ def labelled_pages(count: int = 400, seed: int = 5) -> Iterator[tuple[list[Block
             inner = text(2, 25)
         else:
             inner = "".join(f"<p>{text(3, 60)}</p>" for _ in range(draw.randint(1, 4)))
-        return f"<{tag}{name}>{inner}</{tag}>"
+        heading = f"<h3>{text(1, 4)}</h3>" if tag != "ul" and draw.random() < 0.4 else ""
+        return f"<{tag}{name}>{heading}{inner}</{tag}>"
 
     def body() -> str:
         out = [f"<h1>{text(3, 12)}</h1>"] if draw.random() < 0.8 else []

@@ -123,6 +123,8 @@ def decode(coded: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
         source = np.where(short, position[:, None] + rank - 1, len(words) - 1)
         state = np.where(short, (state << _WORD) | words[source], state)
         position += rank[:, -1]
+    if (state != LOW).any():  # where every encoder state began
+        raise ValueError("a coded token segment is damaged")
     size = steps * LANES
     ids = used[out.transpose(1, 0, 2).reshape(-1)][: n - first * size]
     for b in range(last - first):
