@@ -7,17 +7,18 @@ underscore. Runs are not merged, so ``Price (per product)`` gives
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Characters replaced by "_": space, tab, line feed, { } ( ) =, and every
-# character from "," to ";" in code order (, - . / 0-9 : ;).
-_REPLACED = frozenset(" \t\n{}()=") | frozenset(chr(c) for c in range(ord(","), ord(";") + 1))
+# Characters replaced by "_"; the range ",-;" holds , - . / 0-9 : ;
+REPLACED = r"[ \t\n{}()=,-;]"
 
 
 def normalize_column_name(raw: str) -> str:
     """The stored column name for one raw header."""
-    return "".join("_" if ch in _REPLACED else ch for ch in raw).lower()
+    return re.sub(REPLACED, "_", raw).lower()
 
 
 def normalize_columns(df: DataFrame, on_collision: str = "keep") -> DataFrame:
@@ -38,15 +39,10 @@ def normalize_columns(df: DataFrame, on_collision: str = "keep") -> DataFrame:
     return df.toDF(*new_names)
 
 
-# The same character set as a regular-expression class: space, tab, line feed,
-# { } ( ) =, and comma through semicolon (, - . / 0-9 : ;).
-_REPLACED_CLASS = r"[ \t\n{}()=,\-./0-9:;]"
-
-
 def normalized_name(c: Column | str) -> Column:
     """Column version of :func:`normalize_column_name` for a column of raw names."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.lower(col), _REPLACED_CLASS, "_")
+    return F.regexp_replace(F.lower(col), REPLACED, "_")
 
 
 def name_mapping(raw_names: DataFrame) -> DataFrame:

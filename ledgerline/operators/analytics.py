@@ -328,7 +328,7 @@ LATE_AFTER_DAYS = 31
 
 
 def late_line_impact(lines_with_landing: DataFrame) -> DataFrame:
-    """Per order date: on-time and late lines and profit, and the late share of profit.
+    """Per order date: on-time and late lines and profit, and the late share of lines.
 
     Input: silver lines with ``ingested_at``. A line is late when it lands at or
     after 00:00 UTC of its order date plus 31 days, the allowance the streaming
@@ -343,11 +343,8 @@ def late_line_impact(lines_with_landing: DataFrame) -> DataFrame:
         rounded_money_sum(F.when(~F.col("_late"), F.col("profit_rounded"))).alias("on_time_profit"),
         rounded_money_sum(F.when(F.col("_late"), F.col("profit_rounded"))).alias("late_profit"),
     )
-    whole = F.coalesce(F.col("on_time_profit"), F.lit(0.0)) + F.coalesce(F.col("late_profit"), F.lit(0.0))
-    return grouped.withColumn(
-        "late_profit_share",
-        F.when(F.col("late_profit").isNotNull() & (whole != 0), F.col("late_profit") / whole),
-    )
+    lines = F.col("on_time_lines") + F.col("late_lines")
+    return grouped.withColumn("late_line_share", F.col("late_lines") / lines)
 
 
 def entity_profit(lines: DataFrame, entities: DataFrame) -> DataFrame:

@@ -44,16 +44,15 @@ def memberships(customers: DataFrame) -> DataFrame:
     return by_key.unionByName(by_email).distinct()
 
 
-def resolve_entities(customers: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def resolve_entities(customers: DataFrame) -> DataFrame:
     """``customer_id``, ``entity_id`` (smallest key of its component) and ``entity_size``.
 
-    Rounds continue until no label changes. Should ``max_rounds`` pass first, the job fails rather than return
-    components that are not complete.
+    Rounds continue until no label changes.
     """
     checkpoint_root(customers.sparkSession)
     links = memberships(customers).checkpoint(eager=True)
     labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for _ in range(max_rounds):
+    while True:
         group_label = links.join(labels, "customer_id").groupBy("grp").agg(F.min("label").alias("glabel"))
         hop = links.join(group_label, "grp").groupBy("customer_id").agg(F.min("glabel").alias("label"))
         # Pointer jumping: a key also takes the label of its label, which halves
@@ -69,8 +68,6 @@ def resolve_entities(customers: DataFrame, max_rounds: int = 10_000) -> DataFram
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"entity labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("entity_id"), F.col("entity_size").cast("long")

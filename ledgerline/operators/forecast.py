@@ -2,7 +2,7 @@
 
 For each category and each of the ``horizon`` months after the last month with
 orders, the forecast is the mean of the units sold in the same calendar month
-of up to ``seasons`` earlier years, times the category's trend: units of the
+of all earlier years, times the category's trend: units of the
 last twelve months over units of the twelve months before (1 when there is no
 earlier year). Everything is computed on the monthly table, which has one row
 per category and month whatever the number of lines.
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import checkpoint_root
+
 
 def monthly_units(orders_silver: DataFrame) -> DataFrame:
     """Units per (category, month) over silver lines with an order date."""
@@ -23,9 +25,11 @@ def monthly_units(orders_silver: DataFrame) -> DataFrame:
     )
 
 
-def demand_forecast(orders_silver: DataFrame, horizon: int = 3, seasons: int = 3) -> DataFrame:
+def demand_forecast(orders_silver: DataFrame, horizon: int = 3) -> DataFrame:
     """``category``, ``month``, ``units_forecast``, ``seasonal_base`` and ``trend`` per forecast month."""
-    monthly = monthly_units(orders_silver)
+    # One row per category and month, read three times below; the lines behind it are read once.
+    checkpoint_root(orders_silver.sparkSession)
+    monthly = monthly_units(orders_silver).checkpoint(eager=True)
     last_month = monthly.agg(F.max("month")).collect()[0][0]
     if last_month is None:
         return monthly.select(
@@ -58,8 +62,7 @@ def demand_forecast(orders_silver: DataFrame, horizon: int = 3, seasons: int = 3
         history,
         (targets.category.eqNullSafe(history.h_category))
         & (F.month("h_month") == F.month("target"))
-        & (F.col("h_month") < F.col("target"))
-        & (F.months_between("target", "h_month") <= F.lit(12 * seasons)),
+        & (F.col("h_month") < F.col("target")),
         "left",
     )
     return (

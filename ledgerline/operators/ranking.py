@@ -77,7 +77,10 @@ def ordered_positions(
             else []
         ),
     )
-    joined = local.join(offsets, on=["_part", *keys], how="inner")
+    # Groups with a NULL key are groups like any other.
+    named = offsets.withColumnsRenamed({c: f"_of_{c}" for c in ["_part", *keys]})
+    same = [local[c].eqNullSafe(named[f"_of_{c}"]) for c in ["_part", *keys]]
+    joined = local.join(named, on=same, how="inner").drop(*(f"_of_{c}" for c in ["_part", *keys]))
     out = joined.withColumn("_row", F.col("_lrow") + F.col("_rows_before")).withColumn(
         "_rank", F.col("_lrank") + F.col("_rows_before")
     )

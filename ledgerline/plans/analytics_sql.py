@@ -170,8 +170,6 @@ LATE_LINE_IMPACT_SQL = SILVER_CTES + f"""
          {money('CASE WHEN late THEN profit_rounded END')} AS late_profit
   FROM t GROUP BY order_date
 )
-SELECT *, CASE WHEN late_profit IS NOT NULL
-                    AND coalesce(on_time_profit, 0.0) + late_profit <> 0
-               THEN late_profit / (coalesce(on_time_profit, 0.0) + late_profit) END AS late_profit_share
+SELECT *, late_lines / (on_time_lines + late_lines) AS late_line_share
 FROM g
 """

@@ -6,10 +6,10 @@ own, records its cutoff in ``control.order_cutoffs``, then rebuilds quality,
 silver and gold from bronze. Customers and products are reloaded as in a full
 refresh.
 
-The lower bound of a run is the later of the recorded cutoff and the newest
-``ingested_at`` already in bronze, so a run that stopped after its append but
-before recording its cutoff does not append the same lines again, and a run
-repeated with the same cutoff adds nothing.
+Only a recorded cutoff says that a run is complete. If bronze already holds
+lines after it, a run has stopped partway: the next one compares the window
+row by row, repeats included, and appends what is missing. So a stop never loses
+or doubles lines, and a run repeated with the same cutoff adds nothing.
 """
 
 from __future__ import annotations
@@ -35,13 +35,8 @@ def _stored_max(store: TableStore, schema: str, table: str, column: str) -> dt.d
 
 
 def previous_cutoff(store: TableStore) -> dt.datetime | None:
-    """Where the next run starts: the recorded cutoff or the newest landed line, the later one."""
-    marks = [
-        _stored_max(store, CONTROL, CUTOFF_TABLE, "cutoff"),
-        _stored_max(store, BRONZE, "orders_raw", "ingested_at"),
-    ]
-    marks = [m for m in marks if m is not None]
-    return max(marks) if marks else None
+    """Where the next run starts: the latest recorded cutoff."""
+    return _stored_max(store, CONTROL, CUTOFF_TABLE, "cutoff")
 
 
 def append_run(
@@ -55,7 +50,11 @@ def append_run(
     window = F.col("ingested_at") <= F.lit(cutoff).cast("timestamp")
     if start is not None:
         window = window & (F.col("ingested_at") > F.lit(start).cast("timestamp"))
-    store.write(lines.where(window), BRONZE, "orders_raw", mode="append")
+    missing = lines.where(window)
+    newest = _stored_max(store, BRONZE, "orders_raw", "ingested_at")
+    if newest is not None and (start is None or newest > start):
+        missing = missing.exceptAll(store.read(BRONZE, "orders_raw").where(window).select(lines.columns))
+    store.write(missing, BRONZE, "orders_raw", mode="append")
     marker = spark.createDataFrame([(cutoff,)], "cutoff timestamp")
     store.write(marker, CONTROL, CUTOFF_TABLE, mode="append")
     return build_from_bronze(store)

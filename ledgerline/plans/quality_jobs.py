@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import quality
@@ -43,11 +45,13 @@ def key_uniqueness_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, check, "key_uniqueness")
 
 
-def source_staleness_check_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Age of the newest order line and feed file now; stored as a quality table."""
+def source_staleness_check_job(
+    spark: SparkSession, folder: str, as_of: dt.datetime | None = None, max_age_hours: float = 48.0
+) -> DataFrame:
+    """Age of the newest order line and feed file at ``as_of`` (now by default); stored as a quality table."""
     src = SalesSources.from_folder(spark, folder)
     feed = read_table(spark, folder, ORDER_FEED_SOURCE)
-    return _stored(spark, quality.source_staleness_check(src.orders, feed), "source_staleness")
+    return _stored(spark, quality.source_staleness_check(src.orders, feed, as_of, max_age_hours), "source_staleness")
 
 
 def customer_contact_quality_job(spark: SparkSession, folder: str) -> DataFrame:

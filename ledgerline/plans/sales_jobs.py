@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import aggregates, reports
+from ledgerline.operators.dimensions import silver_customers, silver_products
+from ledgerline.operators.facts import silver_orders
 from ledgerline.operators.silver import build_silver
 from ledgerline.plans.lakehouse import GOLD, SILVER, fresh_store
 from ledgerline.sources.tables import SalesSources
@@ -35,8 +37,16 @@ def silver_products_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_orders_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores ``silver_layer.orders_enriched`` and returns it."""
-    return _stored(spark, _silver(spark, folder).orders, SILVER, "orders_enriched")
+    """Stores ``silver_layer.orders_enriched`` and returns it.
+
+    The dimensions are stored first. Joined from tables, a customer with very many lines is split over several tasks.
+    """
+    src, store = SalesSources.from_folder(spark, folder), fresh_store(spark)
+    store.write(silver_customers(src.customers), SILVER, "customers_enriched")
+    store.write(silver_products(src.products), SILVER, "products_enriched")
+    dimensions = (store.read(SILVER, t) for t in ("customers_enriched", "products_enriched"))
+    store.write(silver_orders(*dimensions, src.orders), SILVER, "orders_enriched")
+    return store.read(SILVER, "orders_enriched")
 
 
 def gold_sales_job(spark: SparkSession, folder: str) -> DataFrame:

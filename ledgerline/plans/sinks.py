@@ -12,6 +12,7 @@ session, so data written before is kept.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,22 +22,29 @@ WRITE_MODES = ("overwrite", "append")
 FORMATS = ("parquet", "orc", "delta", "json", "csv")
 
 
-def _check_name(arg: str, value) -> None:
-    if not isinstance(value, str) or not value.strip():
-        raise ValueError(f"'{arg}' must be a non-empty string.")
+@dataclass(frozen=True)
+class TableName:
+    """A table's place in the catalog. Blank parts are refused, and every part is quoted in SQL."""
 
+    catalog: str
+    schema: str
+    table: str
 
-def validate_table_args(catalog_name, schema_name, table_name, mode) -> str:
-    """Check a write's names and mode; returns the lower-cased mode."""
-    for arg, value in (
-        ("catalog_name", catalog_name),
-        ("schema_name", schema_name),
-        ("table_name", table_name),
-    ):
-        _check_name(arg, value)
-    if not isinstance(mode, str) or mode.lower() not in WRITE_MODES:
-        raise ValueError(f"Invalid write mode {mode!r}. Supported modes: {set(WRITE_MODES)}")
-    return mode.lower()
+    def __post_init__(self) -> None:
+        blank = [part for part, text in vars(self).items() if not (isinstance(text, str) and text.strip())]
+        if blank:
+            raise ValueError(f"A table name needs text for: {', '.join(blank)}")
+
+    def __str__(self) -> str:
+        return ".".join("`" + part.replace("`", "``") + "`" for part in (self.catalog, self.schema, self.table))
+
+
+def write_mode(mode: str) -> str:
+    """``overwrite`` or ``append`` from any spelling of it; anything else is an error."""
+    known = str(mode).lower()
+    if known not in WRITE_MODES:
+        raise ValueError(f"{mode!r} is not a way to write a table; use one of {', '.join(WRITE_MODES)}")
+    return known
 
 
 def with_audit_columns(df: DataFrame, audit_time: dt.datetime | None = None) -> DataFrame:
@@ -56,8 +64,8 @@ class TableStore:
         catalog_name: str = "spark_catalog",
         file_format: str = "parquet",
     ) -> None:
-        _check_name("root", root)
-        _check_name("catalog_name", catalog_name)
+        if not root:
+            raise ValueError("A table store needs a root folder")
         if file_format not in FORMATS:
             raise ValueError(f"Unsupported table format {file_format!r}")
         self.spark = spark
@@ -73,7 +81,7 @@ class TableStore:
         return f"{self.root}/models/{name}"
 
     def full_name(self, schema_name: str, table_name: str) -> str:
-        return f"{self.catalog_name}.{schema_name}.{table_name}"
+        return str(TableName(self.catalog_name, schema_name, table_name))
 
     def _location_has_data(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -132,7 +140,7 @@ class TableStore:
         audit_time: dt.datetime | None = None,
     ) -> str:
         """Write ``df`` with audit columns; returns the table's full name."""
-        mode = validate_table_args(self.catalog_name, schema_name, table_name, mode)
+        mode = write_mode(mode)
         name = self.full_name(schema_name, table_name)
         path = self.location(schema_name, table_name)
         try:

@@ -74,15 +74,15 @@ def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
     return [_text(si) for si in root.iter(f"{{{MAIN_NS}}}si")]
 
 
-def sheet_rows(content: bytes, sheet_name: str | int) -> Iterator[tuple[int, dict[int, str]]]:
+def sheet_rows(content: bytes, sheet_name: str | int, source: str) -> Iterator[tuple[int, dict[int, str]]]:
     """(row number, {column index: text}) for every row element of one sheet.
 
-    Booleans read as ``TRUE``/``FALSE``, numbers as stored; empty text is left out.
+    A workbook without that sheet is an error that names ``source``. Booleans read as ``TRUE``/``FALSE``, numbers as stored; empty text is left out.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         part = _sheet_part(archive, sheet_name)
         if part is None:
-            return
+            raise ValueError(f"workbook {source} has no sheet {sheet_name!r}")
         shared = _shared_strings(archive)
         with archive.open(part) as stream:
             for _, node in ElementTree.iterparse(stream, events=("end",)):
@@ -118,8 +118,8 @@ def _header_decoder(sheet_name: str | int):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             names = []
-            for content in batch["content"]:
-                for row_no, cells in sheet_rows(bytes(content), sheet_name):
+            for path, content in zip(batch["path"], batch["content"]):
+                for row_no, cells in sheet_rows(bytes(content), sheet_name, path):
                     if row_no == 1:
                         names.extend(cells.values())
                     break
@@ -135,7 +135,7 @@ def _row_decoder(sheet_name: str | int, columns: list[str], header: bool):
             records = []
             for path, content in zip(batch["path"], batch["content"]):
                 positions: dict[int, str] = {}
-                for row_no, cells in sheet_rows(bytes(content), sheet_name):
+                for row_no, cells in sheet_rows(bytes(content), sheet_name, path):
                     if header and row_no == 1:
                         positions = {i: name for i, name in cells.items() if name in columns}
                         continue
@@ -159,13 +159,13 @@ def _row_decoder(sheet_name: str | int, columns: list[str], header: bool):
 def read_workbooks(
     spark: SparkSession,
     path: str,
-    sheet_name: str | int = "Worksheet",
+    sheet_name: str | int = 0,
     header: bool = True,
     columns: list[str] | None = None,
 ) -> DataFrame:
     """One sheet of every ``.xlsx`` file under ``path`` as a table of text columns.
 
-    ``sheet_name`` is a name or a 0-based position. Without ``columns``, the
+    ``sheet_name`` is a name or a 0-based position, the first sheet by default. Without ``columns``, the
     header names of all files are collected first (one small pass over row 1);
     with ``header`` false, ``columns`` must name the columns in sheet order.
     """

@@ -74,14 +74,16 @@ def test_append_survives_a_forgotten_catalog(spark, small_dir):
 def test_write_argument_errors_and_audit_time(spark):
     import pytest
 
-    from ledgerline.plans.sinks import TableStore, validate_table_args, with_audit_columns
+    from ledgerline.plans.sinks import TableName, TableStore, with_audit_columns, write_mode
 
     df = spark.createDataFrame([(1, "a")], "id long, name string")
-    for args in (("", "s", "t", "overwrite"), ("c", "   ", "t", "overwrite"), ("c", "s", None, "overwrite"),
-                 ("c", "s", "t", "upsert")):
+    for parts in (("", "s", "t"), ("c", "   ", "t"), ("c", "s", None)):
         with pytest.raises(ValueError):
-            validate_table_args(*args)
-    assert validate_table_args("c", "s", "t", "APPEND") == "append"
+            TableName(*parts)
+    with pytest.raises(ValueError):
+        write_mode("upsert")
+    assert write_mode("APPEND") == "append"
+    assert str(TableName("c", "a b", "t`x")) == "`c`.`a b`.`t``x`"
     stamp = dt.datetime(2024, 5, 6, 7, 8, 9)
     stamped = with_audit_columns(df.withColumn("inserted_at", df.id), stamp).collect()[0]
     assert (stamped.inserted_at, stamped.updated_at) == (stamp, stamp)
@@ -90,3 +92,18 @@ def test_write_argument_errors_and_audit_time(spark):
         store.write(df, "", "t")
     with pytest.raises(RuntimeError, match="Failed to write"):
         TableStore(spark, store.root, catalog_name="no_such_catalog").write(df, BRONZE, "t")
+
+
+def test_append_run_completes_a_half_written_append(spark, small_dir):
+    from collections import Counter
+
+    from ledgerline.plans import incremental
+
+    store = fresh_store(spark)
+    source = refresh.read_raw(spark, small_dir, "order_lines")
+    store.write(source.where("row_id % 2 = 0"), BRONZE, "orders_raw", mode="append")
+    cutoff = incremental.yearly_cutoffs(spark, small_dir)[-1]
+    for _ in range(2):
+        incremental.append_run(spark, small_dir, store, cutoff)
+        stored = store.read(BRONZE, "orders_raw").select(source.columns)
+        assert Counter(map(str, stored.collect())) == Counter(map(str, source.collect()))

@@ -331,3 +331,13 @@ def test_random_feed_records_match_the_rule(spark):
         ok, values = record_values(obj)
         expected.append(("r.jsonl", *values, None if ok else text))
     assert_same_rows(got, [tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in expected])
+
+
+def test_very_long_quoted_field(spark):
+    from ledgerline.sources.delimited import PRODUCT_FIELDS, _split_fields, well_formed_pattern
+
+    name = 'a,""b' * 25_000
+    lines = spark.createDataFrame([(f'P1,Office,Paper,"{name}",1.5,Ohio',), (f'P1,Office,Paper,"{name},1.5,Ohio',)], "line string")
+    rows = lines.select(lines.line.rlike(well_formed_pattern(6)).alias("ok"), *_split_fields(lines.line, PRODUCT_FIELDS)).collect()
+    assert [r.ok for r in rows] == [True, False]
+    assert rows[0].product_name == name.replace('""', '"') and rows[0].state == "Ohio"

@@ -69,3 +69,12 @@ def test_decode_two_workbooks(spark):
 
 def test_column_letters():
     assert [column_index(s) for s in ("A", "Z", "AA", "AZ", "BA")] == [0, 25, 26, 51, 52]
+
+
+def test_missing_sheet_is_an_error_that_names_the_workbook(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="ledgerline-xlsx-")
+    _workbook(os.path.join(folder, "only.xlsx"), "", [])
+    with pytest.raises(Exception, match="only.xlsx has no sheet"):
+        read_workbooks(spark, folder, sheet_name="Missing", columns=["a"]).collect()
