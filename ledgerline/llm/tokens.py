@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 
 # A space between other white space, or at the end after some: the vocabulary keeps such runs together.
 _SPACES = r"[\s\x{b}\x{85}\p{Z}] (?:[\s\x{b}\x{85}\p{Z}]|$)"
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 12_000_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -59,7 +59,7 @@ class KnownWords(dict[str, bytes]):
 class TextEncoder:
     """Encodes columns of texts with one vocabulary file; remembers ``remember`` words, then starts afresh."""
 
-    def __init__(self, vocabulary: str, remember: int = 1_200_000):
+    def __init__(self, vocabulary: str, remember: int = 1_500_000):
         self._known = KnownWords(vocabulary)
         self._remember = remember
 
@@ -82,7 +82,9 @@ class TextEncoder:
         starts = np.cumsum(sizes) - sizes
         length = sizes[place]
         ends = np.cumsum(length)
-        source = np.repeat(starts[place] - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)
+        # Spark limits a text to 2 GB, so 32 bits number all ids of a slice.
+        source = np.repeat((starts[place] - (ends - length)).astype(np.int32), length)
+        source += np.arange(len(source), dtype=np.int32)
         per_text = np.diff(np.concatenate([[0], ends])[np.append(first, len(place))])
         return np.frombuffer(b"".join(ids), "<u4")[source], per_text
 
