@@ -7,10 +7,10 @@ field's type: a whole number for ``Row ID`` and ``Quantity``, a number for
 ``Price``, ``Discount`` and ``Profit``, a string for the rest. Missing keys give
 NULL and other keys are ignored.
 
-Parsing uses Spark's variant type: the text is parsed once into a variant, and
-each field's JSON type is read with ``schema_of_variant``, so a quantity sent
-as the string ``"3"`` is told apart from the number ``3``. All of it runs in
-built-in expressions on the executors.
+Each text is parsed once, into one variant per order field. A variant keeps the
+JSON type of its value, so a quantity sent as the string ``"3"`` is told apart
+from the number ``3``. Of a repeated key the last value counts. All of it runs
+in built-in expressions on the executors.
 """
 
 from __future__ import annotations
@@ -35,52 +35,40 @@ ORDER_FIELDS = [
 ORDER_COLUMNS = [name for _, name, _ in ORDER_FIELDS]
 _SPARK_TYPE = {"whole": "bigint", "number": "double", "string": "string"}
 
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_FIELDS = ", ".join(f"`{key}`: variant" for key, _, _ in ORDER_FIELDS)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_unparsed"}
 
 
-def _path(key: str) -> str:
-    return "$['" + key.replace("'", "\\'") + "']"
-
-
-def _json_type(v: Column, key: str) -> Column:
-    """Type name of the value under ``key`` (``VOID`` for JSON null, NULL when missing)."""
-    return F.schema_of_variant(F.try_variant_get(v, _path(key), "variant"))
-
-
-def _kind_ok(v: Column, key: str, kind: str) -> Column:
-    t = _json_type(v, key)
-    absent = t.isNull() | (t == F.lit("VOID"))
+def _type_fits(json_type: Column, value: Column, kind: str) -> Column:
+    """True when a field is missing, null or of its kind; ``json_type`` names its type (``VOID`` for null)."""
+    integer = json_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     if kind == "string":
-        good = t == F.lit("STRING")
+        good = json_type == "STRING"
     elif kind == "whole":
-        good = (t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)$")) & F.try_variant_get(
-            v, _path(key), "bigint"
-        ).isNotNull()
+        good = (integer | json_type.rlike(r"^DECIMAL\([0-9]+,0\)$")) & value.isNotNull()
     else:
-        good = t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    return absent | good
-
-
-def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
+        good = integer | json_type.isin("DOUBLE", "FLOAT") | json_type.startswith("DECIMAL")
+    return F.coalesce(good | (json_type == "VOID"), F.lit(True))
 
-def fits(v: Column) -> Column:
-    """True when the variant is an object whose order fields all have their types."""
-    check = is_object(v)
-    for key, _, kind in ORDER_FIELDS:
-        check = check & _kind_ok(v, key, kind)
-    return check
 
+def _typed_fields(records: DataFrame) -> DataFrame:
+    """Replace the variants in ``record`` by the order columns; a mistyped value is NULL.
 
-def typed_values(v: Column) -> list[Column]:
-    """The eleven order values of a record, typed; a mistyped value is NULL."""
-    out = []
-    for key, name, kind in ORDER_FIELDS:
-        value = F.when(_kind_ok(v, key, kind), F.try_variant_get(v, _path(key), _SPARK_TYPE[kind]))
-        out.append(value.alias(name))
-    return out
+    ``fits`` tells whether the record is an object whose fields all have their types.
+    """
+    kept = [c for c in records.columns if c != "record"]
+    types = {f"{name}_type": F.schema_of_variant(F.col("record")[key]) for key, name, _ in ORDER_FIELDS}
+    values = {
+        name: F.try_variant_get(F.col("record")[key], "$", _SPARK_TYPE[kind]) for key, name, kind in ORDER_FIELDS
+    }
+    fits = {name: _type_fits(F.col(f"{name}_type"), F.col(name), kind) for _, name, kind in ORDER_FIELDS}
+    all_fit = F.col("is_object")
+    for fit in fits.values():
+        all_fit = all_fit & fit
+    typed = [F.when(fit, F.col(name)).alias(name) for name, fit in fits.items()]
+    # Exploding an array of one keeps Spark from parsing again for a filter on the result.
+    checked = F.array(F.struct(*typed, all_fit.alias("fits")))
+    return records.withColumns(types | values).select(*kept, F.inline(checked))
 
 
 def jsonl_lines(feed: DataFrame) -> DataFrame:
@@ -93,45 +81,42 @@ def jsonl_lines(feed: DataFrame) -> DataFrame:
 
 
 def jsonl_records(feed: DataFrame) -> DataFrame:
-    """Every non-empty ``.jsonl`` line with its parsed variant ``v`` and ``fits``."""
-    parsed = jsonl_lines(feed).withColumn("v", F.try_parse_json("text"))
-    return parsed.withColumn("fits", fits(F.col("v")))
+    """Every non-empty ``.jsonl`` line with its order columns, ``is_object`` and ``fits``."""
+    record = F.from_json("text", f"struct<{_FIELDS}, _unparsed: string>", _STRICT)
+    parsed = jsonl_lines(feed).withColumn("record", record)
+    known = F.col("record").isNotNull() & F.col("record._unparsed").isNull()
+    return _typed_fields(parsed.withColumn("is_object", known))
 
 
-def _array_of_objects(v: Column) -> Column:
-    items = F.try_variant_get(v, "$", "array<variant>")
-    return F.coalesce(
-        F.schema_of_variant(v).startswith("ARRAY") & F.forall(items, lambda e: is_object(e)),
-        F.lit(False),
-    )
+def _array_of_objects() -> Column:
+    """True when ``body``, parsed as ``records``, is an array of objects; Spark also reads a lone object as one."""
+    objects = F.forall("records", lambda record: record.isNotNull())
+    return F.coalesce(F.col("body").rlike(r"^\s*\[") & objects, F.lit(False))
 
 
 def json_files(feed: DataFrame) -> DataFrame:
-    """``.json`` files with their parsed document ``doc`` and whether it is an array of objects."""
+    """``.json`` files with their ``records``, and whether each ``parses`` as an array of objects."""
     files = feed.where(F.col("file_name").endswith(".json"))
-    doc = F.try_parse_json("body")
-    return files.select("file_name", doc.alias("doc")).withColumn(
-        "parses", _array_of_objects(F.col("doc"))
-    )
+    records = F.from_json("body", f"array<struct<{_FIELDS}>>", _STRICT)
+    return files.withColumn("records", records).select("file_name", "records", _array_of_objects().alias("parses"))
 
 
 def json_array_records(feed: DataFrame) -> DataFrame:
-    """Elements of every ``.json`` file that parses: ``file_name``, ``record_no``, ``v``, ``fits``."""
+    """Elements of every ``.json`` file that parses: ``file_name``, ``record_no``, order columns and ``fits``."""
     return array_elements(json_files(feed))
 
 
 def array_elements(docs: DataFrame) -> DataFrame:
     """Elements of the parsed ``.json`` documents (as :func:`json_files` gives) that parse."""
-    ok = docs.where("parses")
-    items = F.try_variant_get(F.col("doc"), "$", "array<variant>")
-    exploded = ok.select("file_name", F.posexplode(items).alias("pos", "v"))
-    return exploded.select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("record_no"), "v"
-    ).withColumn("fits", fits(F.col("v")))
+    records = F.when(F.col("parses"), F.col("records"))
+    exploded = docs.select("file_name", F.posexplode(records).alias("pos", "record"))
+    return _typed_fields(
+        exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("record_no"), "record", F.lit(True).alias("is_object"))
+    )
 
 
 def _typed(records: DataFrame) -> DataFrame:
-    return records.where("fits").select("file_name", *typed_values(F.col("v")))
+    return records.where("fits").select("file_name", *ORDER_COLUMNS)
 
 
 def scan_json_lines(feed: DataFrame) -> DataFrame:
@@ -153,7 +138,7 @@ def scan_json_permissive(feed: DataFrame) -> DataFrame:
     recs = jsonl_records(feed)
     return recs.select(
         "file_name",
-        *typed_values(F.col("v")),
+        *ORDER_COLUMNS,
         F.when(~F.col("fits"), F.col("text")).alias("corrupt_record"),
     )
 
@@ -182,7 +167,7 @@ def problems_of(lines: DataFrame, docs: DataFrame, elements: DataFrame) -> DataF
     bad_lines = lines.where(~F.col("fits")).select(
         "file_name",
         "record_no",
-        F.when(is_object(F.col("v")), "bad_type").otherwise("unparseable_record").alias("reason"),
+        F.when(F.col("is_object"), "bad_type").otherwise("unparseable_record").alias("reason"),
     )
     bad_elements = elements.where(~F.col("fits")).select(
         "file_name", "record_no", F.lit("bad_type").alias("reason")
@@ -192,7 +177,10 @@ def problems_of(lines: DataFrame, docs: DataFrame, elements: DataFrame) -> DataF
 
 def record_keys(feed: DataFrame) -> DataFrame:
     """Every key of every JSON object in the feed that parses, one row per key: ``raw_name``."""
-    objects = jsonl_records(feed).where(is_object(F.col("v"))).select("v")
-    elements = json_array_records(feed).select("v")
-    keys = F.map_keys(F.try_variant_get(F.col("v"), "$", "map<string,variant>"))
-    return objects.unionByName(elements).select(F.explode(keys).alias("raw_name"))
+    files = feed.where(F.col("file_name").endswith(".json"))
+    objects = files.withColumn("records", F.from_json("body", "array<map<string,variant>>", _STRICT))
+    elements = objects.where(_array_of_objects()).select(
+        F.explode(F.from_json("body", "array<string>", _STRICT)).alias("text")
+    )
+    texts = jsonl_lines(feed).select("text").unionByName(elements)
+    return texts.select(F.explode(F.json_object_keys("text")).alias("raw_name"))

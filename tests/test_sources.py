@@ -341,3 +341,27 @@ def test_very_long_quoted_field(spark):
     rows = lines.select(lines.line.rlike(well_formed_pattern(6)).alias("ok"), *_split_fields(lines.line, PRODUCT_FIELDS)).collect()
     assert [r.ok for r in rows] == [True, False]
     assert rows[0].product_name == name.replace('""', '"') and rows[0].state == "Ohio"
+
+
+def test_feed_edge_cases(spark):
+    from ledgerline.sources import order_feed
+
+    # Made-up feed files: repeated keys, and documents that are not arrays of objects.
+    files = [
+        ("a.jsonl", '{"Row ID": 1, "Row ID": 2}\n[{"Row ID": 3}]\nnull\n{\'Row ID\': 4}\n{"Row ID": "5"}\n{}'),
+        ("b.json", '[{"Row ID": 6}, {"Quantity": "x"}]'),
+        ("c.json", '{"Row ID": 7}'),
+        ("d.json", '[{"Row ID": 8}, null]'),
+        ("e.json", "[]"),
+        ("f.json", None),
+    ]
+    feed = spark.createDataFrame(files, "file_name string, body string")
+    assert sorted(str(r.row_id) for r in order_feed.scan_json_lines(feed).collect()) == ["2", "None"]
+    assert [r.row_id for r in order_feed.load_json_arrays(feed).collect()] == [6]
+    problems = {tuple(r) for r in order_feed.quarantine(feed).collect()}
+    assert problems == {
+        *(("a.jsonl", n, "unparseable_record") for n in (2, 3, 4)),
+        ("a.jsonl", 5, "bad_type"),
+        ("b.json", 2, "bad_type"),
+        *((f"{name}.json", None, "unparseable_file") for name in "cdf"),
+    }
