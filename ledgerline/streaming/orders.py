@@ -18,9 +18,8 @@ Stateful steps:
   clock (the latest ``ingested_at``), which a built-in aggregation cannot
   express; each micro-batch merges its per-date sums into a table of open
   dates kept per micro-batch;
-* deduplication by ``row_id`` keeps, in a streaming aggregation, the earliest
-  landed copy and the micro-batch that first saw the key, and writes each key
-  only from that micro-batch.
+* deduplication by ``row_id`` looks each micro-batch's keys up among the lines
+  it has already written, so it keeps no state of its own.
 """
 
 from __future__ import annotations
@@ -174,6 +173,16 @@ def _day_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def _merged_days(parts: DataFrame) -> DataFrame:
+    """One row of running totals per order date from several."""
+    return parts.groupBy("order_date").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("cents").alias("cents"),
+        F.sum("priced").alias("priced"),
+        F.max("nan").alias("nan"),
+    )
+
+
 def start_daily_profit(
     silver_lines: DataFrame, out_path: str, checkpoint: str, slack_hours: int = 1
 ) -> StreamingQuery:
@@ -210,12 +219,7 @@ def start_daily_profit(
                 previous_days = spark.read.schema(_OPEN_DAYS_SCHEMA).parquet(part("open", batch_id - 1))
             marks = [m for m in marks if m is not None]
             clock = max(marks) if marks else None
-            merged = (
-                previous_days.unionByName(_day_totals(batch.where(on_time())))
-                .groupBy("order_date")
-                .agg(F.sum("lines").alias("lines"), F.sum("cents").alias("cents"),
-                     F.sum("priced").alias("priced"), F.max("nan").alias("nan"))
-            )
+            merged = _merged_days(previous_days.unionByName(_day_totals(batch.where(on_time()))))
             close = utc_midnight_micros(F.date_add("order_date", ALLOWANCE_DAYS)) + F.lit(slack)
             closed = F.lit(False) if clock is None else close < F.unix_micros(F.lit(clock).cast("timestamp"))
             merged = merged.withColumn("_closed", closed).persist()
@@ -235,9 +239,18 @@ def start_daily_profit(
     )
 
 
-def daily_profit_result(spark: SparkSession, out_path: str) -> DataFrame:
-    """Closed dates with their totals and late-line counts; dates with only late lines have 0 lines."""
-    days = spark.read.schema(_OPEN_DAYS_SCHEMA).parquet(f"{out_path}/days")
+def daily_profit_result(spark: SparkSession, out_path: str, input_ended: bool = True) -> DataFrame:
+    """One row per date with its total and late-line count; dates with only late lines have 0 lines.
+
+    Once the input has ended, days that are still open count with the lines
+    landed so far. A day that lines reached again after its close, because files
+    landed out of order, is added up from its parts.
+    """
+    days = spark.read.schema(_OPEN_DAYS_SCHEMA).parquet(f"{out_path}/days").drop("batch_id")
+    if input_ended:
+        last = spark.read.parquet(f"{out_path}/clock").agg(F.max("batch_id")).first()[0]
+        days = days.unionByName(spark.read.schema(_OPEN_DAYS_SCHEMA).parquet(f"{out_path}/open/batch_id={last}"))
+    days = _merged_days(days)
     total = (
         F.when(F.col("nan"), F.lit(float("nan")))
         .when(F.col("priced") > 0, F.col("cents") / F.lit(100.0))
@@ -258,33 +271,30 @@ def daily_profit_result(spark: SparkSession, out_path: str) -> DataFrame:
 def start_dedupe(lines: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Write one row per ``row_id``: its earliest-landed copy, the first time the key is seen.
 
-    A streaming aggregation keeps, per key, the row with the smallest
-    ``ingested_at`` and the times of the first and latest micro-batch that
-    carried the key (``current_timestamp`` is the micro-batch's time). In
-    update mode each micro-batch yields the keys it touched; only keys whose
-    first micro-batch is this one are written, so a copy landing later, however
-    late, is never written again. Each micro-batch writes its own partition
-    with an overwrite, so replaying a micro-batch after a stop rewrites the same
-    rows instead of adding them.
+    Each micro-batch is reduced to the earliest copy of every key, and keys that
+    earlier micro-batches have written are dropped, however long ago that was.
+    The written lines themselves are the memory of seen keys: only their
+    ``row_id`` column is read, and only files whose ids overlap the micro-batch's.
+    Each micro-batch writes its own partition with an overwrite, so replaying it
+    after a stop rewrites the same rows instead of adding them.
     """
-    row = F.struct(*[F.col(c) for c in ORDER_LINE_COLUMNS])
-    keyed = (
-        lines.withColumn("_batch_time", F.current_timestamp())
-        .groupBy("row_id")
-        .agg(
-            F.min_by(row, F.col("ingested_at")).alias("first"),
-            F.min("_batch_time").alias("first_seen"),
-            F.max("_batch_time").alias("last_seen"),
-        )
-    )
+    row = F.struct(*ORDER_LINE_COLUMNS)
+    landed = F.struct(F.col("ingested_at").isNull(), "ingested_at")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("first.*")
+        first = batch.groupBy("row_id").agg(F.min_by(row, landed).alias("first")).select("first.*").persist()
+        new = first
+        if batch_id > 0:
+            lowest, highest = first.agg(F.min("row_id"), F.max("row_id")).first()
+            written = batch.sparkSession.read.schema(f"{ORDER_LINE_SCHEMA}, batch_id long").parquet(path)
+            overlap = F.col("row_id").isNull() | F.col("row_id").between(lowest, highest)
+            seen = written.where((F.col("batch_id") < batch_id) & overlap).select(F.col("row_id").alias("seen_id"))
+            new = first.join(seen, F.col("row_id").eqNullSafe(F.col("seen_id")), "left_anti")
         new.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        first.unpersist()
 
     return (
-        keyed.writeStream.outputMode("update")
-        .foreachBatch(publish)
+        lines.writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .queryName("dedupe_orders")
         .trigger(availableNow=True)
