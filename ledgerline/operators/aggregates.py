@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import rounded_money_sum
+from ledgerline.functions.money import money_parts, rounded_money_sum, rounded_money_total
 
 GOLD_KEYS = ["Year", "category", "sub_category", "customer_id"]
 
@@ -38,18 +38,21 @@ def gold_rollup(orders_silver: DataFrame) -> DataFrame:
     Levels: ``sub_category`` per (Year, category, sub_category), ``category`` per
     (Year, category), ``year`` per Year and ``all`` for the grand total. A NULL in
     the data stays a group value; only ``level`` tells a subtotal apart. The
-    distinct order count is computed at every level, not summed from below.
+    distinct order count is computed at every level, not summed from below. Lines
+    are summed per order first, so the levels are built from one row per order
+    and sub-category.
     """
-    grouped = (
+    per_order = (
         orders_silver.withColumn("Year", F.col("order_year"))
-        .rollup("Year", "category", "sub_category")
-        .agg(
-            F.grouping_id().alias("_gid"),
-            rounded_money_sum("profit_rounded").alias("total_profit"),
-            rounded_money_sum("price").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.count_distinct("order_id").alias("order_count"),
-        )
+        .groupBy("Year", "category", "sub_category", "order_id")
+        .agg(*money_parts("profit_rounded", "profit"), *money_parts("price", "sales"), F.sum("quantity").alias("units"))
+    )
+    grouped = per_order.rollup("Year", "category", "sub_category").agg(
+        F.grouping_id().alias("_gid"),
+        rounded_money_total("profit").alias("total_profit"),
+        rounded_money_total("sales").alias("total_sales"),
+        F.sum("units").alias("total_quantity"),
+        F.count_distinct("order_id").alias("order_count"),
     )
     level = (
         F.when(F.col("_gid") == 0, "sub_category")

@@ -92,26 +92,34 @@ _SUMMARY_SCHEMA = "is_total boolean, product_id string, units long, slack long,
 
 
 def _misra_gries(counters: int):
-    """Per task: exact local units per product, cut to ``counters`` entries.
+    """Per task: local units per product, cut to ``counters`` entries.
 
     Cutting subtracts the (counters+1)-th largest count from every kept entry
-    and drops the rest; that amount (``slack``) bounds the undercount of any
-    product in this task. One extra row carries the task's total and slack.
+    and drops the rest; the sum of these amounts (``slack``) bounds the undercount
+    of any product in this task. A task also cuts on the way, whenever it holds ten
+    times as many entries. One extra row carries its total and slack.
     """
 
+    def cut(local: pd.Series) -> tuple[pd.Series, int]:
+        if len(local) <= counters:
+            return local, 0
+        least = int(local.nlargest(counters + 1).iloc[-1])
+        return local[local > least] - least, least
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         local: pd.Series | None = None
+        total = slack = 0
         for batch in batches:
             sums = batch.groupby("product_id", dropna=False)["quantity"].sum()
+            total += int(sums.sum())
             local = sums if local is None else local.add(sums, fill_value=0)
-        if local is None or local.empty:
+            if len(local) > 10 * counters:
+                local, lost = cut(local)
+                slack += lost
+        if local is None:
             return
-        total = int(local.sum())
-        slack = 0
-        if len(local) > counters:
-            cut = int(local.nlargest(counters + 1).iloc[-1])
-            local = local[local > cut] - cut
-            slack = cut
+        local, lost = cut(local)
+        slack += lost
         out = pd.DataFrame({"product_id": local.index, "units": local.values.astype("int64")})
         out.insert(0, "is_total", False)
         out["slack"] = 0

@@ -69,26 +69,38 @@ def layer_reconciliation(
 ) -> DataFrame:
     """One row reconciling source lines with silver, orphan and unreported lines.
 
-    Each line is classified once with three key lookups, then one aggregate
-    counts every class; ``balanced`` asserts that the classes cover the source.
+    Lines are counted per product and customer, each pair is classified with three
+    key lookups, and one aggregate sums every class; ``balanced`` asserts that the classes cover the source.
     """
     raw_keys = _key_flag(products_raw, "product_id", "_in_catalog")
     silver_keys = _key_flag(categorised_products(products_silver), "product_id", "_in_silver")
     customer_keys = _key_flag(customers_silver, "customer_id", "_known_customer")
-    lines = (
-        orders.join(raw_keys, "product_id", "left")
+    pairs = orders.groupBy("product_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    classed = (
+        pairs.join(raw_keys, "product_id", "left")
         .join(silver_keys, "product_id", "left")
         .join(customer_keys, "customer_id", "left")
     )
     in_silver = F.col("_in_silver").isNotNull()
     orphan = F.col("_in_catalog").isNull()
-    counted = lines.agg(
-        F.count(F.lit(1)).alias("source_lines"),
-        F.count_if(in_silver).alias("silver_lines"),
-        F.count_if(orphan).alias("orphan_lines"),
-        F.count_distinct(F.when(orphan, F.struct(*[F.col(c) for c in orders.columns]))).alias("orphan_rows"),
-        F.count_if(~orphan & ~in_silver).alias("unreported"),
-        F.count_if(in_silver & F.col("_known_customer").isNull()).alias("unknown_customer_lines"),
+
+    def lines_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    orphan_rows = orphan_orders(orders, products_raw).agg(F.count(F.lit(1)))
+    counted = classed.agg(
+        lines_where(F.lit(True)).alias("source_lines"),
+        lines_where(in_silver).alias("silver_lines"),
+        lines_where(orphan).alias("orphan_lines"),
+        lines_where(~orphan & ~in_silver).alias("unreported"),
+        lines_where(in_silver & F.col("_known_customer").isNull()).alias("unknown_customer_lines"),
+    ).select(
+        "source_lines",
+        "silver_lines",
+        "orphan_lines",
+        orphan_rows.scalar().alias("orphan_rows"),
+        "unreported",
+        "unknown_customer_lines",
     )
     return counted.withColumn(
         "balanced",
@@ -97,14 +109,12 @@ def layer_reconciliation(
 
 
 def _key_repeats(df: DataFrame, table_name: str, key: str) -> DataFrame:
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") >= 2)
+    # Whole rows are compared only for the few keys that repeat; a NULL key joins none.
     return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).cast("string").alias("key_value"))
-        .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("distinct_rows"),
-        )
-        .where(F.col("occurrences") >= 2)
+        df.join(repeated, key)
+        .groupBy(F.col(key).cast("string").alias("key_value"), "occurrences")
+        .agg(F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"))
         .select(F.lit(table_name).alias("table_name"), "key_value", "occurrences", "distinct_rows")
     )
 
@@ -208,13 +218,20 @@ PROFILE_COLUMNS = [
 ]
 
 
+def _unknown_lines(orders: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
+    """One row: the number of lines whose ``key`` is NULL or missing from ``known``."""
+    per_key = orders.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.join(known.select(key), key, "left_anti").agg(F.sum("n").alias(name))
+
+
 def order_line_quality_profile(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row profiling repeats, dates, unknown references, missing measures and late landings."""
-    product_keys = _key_flag(products, "product_id", "_known_product")
-    customer_keys = _key_flag(customers, "customer_id", "_known_customer")
+    """One row profiling repeats, dates, unknown references, missing measures and late landings.
+
+    References are looked up once per key, after counting its lines, so a key
+    with very many lines costs one row in the join.
+    """
     od = parse_day_first("order_date")
     sd = parse_day_first("ship_date")
-    lines = orders.join(product_keys, "product_id", "left").join(customer_keys, "customer_id", "left")
     late = od.isNotNull() & (
         F.unix_micros(F.col("ingested_at")) >= utc_midnight_micros(od) + F.lit(30 * DAY_MICROS)
     )
@@ -225,38 +242,33 @@ def order_line_quality_profile(orders: DataFrame, products: DataFrame, customers
         | F.col("profit").isNull()
         | F.isnan(F.col("price"))
     )
-    flat = lines.agg(
+    flat = orders.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("order_date").isNotNull() & od.isNull()).alias("unreadable_order_date"),
         F.count_if(F.col("order_date").isNull()).alias("null_order_date"),
         F.count_if(od.isNotNull() & sd.isNotNull() & (sd < od)).alias("ship_before_order"),
-        F.count_if(F.col("_known_product").isNull()).alias("unknown_product"),
-        F.count_if(F.col("_known_customer").isNull()).alias("unknown_customer"),
         F.count_if(missing).alias("missing_measure"),
         F.count_if(late).alias("late_landing"),
     )
-    # Exact copies share their row_id, so one grouping by row_id gives both
-    # repeat counts: rows minus distinct rows within each id (summed over ids)
-    # and rows minus distinct ids (SQL counts no NULL id, so a NULL group counts whole).
-    per_id = orders.groupBy("row_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_distinct(F.struct(*[F.col(c) for c in orders.columns])).alias("_distinct"),
-    )
-    repeats = per_id.agg(
-        F.sum(F.col("_n") - F.col("_distinct")).alias("exact_repeats"),
-        F.sum(F.when(F.col("row_id").isNull(), F.col("_n")).otherwise(F.col("_n") - 1)).alias("repeated_row_ids"),
-    )
-    metrics = (
-        flat.select(F.posexplode(F.array(*[F.struct(F.lit(c).alias("m"), F.col(c).cast("long").alias("v"))
-                                            for c in flat.columns])))
-        .select("col.m", "col.v")
-        .unionByName(
-            repeats.select(F.explode(F.array(
-                F.struct(F.lit("exact_repeats").alias("m"), F.col("exact_repeats").cast("long").alias("v")),
-                F.struct(F.lit("repeated_row_ids").alias("m"), F.col("repeated_row_ids").cast("long").alias("v")),
-            ))).select("col.m", "col.v")
-        )
+    # SQL's distinct count skips NULL ids, so all lines without an id count as repeats.
+    per_id = orders.groupBy("row_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated_ids = per_id.agg(
+        F.sum(F.when(F.col("row_id").isNull(), F.col("n")).otherwise(F.col("n") - 1)).alias("repeated_row_ids")
     )
+    # Exact copies share their row_id, so whole lines are compared only where an id repeats.
+    repeated = per_id.where(F.col("n") > 1).select(F.col("row_id").alias("repeated_id"))
+    suspects = orders.join(repeated, F.col("row_id").eqNullSafe(F.col("repeated_id")), "left_semi")
+    copies = suspects.groupBy(*orders.columns).agg((F.count(F.lit(1)) - 1).alias("extra"))
+    parts = [
+        flat,
+        repeated_ids,
+        copies.agg(F.sum("extra").alias("exact_repeats")),
+        _unknown_lines(orders, products, "product_id", "unknown_product"),
+        _unknown_lines(orders, customers, "customer_id", "unknown_customer"),
+    ]
+    metrics = parts[0].unpivot([], parts[0].columns, "m", "v")
+    for part in parts[1:]:
+        metrics = metrics.unionByName(part.unpivot([], part.columns, "m", "v"))
     return metrics.agg(
         *[F.coalesce(F.max(F.when(F.col("m") == c, F.col("v"))), F.lit(0)).alias(c) for c in PROFILE_COLUMNS]
     )
