@@ -13,6 +13,7 @@ from ledgerline.operators.dimensions import silver_customers, silver_products
 from ledgerline.operators.facts import silver_orders
 from ledgerline.operators.silver import build_silver
 from ledgerline.plans.lakehouse import GOLD, SILVER, fresh_store
+from ledgerline.plans.sinks import TableStore
 from ledgerline.sources.tables import SalesSources
 
 
@@ -59,23 +60,29 @@ def gold_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.gold_rollup(_silver(spark, folder).lines)
 
 
-def profit_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Total profit per order year, latest year first."""
-    return reports.profit_by_year(_silver(spark, folder).lines)
+def _reported(spark: SparkSession, folder: str, store: TableStore | None) -> tuple[DataFrame, DataFrame]:
+    """Silver order lines and customers: those in ``store``, or built from the raw sources."""
+    if store is None:
+        silver = _silver(spark, folder)
+        return silver.lines, silver.customers
+    return store.read(SILVER, "orders_enriched"), store.read(SILVER, "customers_enriched")
 
 
-def profit_by_year_category_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Total profit per order year and category, earliest year first."""
-    return reports.profit_by_year_category(_silver(spark, folder).lines)
+def profit_by_year_job(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Total profit per order year, latest year first. Reads the silver layer in ``store`` if one is given."""
+    return reports.profit_by_year(_reported(spark, folder, store)[0])
 
 
-def profit_by_customer_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Total profit per customer, highest first."""
-    silver = _silver(spark, folder)
-    return reports.profit_by_customer(silver.lines, silver.customers)
+def profit_by_year_category_job(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Total profit per order year and category, earliest year first; ``store`` as in the first report."""
+    return reports.profit_by_year_category(_reported(spark, folder, store)[0])
 
 
-def profit_by_customer_year_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Total profit per order year and customer, latest year first, then highest profit."""
-    silver = _silver(spark, folder)
-    return reports.profit_by_customer_year(silver.lines, silver.customers)
+def profit_by_customer_job(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Total profit per customer, highest first; ``store`` as in the first report."""
+    return reports.profit_by_customer(*_reported(spark, folder, store))
+
+
+def profit_by_customer_year_job(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Total profit per order year and customer, latest year first, then highest profit; ``store`` as above."""
+    return reports.profit_by_customer_year(*_reported(spark, folder, store))

@@ -42,3 +42,15 @@ def test_report_orders(spark, mid_dir):
     assert cust == sorted(cust, key=lambda p: (p is None, -(p or 0)))
     cy = [(r.order_year, r.total_profit) for r in jobs.profit_by_customer_year_job(spark, mid_dir).collect()]
     assert cy == sorted(cy, key=lambda t: (t[0] is None, -(t[0] or 0), t[1] is None, -(t[1] or 0)))
+
+
+def test_reports_read_stored_silver(spark, small_dir):
+    from ledgerline.plans.lakehouse import fresh_store
+    from ledgerline.plans.refresh import full_refresh
+
+    store = fresh_store(spark)
+    full_refresh(spark, small_dir, store)
+    for _, job, _, _ in CASES[5:]:
+        stored = job(spark, small_dir, store)
+        assert not any("order_lines" in path for path in stored.inputFiles())
+        assert_same_rows(rows_of_spark(stored), rows_of_spark(job(spark, small_dir)), ordered=True)
