@@ -10,19 +10,23 @@ earlier in the same one.
    *runs* of windows. Runs whose anchor occurs once in the corpus can't repeat
    anything and are dropped; nothing else is lost.
 2. The text of the other runs goes to shards by anchor, so all copies of a window
-   meet in one shard. Equal runs are combined before that.
+   meet in one shard. Equal runs are combined before that. An anchor with very
+   many different texts around it is split: its windows go by more and more of
+   the text that they have around the anchor, in the end by all of it.
 3. A shard puts its runs in a suffix array in bounded blocks. Windows that share
    ``MATCH`` bytes with a neighbour are equal, and the first one stays. If the
    runs of one anchor fill several blocks, each block's windows are looked up in
    those before it by binary search.
 
 An anchor that is everywhere is combined in every task before it is shuffled.
+Which ones to split is learned from a sample; any choice gives the same result.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Collection, Iterator
 from typing import Any
 
 import numpy as np
@@ -37,29 +41,37 @@ from ledgerline.llm.suffixes import common_prefixes, suffix_array
 MATCH = 100
 ANCHOR = 32
 BLOCK_BYTES = 2_000_000
+SAMPLED = 64  # one byte in so many is read to find the anchors to split
+OFTEN = 64  # different runs in the sample from which an anchor is split, so about 4,000 in the corpus
 _U = np.uint64
 _STEP = 1 << 22
+_COMPARED = _U(0xFFFFFFFFFF000000)  # bits of a hash that choose the anchor
 _random = np.random.default_rng(100)
 _BYTE = _random.integers(1 << 62, size=256, dtype=np.uint64) * _U(2) + _U(1)
 _FACTORS = _random.integers(1 << 62, size=8, dtype=np.uint64) * _U(2) + _U(1)
 
 
+def _string_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of every string of ``ANCHOR`` bytes."""
+    hashed, size, level = _BYTE[data], 1, 0
+    while size < ANCHOR:
+        hashed = hashed[:-size] * _FACTORS[level] + hashed[size:]
+        size, level = size * 2, level + 1
+    hashed ^= hashed >> _U(31)
+    hashed *= _U(0x9E3779B97F4A7C15)
+    hashed ^= hashed >> _U(29)
+    return hashed
+
+
 def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and anchor hash of every run in texts that lie one after another in ``data``."""
     found = []
     last_start = len(data) - MATCH
     end_at = np.repeat(ends, np.diff(ends, prepend=0))
     for base in range(0, last_start + 1, _STEP):
-        part = data[base : base + _STEP + MATCH - 1]
-        hashed, size, level = _BYTE[part], 1, 0
-        while size < ANCHOR:
-            hashed = hashed[:-size] * _FACTORS[level] + hashed[size:]
-            size, level = size * 2, level + 1
-        hashed ^= hashed >> _U(31)
-        hashed *= _U(0x9E3779B97F4A7C15)
-        hashed ^= hashed >> _U(29)
+        hashed = _string_hashes(data[base : base + _STEP + MATCH - 1])
         # The smallest hash in each window, its place in the low bits: the leftmost of equal ones wins.
-        least = (hashed & _U(0xFFFFFFFFFF000000)) | np.arange(len(hashed), dtype=np.uint64)
+        least = (hashed & _COMPARED) | np.arange(len(hashed), dtype=np.uint64)
         width, size = MATCH - ANCHOR + 1, 1
         while size * 2 <= width:
             least = np.minimum(least[:-size], least[size:])
@@ -77,6 +89,63 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
+def split_run(run: bytes, anchor: int, frequent: Collection[int] | None) -> Iterator[tuple[int, int, bytes]]:
+    """Parts of a run, each with its key and first window; equal windows of all runs get equal keys.
+
+    The windows are halved by their distance to the anchor as long as the key is in ``frequent``. The key of a part is
+    the text that all windows at these distances have, in the end a whole window. Without ``frequent``, the parts of
+    every level are given.
+    """
+    last_window = len(run) - MATCH
+    at = last_window + int(np.argmin(_string_hashes(np.frombuffer(run, np.uint8)[last_window:]) & _COMPARED))
+    parts = [(anchor, 0, MATCH - ANCHOR + 1)]
+    while parts:
+        key, near, far = parts.pop()
+        first, last = max(at - far + 1, 0), min(at - near, last_window)
+        if first > last:
+            continue
+        split = far - near > 1 and (frequent is None or key in frequent)
+        if frequent is None or not split:
+            yield key, first, run[first : last + MATCH]
+        if split:
+            middle = (near + far) // 2
+            for a, b in (near, middle), (middle, far):
+                common = bytes([a, b]) + run[max(at - a, 0) : at - b + 1 + MATCH]
+                parts.append((int.from_bytes(hashlib.blake2b(common, digest_size=8).digest(), "big", signed=True), a, b))
+
+
+def frequent_keys(docs: DataFrame) -> frozenset[int]:
+    """Anchors, and keys of their parts, that have ``OFTEN`` or more different texts in a sample of ``docs``."""
+    step, often = 4096 * SAMPLED, OFTEN
+
+    def counted(anchors: frozenset[int] | None) -> frozenset[int]:
+        def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = batch.column(0).cast(pa.large_binary())
+                ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+                data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+                ends = ends[1:] - ends[0]
+                found = set()
+                # Pieces of all texts, so that a long text counts like many short ones.
+                for at in range(int(np.random.default_rng(len(data)).integers(step)) - step, len(data), step):
+                    piece = data[max(at, 0) : max(at + 4096, 0)]
+                    inside = np.unique(np.append(np.clip(ends - max(at, 0), 0, len(piece)), len(piece)))
+                    for start, count, anchor in zip(*(c.tolist() for c in anchored_runs(piece, inside[inside > 0]))):
+                        run = piece[start : start + count + MATCH - 1].tobytes()
+                        if anchors is None:
+                            found.add((anchor, zlib.crc32(run)))
+                        elif anchor in anchors:
+                            found.update((key, zlib.crc32(part)) for key, _, part in split_run(run, anchor, None))
+                columns = list(zip(*found)) or [[], []]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "run"])
+
+        different = docs.select("text").mapInArrow(sample, "key long, run long").distinct()
+        return frozenset(r[0] for r in different.groupBy("key").count().where(F.col("count") >= often).collect())
+
+    anchors = counted(None)
+    return anchors | counted(anchors) if anchors else anchors
+
+
 _RUN_NAMES = ["doc_id", "place", "anchor"]
 _RUN = "doc_id long, place long, anchor long"
 
@@ -142,11 +211,15 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
-def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text of each different run of a batch, at its first place; its other places are spans to remove, without text."""
+def _cut_runs(batches: Iterator[pa.RecordBatch], frequent: Collection[int] = ()) -> Iterator[pa.RecordBatch]:
+    """Text of each different run of a batch, at its first place; its other places are spans to remove, without text.
+
+    Runs whose anchor is in ``frequent`` are split, and ``anchor`` is then the key of the part.
+    """
     names = ["doc_id", "size", "start", "length", "anchor", "run"]
     for batch in batches:
         places: dict[tuple[int, bytes], tuple[int, int, int]] = {}
+        whole: dict[bytes, tuple[int, int, int]] = {}  # runs that were split
         later: dict[tuple[int, int], list[tuple[int, int]]] = {}
         rows = pa.Table.from_batches([batch]).filter(pc.is_valid(batch.column("places"))).sort_by("doc_id")
         for doc, text, starts, anchors in zip(*(c.to_pylist() for c in rows.columns)):
@@ -156,8 +229,17 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start = place >> 7
                 end = start + (place & 127) + MATCH - 1
                 here = doc, size, start
-                if places.setdefault((anchor, data[start:end]), here) != here:
+                run = data[start:end]
+                if anchor not in frequent:
+                    if places.setdefault((anchor, run), here) != here:
+                        later.setdefault((doc, size), []).append((start, end))
+                elif whole.setdefault(run, here) != here:
                     later.setdefault((doc, size), []).append((start, end))
+                else:
+                    for key, first, part in split_run(run, anchor, frequent):
+                        here = doc, size, start + first
+                        if places.setdefault((key, part), here) != here:
+                            later.setdefault((doc, size), []).append((start + first, start + first + len(part)))
         rows = [(*at, len(run), anchor, run) for (anchor, run), at in places.items()]
         for (doc, size), spans in later.items():
             rows += [(doc, size, a, b - a, doc * 31 + a, None) for a, b in merged_spans(spans)]
@@ -289,8 +371,9 @@ def with_repeats(
     by_doc = runs.groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list("anchor").alias("anchors"))
     # Both joins keep all texts, so that they can read the same shuffled copy of them.
     shared = docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "places", "anchors")
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_keys(comparable))
     sharded = (
-        shared.mapInArrow(_cut_runs, _TEXT_RUN)
+        shared.mapInArrow(lambda batches: _cut_runs(batches, frequent.value), _TEXT_RUN)
         .repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id", "start")
     )

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import chat, decontamination, packing, page_language, page_text, quality_rules, rans, repeats
@@ -101,6 +102,38 @@ def test_repeats_match_brute_force(docs, block, monkeypatch):
     assert any(r.n_removed for r in found)
 
 
+def test_shared_line_with_different_text_around_it_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SAMPLED", 1)
+    monkeypatch.setattr(repeats, "OFTEN", 40)
+    draw = random.Random(3)
+    line = "".join(draw.choices("abcdefgh ", k=90)).encode()
+    own = ["".join(draw.choices("ijklmnop ", k=120)).encode() for _ in range(600)]
+    texts = [a + line + b for a, b in zip(own, own[1:] + own[:1])] + [own[0][-8:] + line + own[1][:20]]
+    rows = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(texts)], "doc_id long, text string")
+    frequent = repeats.frequent_keys(rows)
+    runs: dict[int, list] = {}
+    for batch in repeats._list_runs(iter([pa.RecordBatch.from_pylist([{"doc_id": i, "text": t.decode()} for i, t in enumerate(texts)])])):
+        for r in batch.to_pylist():
+            runs.setdefault(r["doc_id"], []).append(r)
+    names = ["doc_id", "text", "places", "anchors"]
+    columns = [[*runs], [texts[i].decode() for i in runs], *([[r[c] for r in v] for v in runs.values()] for c in ("place", "anchor"))]
+    shards: dict[int, set[bytes]] = {}
+    for batch in repeats._cut_runs(iter([pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=names)]), frequent):
+        for r in batch.to_pylist():
+            shards.setdefault(r["anchor"], set()).add(r["run"])
+    assert max(map(len, shards.values())) < 80
+    found = {r.doc_id: r.n_removed for r in repeats.repeat_report(rows).collect()}
+    seen: set[bytes] = set()
+    for i, text in enumerate(texts):
+        gone = set()
+        for p in range(len(text) - repeats.MATCH + 1):
+            if text[p : p + repeats.MATCH] in seen:
+                gone.update(range(p, p + repeats.MATCH))
+            seen.add(text[p : p + repeats.MATCH])
+        assert found[i] == len(gone)
+    assert found[600] > 0
+
+
 def test_near_duplicates_match_brute_force(docs):
     prints = {i: simhash.fingerprint(t, 3) for i, t in _texts()}
     label = {i: i for i in prints}
