@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.dom import read_page
@@ -33,10 +33,11 @@ STRENGTH = 5.0  # pages that a level of the hierarchy counts for in the one belo
 
 @dataclass(frozen=True)
 class TextModel:
-    """For each word or letter, its log chance in each language."""
+    """For each word, and for each letter, its log chance in each language."""
 
     languages: list[str]
-    table: dict[str, list[float]]
+    words: dict[str, list[float]]
+    letters: dict[str, list[float]]
 
     def likelihood(self, text: str, most: float = 30.0) -> list[float]:
         """Log likelihood per language, the best one at zero. Neighbouring words are not independent evidence, so a
@@ -44,37 +45,59 @@ class TextModel:
         total = [0.0] * len(self.languages)
         text = text.lower()
         count = 0
-        for sign, n in (Counter(text.split()) + Counter(text)).items():
-            row = self.table.get(sign)
-            if row:
-                count += n
-                for i, x in enumerate(row):
-                    total[i] += n * x
+        for table, signs in (self.words, text.split()), (self.letters, text):
+            for sign, n in Counter(signs).items():
+                row = table.get(sign)
+                if row:
+                    count += n
+                    for i, x in enumerate(row):
+                        total[i] += n * x
         scale = min(1.0, most / count) if count else 0.0
         best = max(total, default=0.0)
         return [(x - best) * scale for x in total]
 
 
+def _count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the texts of a batch have each word and each letter, by language."""
+    for batch in batches:
+        counts: dict[tuple[str, bool], Counter] = {}
+        for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+            words = text.lower().split()
+            counts.setdefault((lang, True), Counter()).update(words)
+            counts.setdefault((lang, False), Counter()).update("".join(words))
+        rows = [(*kind, sign, n) for kind, signs in counts.items() for sign, n in signs.items()]
+        types = pa.string(), pa.bool_(), pa.string(), pa.int64()
+        columns = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, types)]
+        yield pa.RecordBatch.from_arrays(columns, names=["lang", "is_word", "sign", "n"])
+
+
+def _log_chances(counts: dict[str, dict[str, int]]) -> dict[str, list[float]]:
+    """Log chance of every sign in each language, from its counts by language."""
+    sums = {lang: sum(c.values()) for lang, c in counts.items()}
+    return {
+        s: [math.log((c.get(s, 0) + 0.5) / (sums[lang] + 1)) for lang, c in counts.items()] for s in set().union(*counts.values())
+    }
+
+
 def fit_texts(docs: DataFrame, most: int = 10_000) -> TextModel:
     """Learn from at most ``most`` texts (``doc_id``, ``text``, ``lang``), drawn by a hash of the id.
 
-    Keeps the ``WORDS_EACH`` most frequent words and letters of each language. Texts without a language are left out.
+    Keeps the ``WORDS_EACH`` most frequent words, and as many letters, of each language. Every occurrence counts, as it
+    does in a page. Texts without a language are left out.
     """
+    ship_package(docs.sparkSession)
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     drawn = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     sample = known.join(F.broadcast(drawn.distinct()), "doc_id")  # bounded by ``most`` ids
-    text = F.lower("text")
-    sign = F.explode(F.concat(F.split(text, r"\s+"), F.array_distinct(F.split(text, ""))))
-    counts = cut_lineage(sample.select("lang", sign.alias("sign")).where("trim(sign) <> ''").groupBy("lang", "sign").count())
-    found: dict[str, dict[str, int]] = {}
-    for lang in [r[0] for r in counts.select("lang").distinct().orderBy("lang").collect()]:
-        top = counts.where(F.col("lang") == lang).orderBy(F.desc("count"), "sign").limit(WORDS_EACH)
-        found[lang] = {r["sign"]: r["count"] for r in top.collect()}
-    sums = {lang: sum(c.values()) for lang, c in found.items()}
-    return TextModel(
-        list(found),
-        {s: [math.log((c.get(s, 0) + 0.5) / (sums[lang] + 1)) for lang, c in found.items()] for s in set().union(*found.values())},
-    )
+    signs = sample.select("lang", "text").mapInArrow(_count_signs, "lang string, is_word boolean, sign string, n long")
+    rank = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "sign"))
+    top = signs.groupBy("lang", "is_word", "sign").agg(F.sum("n").alias("n")).withColumn("rank", rank)
+    rows = top.where(F.col("rank") <= WORDS_EACH).collect()
+    langs = sorted({r["lang"] for r in rows})
+    words, letters = ({lang: {} for lang in langs} for _ in range(2))
+    for r in rows:
+        (words if r["is_word"] else letters)[r["lang"]][r["sign"]] = r["n"]
+    return TextModel(langs, _log_chances(words), _log_chances(letters))
 
 
 def _softmax(log_odds: Column) -> Column:

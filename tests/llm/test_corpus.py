@@ -242,3 +242,11 @@ def test_page_language_uses_all_evidence(spark, mid_dir):
     found = {r.page_id: r for r in page_language.page_languages(pages.unionByName(odd), docs).collect()}
     assert found[-2].lang == "fr" and found[-1].lang is not None
     assert np.mean([r.lang == r.declared for i, r in found.items() if i >= 0]) > 0.95
+
+
+def test_longer_texts_do_not_count_against_their_language(spark):
+    # Made-up languages with the same letters, one with texts five times as long.
+    rows = [(i, "abcde edcba " * (1 + 4 * (i % 2)), ("xa", "xb")[i % 2]) for i in range(40)]
+    model = page_language.fit_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["xa", "xb"]
+    assert min(model.likelihood("bacde " * 20)) > -1
