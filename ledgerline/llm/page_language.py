@@ -28,6 +28,7 @@ from ledgerline.llm.storage import cut_lineage, ship_package
 from ledgerline.llm.text_stats import bind
 
 WORDS_EACH = 2000
+USUAL = 5000  # words or letters that the mean of all languages counts for in each
 STRENGTH = 5.0  # pages that a level of the hierarchy counts for in the one below
 
 
@@ -72,23 +73,31 @@ def _count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _log_chances(counts: dict[str, dict[str, int]]) -> dict[str, list[float]]:
-    """Log chance of every sign in each language, from its counts by language."""
+    """Log chance of every sign in each language, from its counts by language.
+
+    Each language starts from the mean of all, so one with little text never gives a sign it lacks a higher chance than
+    the languages that have it.
+    """
     sums = {lang: sum(c.values()) for lang, c in counts.items()}
-    return {
-        s: [math.log((c.get(s, 0) + 0.5) / (sums[lang] + 1)) for lang, c in counts.items()] for s in set().union(*counts.values())
-    }
+    chances = {}
+    for s in set().union(*counts.values()):
+        usual = sum(c.get(s, 0) / max(sums[lang], 1) for lang, c in counts.items()) / len(counts)
+        chances[s] = [math.log((c.get(s, 0) + USUAL * usual) / (sums[lang] + USUAL)) for lang, c in counts.items()]
+    return chances
 
 
-def fit_texts(docs: DataFrame, most: int = 10_000) -> TextModel:
-    """Learn from at most ``most`` texts (``doc_id``, ``text``, ``lang``), drawn by a hash of the id.
+def fit_texts(docs: DataFrame, most: int = 1000) -> TextModel:
+    """Learn from at most ``most`` texts (``doc_id``, ``text``, ``lang``) of every language, drawn by a hash of the id.
 
     Keeps the ``WORDS_EACH`` most frequent words, and as many letters, of each language. Every occurrence counts, as it
     does in a page. Texts without a language are left out.
     """
     ship_package(docs.sparkSession)
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    drawn = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = known.join(F.broadcast(drawn.distinct()), "doc_id")  # bounded by ``most`` ids
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    # Up to 1000 rows of a language, Spark takes the first ones in every task before it shuffles them.
+    drawn = known.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= most).select("doc_id", "lang")
+    sample = known.join(F.broadcast(drawn.distinct()), ["doc_id", "lang"])  # bounded by ``most`` ids of each language
     signs = sample.select("lang", "text").mapInArrow(_count_signs, "lang string, is_word boolean, sign string, n long")
     rank = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "sign"))
     top = signs.groupBy("lang", "is_word", "sign").agg(F.sum("n").alias("n")).withColumn("rank", rank)

@@ -250,3 +250,13 @@ def test_longer_texts_do_not_count_against_their_language(spark):
     model = page_language.fit_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert model.languages == ["xa", "xb"]
     assert min(model.likelihood("bacde " * 20)) > -1
+
+
+def test_rare_languages_are_learned(spark):
+    # Made-up languages: one has two short texts among many of the other.
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.choices(WORDS, k=200)), "xa") for i in range(300)] + [(i, "uv vu uuv", "xb") for i in (400, 401)]
+    model = page_language.fit_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 20)
+    assert model.languages == ["xa", "xb"]
+    assert all(model.likelihood(w)[0] == 0 for w in WORDS)
+    assert model.likelihood("uv vu")[1] == 0
