@@ -23,6 +23,8 @@ INLINE = frozenset(
 )
 RAW = frozenset("script style textarea title".split())
 UNSEEN = frozenset("head noscript template svg iframe object select button canvas audio video".split())
+# All that can stand in a head; anything else ends one that is open, as </head> may be left out.
+HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element of the first kind ends when one of the second begins inside it.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -60,6 +62,8 @@ def read_page(source: str | None) -> Page:
     links = at = 0
 
     def write(text: str) -> None:
+        if unseen and set(unseen) == {"head"} and text.strip():
+            unseen.clear()
         if text and not unseen:
             block = page.blocks[stack[-1]]
             text = html.unescape(text) if "&" in text else text
@@ -74,6 +78,8 @@ def read_page(source: str | None) -> Page:
         if m[2] is None:
             continue
         closing, tag = m[1], m[2].lower()
+        if unseen and not closing and tag not in HEAD and set(unseen) == {"head"}:
+            unseen.clear()
         if not closing and tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
             at = end.end() if end else len(source)
@@ -83,7 +89,7 @@ def read_page(source: str | None) -> Page:
                     pass
             elif not closing and tag not in VOID and (tag in UNSEEN or tag in unseen):
                 unseen.append(tag)
-            elif not closing and tag == "body":  # a head that was never closed
+            elif not closing and tag == "body":  # something in the head was never closed
                 unseen.clear()
                 stack.append(len(page.blocks))
                 page.blocks.append(Block(tag, _names(m[3]), stack[-2]))

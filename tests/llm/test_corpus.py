@@ -260,3 +260,9 @@ def test_rare_languages_are_learned(spark):
     assert model.languages == ["xa", "xb"]
     assert all(model.likelihood(w)[0] == 0 for w in WORDS)
     assert model.likelihood("uv vu")[1] == 0
+
+
+@pytest.mark.parametrize("start", ["<p>", "", "<b>", "<body>", "</head><p>", "<img src=a>", "<noscript><p>No</p></noscript><div>"])
+def test_head_without_end_tag(start):
+    page = read_page(f"<html><head><meta charset=utf-8>\n<title>T</title><style>p {{}}</style>\n{start}Some text")
+    assert "".join(t for _, t in page.pieces).strip() == "Some text"
