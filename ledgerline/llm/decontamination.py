@@ -7,7 +7,8 @@ character positions in the original text.
 
 The automaton is sent to every executor. Its patterns are counted first: a
 larger benchmark is cut into blocks of items of bounded size, each with its own
-automaton, and the findings of all blocks are joined per document.
+automaton, and the findings of all blocks are joined per row. The rows are
+stored with a key for that, as ids may be missing or repeat.
 """
 
 from __future__ import annotations
@@ -80,11 +81,36 @@ def _spans(text: str, hits: list[int]) -> list[dict[str, int]]:
     at = [m.span() for m in _WORD.finditer(data.translate(_FOLD))]
     # Characters before each byte: every byte but UTF-8 continuation bytes starts one.
     chars = np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
+    return [{"start": int(chars[at[hits[a]][0]]), "end": int(chars[at[hits[b]][1]])} for a, b in zip(*_run_edges(hits))]
+
+
+def _run_edges(hits: list[int]) -> tuple[list[int], list[int]]:
+    """Where runs of consecutive numbers begin in a sorted list, and where they end."""
     breaks = [i for i in range(1, len(hits)) if hits[i] != hits[i - 1] + 1]
-    return [
-        {"start": int(chars[at[hits[a]][0]]), "end": int(chars[at[hits[b - 1]][1]])}
-        for a, b in zip([0, *breaks], [*breaks, len(hits)])
-    ]
+    return ([0, *breaks], [*(i - 1 for i in breaks), len(hits) - 1]) if hits else ([], [])
+
+
+def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Findings of all blocks in each row as one; spans of overlapping or neighbouring words are joined."""
+    for batch in batches:
+        joined = []
+        for parts in batch.column(2).to_pylist():
+            starts: dict[int, int] = {}  # character where a span begins, by its first word
+            ends: dict[int, int] = {}
+            for part in parts:
+                hits = part["hit_words"]
+                firsts, lasts = _run_edges(hits)
+                starts.update((hits[a], s["start"]) for a, s in zip(firsts, part["spans"]))
+                ends.update((hits[b], s["end"]) for b, s in zip(lasts, part["spans"]))
+            hits = sorted({h for p in parts for h in p["hit_words"]})
+            spans = [{"start": starts[hits[a]], "end": ends[hits[b]]} for a, b in zip(*_run_edges(hits))]
+            joined.append((hits, sorted({i for p in parts for i in p["item_ids"]}), spans))
+        span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        types = pa.list_(pa.int32()), pa.list_(pa.string()), span
+        columns = [pa.array(c, t) for c, t in zip(list(zip(*joined)) or [[]] * 3, types)]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:2], *columns], names=["doc_id", "n_words", "hit_words", "item_ids", "spans"]
+        )
 
 
 def find_passages(
@@ -100,8 +126,7 @@ def find_passages(
     """Per document: ``doc_id``, ``n_words``, ``hit_words`` (positions, ascending), ``item_ids`` and ``spans``.
 
     Every row of ``docs`` gives a row, in any order; NULL and empty texts have no words. Items without words or with a
-    NULL id find nothing; rows of one item id count as one item. Other columns are ignored. Document ids must be
-    unique where the benchmark needs more than one block (over ``block_words`` words).
+    NULL id find nothing; rows of one item id count as one item. Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -113,6 +138,8 @@ def find_passages(
     blocks = int(size // block_words) + 1
     block_of = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    if blocks > 1:
+        rows = cut_lineage(rows.withColumn("row", F.monotonically_increasing_id()))
 
     def scanned(block: int) -> DataFrame:
         patterns = item_windows([tuple(r) for r in items.where(block_of == block).collect()], window)
@@ -125,21 +152,18 @@ def find_passages(
                 span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
                 types = pa.int64(), pa.list_(pa.int32()), pa.list_(pa.string()), span
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *(pa.array(v, t) for v, t in zip(found, types))],
-                    names=["doc_id", "n_words", "hit_words", "item_ids", "spans"],
+                    [batch.column(0), *(pa.array(v, t) for v, t in zip(found, types)), *batch.columns[2:]],
+                    names=["doc_id", "n_words", "hit_words", "item_ids", "spans", "row"][: batch.num_columns + 3],
                 )
 
-        return rows.mapInArrow(scan, _FOUND)
+        return rows.mapInArrow(scan, _FOUND + (", row long" if blocks > 1 else ""))
 
     if blocks == 1:
         return scanned(0)
     found = cut_lineage(reduce(DataFrame.unionByName, map(scanned, range(blocks))))
-    merged = found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hit_words", "item_ids")),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-    )
-    return merged
+    parts = F.collect_list(F.struct("hit_words", "item_ids", "spans")).alias("parts")
+    merged = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), parts)
+    return merged.select("doc_id", "n_words", "parts").mapInArrow(_join_blocks, _FOUND)
 
 
 def contamination_report(found: DataFrame) -> DataFrame:

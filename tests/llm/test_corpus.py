@@ -159,6 +159,17 @@ def test_benchmark_passages_are_found_at_their_place(spark, block_words):
     assert found[2].item_ids == ["b"] and not found[3].hit_words and not found[4].hit_words
 
 
+def test_benchmark_size_does_not_change_the_rows_found(spark):
+    texts = ["a b c d e f g h", "x c d e", None, "a b c d", "é f g h a b c"]
+    rows = [(i, t) for i in (1, 1, None, None, 2) for t in texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(str(i), t) for i, t in enumerate(["a b c", "c d e", "f g h", "b c d"])], "item_id string, text string")
+    one, many = (
+        sorted(map(repr, decontamination.find_passages(docs, items, window=3, block_words=n).collect())) for n in (1000, 2)
+    )
+    assert len(one) == len(rows) and one == many
+
+
 def test_quality_statistics_and_votes(spark, docs):
     judged = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
     for i, text in _texts():
