@@ -13,11 +13,22 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination, packing, repeats, rule_ensemble, simhash
 from ledgerline.llm.jobs import vocabulary_file
-from ledgerline.llm.storage import new_work_folder, read_table
+from ledgerline.llm.storage import cut_lineage, new_work_folder, read_table
 
 GOOD_FROM = 0.7
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, a different number in every row, in order of ``doc_id`` and NULL ids last.
+
+    Ids that are all there and all different serve as they are; otherwise the rows are sorted, numbered and stored.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn("row", F.col("doc_id"))
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return cut_lineage(ordered.withColumn("row", F.monotonically_increasing_id()))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier scores ``GOOD_FROM`` or more."""
     examples = rule_ensemble.labelled_examples(docs, read_table(spark, folder, "labels"), "quality")
@@ -27,21 +38,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs)
+    groups = simhash.near_duplicates(rows, id_col="row")
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus; ``n_chars`` follows the new text."""
-    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = repeats.without_repeats(with_row_key(docs), id_col="row")
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = decontamination.find_passages(docs, read_table(spark, folder, "benchmark"))
-    leaks = found.where(F.size("hit_words") > 0).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs)
+    found = decontamination.find_passages(rows, read_table(spark, folder, "benchmark"), id_col="row")
+    leaks = found.where(F.size("hit_words") > 0).select(F.col("doc_id").alias("row"))
+    return rows.join(leaks, "row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

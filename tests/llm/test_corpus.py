@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from ledgerline.llm import chat, decontamination, packing, page_language, page_text, quality_rules, rans, repeats
 from ledgerline.llm import rule_ensemble, simhash, suffixes, templates, token_files
 from ledgerline.llm.dom import read_page
@@ -277,3 +278,19 @@ def test_rare_languages_are_learned(spark):
 def test_head_without_end_tag(start):
     page = read_page(f"<html><head><meta charset=utf-8>\n<title>T</title><style>p {{}}</style>\n{start}Some text")
     assert "".join(t for _, t in page.pieces).strip() == "Some text"
+
+
+@pytest.mark.parametrize("ids", [(1, 2, 3, 4, 5), (1, 1, None, None, None)])
+def test_pipeline_stages_decide_by_row(spark, tmp_path, ids):
+    draw = random.Random(7)
+    a, b, c, shared = (" ".join(draw.choices(WORDS, k=60)) for _ in range(4))
+    spark.createDataFrame([("q", c)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def run(stage, texts):
+        docs = spark.createDataFrame([*zip(ids, texts, map(len, texts))], "doc_id long, text string, n_chars long")
+        return sorted(r.text for r in stage(spark, docs, str(tmp_path)).collect())
+
+    assert run(corpus_pipeline.keep_one_of_each, [a, a, b, b, c]) == sorted([a, b, c])
+    assert run(corpus_pipeline.drop_leaks, [a, c, b, c, c]) == sorted([a, b])
+    cut = run(corpus_pipeline.cut_repeats, [a + shared, b + shared, c, shared, "x"])
+    assert len(cut) == 5 and sum(shared in t for t in cut) == 1
