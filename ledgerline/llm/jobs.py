@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, decontamination, packing, page_language, page_text, quality_rules, repeats
-from ledgerline.llm import rule_ensemble, simhash, token_files
-from ledgerline.llm.storage import new_work_folder, read_table
+from ledgerline.llm import chat, decontamination, fill_middle, packing, page_language, page_text, quality_rules, repeats
+from ledgerline.llm import rule_ensemble, simhash, token_files, vector_codes, vector_groups
+from ledgerline.llm.lookups import look_up
+from ledgerline.llm.storage import cut_lineage, new_work_folder, read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -83,3 +84,30 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that occur earlier in the corpus."""
     return repeats.repeat_report(read_table(spark, folder, "documents"))
+
+
+def fill_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut and reorder every document for fill-in-the-middle training; digests of the examples and of what they restore."""
+    made = fill_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    restored = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code every vector in four bytes; its error, the error of all vectors with its label, and the codebooks' digest."""
+    vectors = read_table(spark, folder, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = cut_lineage(vector_codes.encode_vectors(vectors, books, keep=("label",)))
+    totals = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return look_up(coded, totals, "label").select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more, and how many such partners each vector has."""
+    return vector_groups.near_vectors(read_table(spark, folder, "embeddings"))

@@ -11,6 +11,7 @@ such a cut would divide wrongly are encoded whole.
 from __future__ import annotations
 
 import os
+import sys
 from array import array
 from functools import lru_cache
 
@@ -20,7 +21,10 @@ import pyarrow.compute as pc
 
 # A space between other white space, or at the end after some: the vocabulary keeps such runs together.
 _SPACES = r"[\s\x{b}\x{85}\p{Z}] (?:[\s\x{b}\x{85}\p{Z}]|$)"
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 4_000_000
+# Memory that one process may spend on remembered words, and what a dictionary adds to the word and its ids.
+REMEMBERED_BYTES = 96_000_000
+_ENTRY_BYTES = 100
 
 
 def _byte_letters() -> dict[int, str]:
@@ -31,9 +35,13 @@ def _byte_letters() -> dict[int, str]:
 
 
 class KnownWords(dict[str, bytes]):
-    """Ids of words as unsigned 32-bit integers, little-endian; encodes a word when it is first asked for."""
+    """Ids of words as unsigned 32-bit integers, little-endian; encodes a word when it is first asked for.
 
-    def __init__(self, vocabulary: str):
+    Words are kept in two halves of ``limit`` bytes together. When the newer half is full it becomes the older one, and
+    what that held is forgotten; a word asked for again moves to the newer half, so common words stay.
+    """
+
+    def __init__(self, vocabulary: str, limit: int = REMEMBERED_BYTES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -41,33 +49,42 @@ class KnownWords(dict[str, bytes]):
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._merge = self._tokenizer.model.tokenize
         self._letters = _byte_letters()
+        self._limit = limit // 2
+        self._used = 0
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        bare = word[1:] if word[:1] == " " else word
-        if bare.isalpha():  # one piece for the vocabulary, so merging is all there is to do
-            written = word.encode().decode("latin-1").translate(self._letters)
-            ids = array("I", [token.id for token in self._merge(written)]).tobytes()
-        elif bare[-1:] in (".", ",") and bare[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encode(word)
         if len(word) < 100:
+            self._used += sys.getsizeof(word) + sys.getsizeof(ids) + _ENTRY_BYTES
+            if self._used > self._limit:
+                self._older = dict(self)
+                self.clear()
+                self._used = 0
             self[word] = ids
         return ids
 
+    def _encode(self, word: str) -> bytes:
+        bare = word[1:] if word[:1] == " " else word
+        if bare.isalpha():  # one piece for the vocabulary, so merging is all there is to do
+            written = word.encode().decode("latin-1").translate(self._letters)
+            return array("I", [token.id for token in self._merge(written)]).tobytes()
+        if bare[-1:] in (".", ",") and bare[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
 
 class TextEncoder:
-    """Encodes columns of texts with one vocabulary file; remembers ``remember`` words, then starts afresh."""
+    """Encodes columns of texts with one vocabulary file."""
 
-    def __init__(self, vocabulary: str, remember: int = 1_500_000):
+    def __init__(self, vocabulary: str):
         self._known = KnownWords(vocabulary)
-        self._remember = remember
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and the number of ids of each text; none for NULL."""
         texts = pc.fill_null(texts, "")
-        if len(self._known) > self._remember:
-            self._known.clear()
         whole = pc.match_substring_regex(texts, _SPACES)
         words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         first = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()

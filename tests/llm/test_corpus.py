@@ -17,6 +17,7 @@ from ledgerline.llm import rule_ensemble, simhash, suffixes, templates, token_fi
 from ledgerline.llm.dom import read_page
 from ledgerline.llm.jobs import vocabulary_file
 from ledgerline.llm.storage import new_work_folder
+from ledgerline.llm.tokens import KnownWords
 
 WORDS = [f"w{i}x" for i in range(400)]
 
@@ -294,3 +295,13 @@ def test_pipeline_stages_decide_by_row(spark, tmp_path, ids):
     assert run(corpus_pipeline.drop_leaks, [a, c, b, c, c]) == sorted([a, b])
     cut = run(corpus_pipeline.cut_repeats, [a + shared, b + shared, c, shared, "x"])
     assert len(cut) == 5 and sum(shared in t for t in cut) == 1
+
+
+def test_remembered_words_stay_within_their_memory():
+    known = KnownWords(vocabulary_file(), limit=20_000)
+    fresh = KnownWords(vocabulary_file())
+    for i in range(2000):
+        for word in (" common", f" w{i}", f"x{i}."):
+            assert known[word] == fresh[word]
+        assert len(known) + len(known._older) < 200
+    assert " common" in known or " common" in known._older
