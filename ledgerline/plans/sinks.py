@@ -22,6 +22,18 @@ WRITE_MODES = ("overwrite", "append")
 FORMATS = ("parquet", "orc", "delta", "json", "csv")
 
 
+def quoted_name(*parts: str) -> str:
+    """A name in SQL from its parts, outermost first."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
+class TableWriteError(RuntimeError):
+    """A write that did not finish; names the table and how it was written."""
+
+    def __init__(self, name: str, mode: str, cause: Exception) -> None:
+        super().__init__(f"{mode} of {name} did not finish: {cause}")
+
+
 @dataclass(frozen=True)
 class TableName:
     """A table's place in the catalog. Blank parts are refused, and every part is quoted in SQL."""
@@ -36,7 +48,12 @@ class TableName:
             raise ValueError(f"A table name needs text for: {', '.join(blank)}")
 
     def __str__(self) -> str:
-        return ".".join("`" + part.replace("`", "``") + "`" for part in (self.catalog, self.schema, self.table))
+        return quoted_name(self.catalog, self.schema, self.table)
+
+
+def quoted_text(text: str) -> str:
+    """``text`` as a string in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def write_mode(mode: str) -> str:
@@ -95,10 +112,9 @@ class TableStore:
     def _ensure_schema(self, schema_name: str) -> None:
         # The namespace folder sits under this store's root, not under a
         # warehouse folder relative to the working directory.
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.catalog_name}.`{schema_name}` "
-            f"LOCATION '{self.root}/_namespaces/{schema_name}.db'"
-        )
+        place = quoted_text(f"{self.root}/_namespaces/{schema_name}.db")
+        name = quoted_name(self.catalog_name, schema_name)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {place}")
 
     def _registered_location(self, name: str) -> tuple[str | None, str | None]:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
@@ -128,7 +144,7 @@ class TableStore:
         if not self.spark.catalog.tableExists(name) and self._location_has_data(path):
             self._ensure_schema(schema_name)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} USING {self.file_format} LOCATION '{path}'"
+                f"CREATE TABLE IF NOT EXISTS {name} USING {self.file_format} LOCATION {quoted_text(path)}"
             )
 
     def write(
@@ -154,7 +170,7 @@ class TableStore:
                     return name
             stamped.write.format(self.file_format).mode(mode).option("path", path).saveAsTable(name)
         except Exception as exc:
-            raise RuntimeError(f"Failed to write DataFrame to table {name}: {exc}") from exc
+            raise TableWriteError(name, mode, exc) from exc
         return name
 
     def exists(self, schema_name: str, table_name: str) -> bool:

@@ -9,8 +9,9 @@ NULL and other keys are ignored.
 
 Each text is parsed once, into one variant per order field. A variant keeps the
 JSON type of its value, so a quantity sent as the string ``"3"`` is told apart
-from the number ``3``. Of a repeated key the last value counts. All of it runs
-in built-in expressions on the executors.
+from the number ``3``. Of a repeated key the last value counts. Text left over
+behind a record or an array makes it unparseable, so nothing is lost unseen. All
+of it runs in built-in expressions on the executors.
 """
 
 from __future__ import annotations
@@ -39,6 +40,19 @@ _FIELDS = ", ".join(f"`{key}`: variant" for key, _, _ in ORDER_FIELDS)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_unparsed"}
 
 
+def _with_value(df: DataFrame, text: str, name: str, kind: str) -> DataFrame:
+    """Add ``name``: the JSON value of type ``kind`` that makes up the whole of ``text``, or NULL.
+
+    Spark's parser stops at the end of the first value. Here that value is a member of an object that ends with a seal,
+    a hash of the text, so the parser only gets to the seal if nothing else stands between them.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"value":'), F.col(text), F.lit(',"seal":"'), seal, F.lit('"}'))
+    parsed = F.from_json(sealed, f"struct<value: {kind}, seal: string, _unparsed: string>", _STRICT)
+    whole = (F.col("_parsed.seal") == seal) & F.col("_parsed._unparsed").isNull()
+    return df.withColumn("_parsed", parsed).withColumn(name, F.when(whole, F.col("_parsed.value"))).drop("_parsed")
+
+
 def _type_fits(json_type: Column, value: Column, kind: str) -> Column:
     """True when a field is missing, null or of its kind; ``json_type`` names its type (``VOID`` for null)."""
     integer = json_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -82,23 +96,20 @@ def jsonl_lines(feed: DataFrame) -> DataFrame:
 
 def jsonl_records(feed: DataFrame) -> DataFrame:
     """Every non-empty ``.jsonl`` line with its order columns, ``is_object`` and ``fits``."""
-    record = F.from_json("text", f"struct<{_FIELDS}, _unparsed: string>", _STRICT)
-    parsed = jsonl_lines(feed).withColumn("record", record)
-    known = F.col("record").isNotNull() & F.col("record._unparsed").isNull()
-    return _typed_fields(parsed.withColumn("is_object", known))
+    parsed = _with_value(jsonl_lines(feed), "text", "record", f"struct<{_FIELDS}>")
+    return _typed_fields(parsed.withColumn("is_object", F.col("record").isNotNull()))
 
 
-def _array_of_objects() -> Column:
-    """True when ``body``, parsed as ``records``, is an array of objects; Spark also reads a lone object as one."""
-    objects = F.forall("records", lambda record: record.isNotNull())
-    return F.coalesce(F.col("body").rlike(r"^\s*\[") & objects, F.lit(False))
+def _all_objects() -> Column:
+    """True when ``records`` is an array of objects."""
+    return F.coalesce(F.forall("records", lambda record: record.isNotNull()), F.lit(False))
 
 
 def json_files(feed: DataFrame) -> DataFrame:
     """``.json`` files with their ``records``, and whether each ``parses`` as an array of objects."""
     files = feed.where(F.col("file_name").endswith(".json"))
-    records = F.from_json("body", f"array<struct<{_FIELDS}>>", _STRICT)
-    return files.withColumn("records", records).select("file_name", "records", _array_of_objects().alias("parses"))
+    parsed = _with_value(files, "body", "records", f"array<struct<{_FIELDS}>>")
+    return parsed.select("file_name", "records", _all_objects().alias("parses"))
 
 
 def json_array_records(feed: DataFrame) -> DataFrame:
@@ -178,9 +189,8 @@ def problems_of(lines: DataFrame, docs: DataFrame, elements: DataFrame) -> DataF
 def record_keys(feed: DataFrame) -> DataFrame:
     """Every key of every JSON object in the feed that parses, one row per key: ``raw_name``."""
     files = feed.where(F.col("file_name").endswith(".json"))
-    objects = files.withColumn("records", F.from_json("body", "array<map<string,variant>>", _STRICT))
-    elements = objects.where(_array_of_objects()).select(
-        F.explode(F.from_json("body", "array<string>", _STRICT)).alias("text")
-    )
-    texts = jsonl_lines(feed).select("text").unionByName(elements)
+    arrays = _with_value(files, "body", "records", "array<struct<_: string>>").where(_all_objects())
+    elements = arrays.select(F.explode(F.from_json("body", "array<string>", _STRICT)).alias("text"))
+    lines = _with_value(jsonl_lines(feed), "text", "record", "struct<_: string>").where("record IS NOT NULL")
+    texts = lines.select("text").unionByName(elements)
     return texts.select(F.explode(F.json_object_keys("text")).alias("raw_name"))

@@ -151,7 +151,7 @@ def start_landing_lag(lines: DataFrame, path: str, checkpoint: str) -> Streaming
 
 # --- daily profit closed by the landing clock ---------------------------------------------
 
-_OPEN_DAYS_SCHEMA = "order_date date, lines long, cents long, priced long, nan boolean"
+_OPEN_DAYS_SCHEMA = "order_date date, lines long, cents long, priced long, endless double"
 _CLOCK_SCHEMA = "clock timestamp"
 
 
@@ -162,14 +162,18 @@ def on_time(col_order_date: str = "order_date") -> Column:
 
 
 def _day_totals(lines: DataFrame) -> DataFrame:
-    """Running totals per order date; profits have two decimals and are added as integer cents."""
-    nan = F.coalesce(F.isnan("profit_rounded"), F.lit(False))
-    known = F.when(~nan, F.col("profit_rounded"))
+    """Running totals per order date; profits have two decimals and are added as integer cents.
+
+    Profits that are no finite numbers are added apart, as doubles.
+    """
+    profit = F.col("profit_rounded")
+    finite = F.abs(profit) < F.lit(float("inf"))  # NaN is above infinity
+    known = F.when(finite, profit)
     return lines.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum(F.round(known * 100).cast("long")), F.lit(0)).alias("cents"),
         F.count(known).alias("priced"),
-        F.max(nan).alias("nan"),
+        F.sum(F.when(~finite, profit)).alias("endless"),
     )
 
 
@@ -179,7 +183,7 @@ def _merged_days(parts: DataFrame) -> DataFrame:
         F.sum("lines").alias("lines"),
         F.sum("cents").alias("cents"),
         F.sum("priced").alias("priced"),
-        F.max("nan").alias("nan"),
+        F.sum("endless").alias("endless"),
     )
 
 
@@ -252,7 +256,7 @@ def daily_profit_result(spark: SparkSession, out_path: str, input_ended: bool =
         days = days.unionByName(spark.read.schema(_OPEN_DAYS_SCHEMA).parquet(f"{out_path}/open/batch_id={last}"))
     days = _merged_days(days)
     total = (
-        F.when(F.col("nan"), F.lit(float("nan")))
+        F.when(F.col("endless").isNotNull(), F.col("endless"))
         .when(F.col("priced") > 0, F.col("cents") / F.lit(100.0))
         .otherwise(F.lit(None).cast("double"))
     )

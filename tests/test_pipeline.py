@@ -74,7 +74,7 @@ def test_append_survives_a_forgotten_catalog(spark, small_dir):
 def test_write_argument_errors_and_audit_time(spark):
     import pytest
 
-    from ledgerline.plans.sinks import TableName, TableStore, with_audit_columns, write_mode
+    from ledgerline.plans.sinks import TableName, TableStore, TableWriteError, with_audit_columns, write_mode
 
     df = spark.createDataFrame([(1, "a")], "id long, name string")
     for parts in (("", "s", "t"), ("c", "   ", "t"), ("c", "s", None)):
@@ -90,7 +90,7 @@ def test_write_argument_errors_and_audit_time(spark):
     store = fresh_store(spark)
     with pytest.raises(ValueError):
         store.write(df, "", "t")
-    with pytest.raises(RuntimeError, match="Failed to write"):
+    with pytest.raises(TableWriteError, match="overwrite of `no_such_catalog`"):
         TableStore(spark, store.root, catalog_name="no_such_catalog").write(df, BRONZE, "t")
 
 

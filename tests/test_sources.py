@@ -9,7 +9,7 @@ import tempfile
 
 import duckdb
 import pytest
-from conftest import assert_same_rows, rows_of_spark
+from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from ledgerline.functions.names import normalize_column_name
 from ledgerline.plans import source_jobs as jobs
@@ -238,8 +238,7 @@ def test_normalize_columns_matches_rule(spark, folder):
 def test_scan_parquet_keeps_rows_and_schema(spark, folder):
     df = jobs.scan_parquet_job(spark, folder)
     assert df.columns[0] == "row_id" and len(df.columns) == 12
-    n = duckdb.sql(f"SELECT count(*) FROM read_parquet('{folder}/order_lines.parquet')").fetchall()[0][0]
-    assert df.count() == n
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck(folder), "SELECT * FROM order_lines"))
 
 
 @pytest.mark.parametrize(
@@ -365,3 +364,26 @@ def test_feed_edge_cases(spark):
         ("b.json", 2, "bad_type"),
         *((f"{name}.json", None, "unparseable_file") for name in "cdf"),
     }
+
+
+def test_text_behind_a_json_value_makes_it_unparseable(spark):
+    from ledgerline.sources import order_feed
+
+    # Made-up feed files with something left over behind a record or an array.
+    lines = ['{"Row ID": 1} junk', '{"Row ID": 2}{"Row ID": 3}', '{"Row ID": 4},', '{"Row ID": 5}]', ' {"Row ID": 6}\t']
+    files = [
+        ("a.jsonl", "\n".join(lines)),
+        ("b.json", '[{"Row ID": 7}] junk'),
+        ("c.json", '[{"Row ID": 8}][{"Row ID": 9}]'),
+        ("d.json", '[{"Row ID": 10}]}'),
+        ("e.json", '\n[{"Row ID": 11}]\n'),
+    ]
+    feed = spark.createDataFrame(files, "file_name string, body string")
+    assert [r.row_id for r in order_feed.scan_json_lines(feed).collect()] == [6]
+    assert [r.row_id for r in order_feed.load_json_arrays(feed).collect()] == [11]
+    kept = {r.corrupt_record for r in order_feed.scan_json_permissive(feed).collect()}
+    assert kept == {*lines[:4], None}
+    assert {tuple(r) for r in order_feed.quarantine(feed).collect()} == {
+        *(("a.jsonl", n, "unparseable_record") for n in (1, 2, 3, 4)),
+        *((f"{name}.json", None, "unparseable_file") for name in "bcd"),
+    }
