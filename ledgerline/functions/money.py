@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 SUM_TYPE = "decimal(38,10)"
 
@@ -57,3 +58,38 @@ def rounded_money_total(name: str, scale: int = 2) -> Column:
     """Aggregate over rows of :func:`money_parts`: equals ``rounded_money_sum`` of the raw values."""
     exact = F.round(F.sum(F.col(f"{name}_exact")), scale).cast("double")
     return F.when(F.max(f"{name}_nonfinite"), F.sum(f"{name}_double")).otherwise(exact)
+
+
+# What is kept of a sum from which values can also be taken away again.
+_LEDGER = ("exact", "nan", "up", "down")
+
+
+def ledger_parts(c: Column | str, name: str) -> list[Column]:
+    """Aggregates ``<name>_exact``, the sum of the finite values, and how many are NaN, infinite and minus infinite.
+
+    Unlike a double, such a sum returns to what it was when an infinite value leaves it. See :func:`ledger_change`.
+    """
+    c = _col(c)
+    inf = F.lit(float("inf"))
+    parts = F.coalesce(F.sum(c.try_cast(SUM_TYPE)), F.lit(0).cast(SUM_TYPE)), F.count_if(F.isnan(c)), F.count_if(c == inf), F.count_if(c == -inf)
+    return [part.alias(f"{name}_{kind}") for part, kind in zip(parts, _LEDGER)]
+
+
+def ledger_change(name: str, sign: Column, out: str) -> list[Column]:
+    """Aggregates over rows of :func:`ledger_parts`: the sum of those with ``sign`` 1 less that of those with -1."""
+    parts = {kind: F.col(f"{name}_{kind}") for kind in _LEDGER}
+    return [
+        F.coalesce(F.sum(F.when(sign == 1, part).when(sign == -1, -part)), F.lit(0)).alias(f"{out}_{kind}")
+        for kind, part in parts.items()
+    ]
+
+
+def ledger_value(name: str, window: WindowSpec | None = None) -> Column:
+    """A sum kept in parts as a double; with ``window``, the running total of such sums."""
+    exact, nan, up, down = (F.sum(f"{name}_{k}").over(window) if window else F.col(f"{name}_{k}") for k in _LEDGER)
+    return (
+        F.when((nan > 0) | ((up > 0) & (down > 0)), F.lit(float("nan")))
+        .when(up > 0, F.lit(float("inf")))
+        .when(down > 0, F.lit(float("-inf")))
+        .otherwise(exact.cast("double"))
+    )

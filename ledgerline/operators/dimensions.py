@@ -47,8 +47,8 @@ def _tie_order(df: DataFrame, first: list[str], exclude: set[str]) -> list[Colum
     ]
 
 
-def top_one_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """Keep the first row of each ``key`` under ``order``.
+def top_one_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
+    """Keep the first row of each ``key`` (one column or several) under ``order``.
 
     ``row_number() == 1`` lets Spark insert a group limit before the shuffle, so
     each task ships at most one row per key and partition.
@@ -84,9 +84,11 @@ def silver_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def silver_products(products: DataFrame) -> DataFrame:
+def silver_products(products: DataFrame, per: str | None = None) -> DataFrame:
     """Product dimension: per present ``product_id`` the row with the highest valid price.
 
+    With ``per``, the name of a column that tells several catalogs apart, each catalog has its own choice.
+
     ``price_per_product`` becomes a double: text that reads as a number above
     zero, NaN included (it ranks above every number), else NULL. NULL prices
     rank last. All catalog columns are kept in their order.
@@ -94,10 +96,11 @@ def silver_products(products: DataFrame) -> DataFrame:
     cleaned = products.where(present_key("product_id")).withColumn(
         "price_per_product", clean_price("price_per_product")
     )
+    keys = ["product_id"] if per is None else ["product_id", per]
     order = [F.col("price_per_product").desc_nulls_last()] + _tie_order(
-        cleaned, [], exclude={"product_id", "price_per_product"}
+        cleaned, [], exclude={*keys, "price_per_product"}
     )
-    return top_one_per_key(cleaned, "product_id", order).select(*products.columns)
+    return top_one_per_key(cleaned, keys, order).select(*products.columns)
 
 
 def categorised_products(products_silver: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from ledgerline.operators.quality import orphan_orders
 from ledgerline.plans.lakehouse import BRONZE, GOLD, QUALITY, SILVER
 from ledgerline.plans.sinks import TableStore
 from ledgerline.sources.readers import read_source
-from ledgerline.sources.tables import CUSTOMER_SOURCE, ORDER_SOURCE, PRODUCT_SOURCE
+from ledgerline.sources.tables import CUSTOMER_SOURCE, ORDER_SOURCE, PRODUCT_SOURCE, SalesSources
 
 # Bronze table of each raw source.
 BRONZE_TABLES = {
@@ -41,12 +41,17 @@ def read_raw(spark: SparkSession, folder: str, source: str) -> DataFrame:
     return normalize_columns(read_source(spark, f"{folder.rstrip('/')}/{source}.parquet", "parquet"))
 
 
+def store_bronze(sources: SalesSources, store: TableStore, audit_time: dt.datetime | None = None) -> None:
+    """Store three raw inputs, wherever they came from, as the bronze tables."""
+    for table, df in zip(BRONZE_TABLES, (sources.customers, sources.products, sources.orders)):
+        store.write(df, BRONZE, table, audit_time=audit_time)
+
+
 def load_bronze(
     spark: SparkSession, folder: str, store: TableStore, audit_time: dt.datetime | None = None
 ) -> DataFrame:
     """Store the three raw sources unchanged as bronze tables; returns their row counts."""
-    for table, source in BRONZE_TABLES.items():
-        store.write(read_raw(spark, folder, source), BRONZE, table, audit_time=audit_time)
+    store_bronze(SalesSources(*(read_raw(spark, folder, source) for source in BRONZE_TABLES.values())), store, audit_time)
     counts = [
         store.read(BRONZE, table).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table_name"), "row_count"

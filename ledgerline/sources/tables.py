@@ -11,6 +11,7 @@ PRODUCT_SOURCE = "product_catalog"
 ORDER_SOURCE = "order_lines"
 PRODUCT_CSV_SOURCE = "product_csv"
 ORDER_FEED_SOURCE = "order_feed"
+CATALOG_HISTORY_SOURCE = "catalog_refreshes"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
