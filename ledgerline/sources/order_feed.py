@@ -35,6 +35,7 @@ ORDER_FIELDS = [
 ]
 ORDER_COLUMNS = [name for _, name, _ in ORDER_FIELDS]
 _SPARK_TYPE = {"whole": "bigint", "number": "double", "string": "string"}
+ORDER_SCHEMA = ", ".join(f"{name} {_SPARK_TYPE[kind]}" for _, name, kind in ORDER_FIELDS)
 
 _FIELDS = ", ".join(f"`{key}`: variant" for key, _, _ in ORDER_FIELDS)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_unparsed"}

@@ -7,11 +7,12 @@ sheets, its relationships part maps each sheet to its XML part, and cell text
 is stored inline or in the shared-strings part. Only the standard library's
 ``zipfile`` and ``xml.etree`` are used.
 
-With ``header`` true, row 1 of the chosen sheet gives the column names. Every
-value is returned as text; an empty cell is NULL. Each output row carries the
-workbook's file name (``source_file``) and its sheet row number (``sheet_row``).
-A file is decoded by one task, so each must fit in a task's memory; the number
-of files sets the parallelism.
+With ``header`` true, row 1 of the chosen sheet gives the column names. Numbers
+arrive as numbers and text as text, digits included: a column's type is that of
+its cells in all workbooks, and text where they differ. An empty cell is NULL.
+Each output row carries the workbook's file name (``source_file``) and its sheet
+row number (``sheet_row``). A file is decoded by one task, so each must fit in a
+task's memory; the number of files sets the parallelism.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerline.session import ship_package
 
@@ -34,6 +35,10 @@ DOC_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationship
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+_WHOLE = re.compile(r"-?[0-9]{1,18}")
+
+# What a cell holds, and the Spark type of a column with such cells only.
+_TYPE_OF = {"text": StringType(), "flag": BooleanType(), "whole": LongType(), "number": DoubleType()}
 
 
 def column_index(letters: str) -> int:
@@ -74,10 +79,11 @@ def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
     return [_text(si) for si in root.iter(f"{{{MAIN_NS}}}si")]
 
 
-def sheet_rows(content: bytes, sheet_name: str | int, source: str) -> Iterator[tuple[int, dict[int, str]]]:
-    """(row number, {column index: text}) for every row element of one sheet.
+def sheet_rows(content: bytes, sheet_name: str | int, source: str) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
+    """(row number, {column index: (kind, text)}) for every row element of one sheet; empty cells are left out.
 
-    A workbook without that sheet is an error that names ``source``. Booleans read as ``TRUE``/``FALSE``, numbers as stored; empty text is left out.
+    Kinds are ``text``, ``flag`` (``TRUE`` or ``FALSE``), ``whole`` and ``number``, whose text is as stored. A workbook
+    without that sheet is an error that names ``source``.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         part = _sheet_part(archive, sheet_name)
@@ -88,70 +94,102 @@ def sheet_rows(content: bytes, sheet_name: str | int, source: str) -> Iterator[t
             for _, node in ElementTree.iterparse(stream, events=("end",)):
                 if node.tag != f"{{{MAIN_NS}}}row":
                     continue
-                cells: dict[int, str] = {}
+                cells: dict[int, tuple[str, str]] = {}
                 for pos, cell in enumerate(node.iter(f"{{{MAIN_NS}}}c")):
                     ref = _CELL_REF.match(cell.get("r") or "")
-                    col = column_index(ref.group(1)) if ref else pos
-                    kind = cell.get("t", "n")
-                    value_node = cell.find(f"{{{MAIN_NS}}}v")
-                    raw = value_node.text if value_node is not None else None
-                    if kind == "s" and raw is not None:
-                        value = shared[int(raw)]
-                    elif kind == "inlineStr":
-                        inline = cell.find(f"{{{MAIN_NS}}}is")
-                        value = _text(inline) if inline is not None else None
-                    elif kind == "b" and raw is not None:
-                        value = "TRUE" if raw == "1" else "FALSE"
-                    else:
-                        value = raw
-                    if value is not None and value != "":
-                        cells[col] = value
+                    kind, text = _cell_value(cell, shared)
+                    if text:
+                        cells[column_index(ref.group(1)) if ref else pos] = kind, text
                 yield int(node.get("r")), cells
                 node.clear()
 
 
+def _cell_value(cell, shared: list[str]) -> tuple[str, str | None]:
+    stored = cell.get("t", "n")
+    if stored == "inlineStr":
+        inline = cell.find(f"{{{MAIN_NS}}}is")
+        return "text", None if inline is None else _text(inline)
+    value = cell.find(f"{{{MAIN_NS}}}v")
+    text = None if value is None else value.text
+    if text is None:
+        return "text", None
+    if stored == "s":
+        return "text", shared[int(text)]
+    if stored == "b":
+        return "flag", "TRUE" if text == "1" else "FALSE"
+    if stored == "n":
+        return "whole" if _WHOLE.fullmatch(text) else "number", text
+    return "text", text  # text of a formula, an error or a date
+
+
 def _file_name(path: str) -> str:
     return posixpath.basename(path.rstrip("/"))
 
 
-def _header_decoder(sheet_name: str | int):
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sheet_columns(rows: Iterator[tuple[int, dict]], header: bool, names: list[str]) -> Iterator[tuple[int, dict]]:
+    """Rows below the header as {column name: cell}; without a header, ``names`` are those of the first columns."""
+    positions = dict(enumerate(names))
+    for row_no, cells in rows:
+        if header and row_no == 1:
+            positions = {i: text for i, (_, text) in cells.items()}
+            yield row_no, dict.fromkeys(positions.values())
+        else:
+            yield row_no, {positions[i]: cell for i, cell in cells.items() if i in positions}
+
+
+def _kinds_of_columns(sheet_name: str | int):
+    """Per workbook, every column of its header with each kind of cell below it; NULL if there is none."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = []
-            for path, content in zip(batch["path"], batch["content"]):
-                for row_no, cells in sheet_rows(bytes(content), sheet_name, path):
-                    if row_no == 1:
-                        names.extend(cells.values())
-                    break
-            if names:
-                yield pd.DataFrame({"name": names}, dtype="object")
+            for path, content in zip(*(column.to_pylist() for column in batch.columns)):
+                found = {}
+                for _, cells in _sheet_columns(sheet_rows(content, sheet_name, path), True, []):
+                    found.update(dict.fromkeys((name, cell and cell[0]) for name, cell in cells.items()))
+                names, kinds = zip(*found) if found else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(kinds, pa.string())], ["name", "kind"])
 
     return decode
 
 
-def _row_decoder(sheet_name: str | int, columns: list[str], header: bool):
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _common_type(kinds: set[str]) -> DataType:
+    if len(kinds) == 1:
+        return _TYPE_OF[min(kinds)]
+    return DoubleType() if kinds == {"whole", "number"} else StringType()
+
+
+def _converted(cell: tuple[str, str] | None, wanted: DataType, place: str) -> object:
+    """A cell's value in its column's type. One that doesn't fit is an error, so that nothing is lost unseen."""
+    if cell is None or isinstance(wanted, StringType):
+        return cell and cell[1]
+    kind, text = cell
+    if isinstance(wanted, BooleanType) and kind == "flag":
+        return text == "TRUE"
+    if isinstance(wanted, DoubleType) and kind in ("whole", "number"):
+        return float(text)
+    if isinstance(wanted, LongType) and (kind == "whole" or kind == "number" and float(text).is_integer()):
+        return int(text) if kind == "whole" else int(float(text))
+    raise ValueError(f"{place} holds {text!r}, which is no {wanted.simpleString()}")
+
+
+def _row_decoder(sheet_name: str | int, fields: list[StructField], header: bool):
+    arrow = {StringType(): pa.string(), BooleanType(): pa.bool_(), LongType(): pa.int64(), DoubleType(): pa.float64()}
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = []
-            for path, content in zip(batch["path"], batch["content"]):
-                positions: dict[int, str] = {}
-                for row_no, cells in sheet_rows(bytes(content), sheet_name, path):
+            for path, content in zip(*(column.to_pylist() for column in batch.columns)):
+                numbers: list[int] = []
+                values: list[list] = [[] for _ in fields]
+                for row_no, cells in _sheet_columns(sheet_rows(content, sheet_name, path), header, [f.name for f in fields]):
                     if header and row_no == 1:
-                        positions = {i: name for i, name in cells.items() if name in columns}
                         continue
-                    record = {"source_file": _file_name(path), "sheet_row": row_no}
-                    record.update(dict.fromkeys(columns))
-                    if header:
-                        for i, name in positions.items():
-                            record[name] = cells.get(i)
-                    else:
-                        for i, name in enumerate(columns):
-                            record[name] = cells.get(i)
-                    records.append(record)
-            if not records:
-                continue
-            out = pd.DataFrame.from_records(records, columns=["source_file", "sheet_row", *columns])
-            yield out.astype({"sheet_row": "int64", **{c: "string" for c in columns}})
+                    numbers.append(row_no)
+                    for column, field in zip(values, fields):
+                        place = f"{path}, row {row_no}, column {field.name!r}"
+                        column.append(_converted(cells.get(field.name), field.dataType, place))
+                columns = [pa.array([_file_name(path)] * len(numbers), pa.string()), pa.array(numbers, pa.int64())]
+                columns += [pa.array(column, arrow[field.dataType]) for column, field in zip(values, fields)]
+                yield pa.RecordBatch.from_arrays(columns, ["source_file", "sheet_row", *(f.name for f in fields)])
 
     return decode
 
@@ -161,13 +199,14 @@ def read_workbooks(
     path: str,
     sheet_name: str | int = 0,
     header: bool = True,
-    columns: list[str] | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
-    """One sheet of every ``.xlsx`` file under ``path`` as a table of text columns.
+    """One sheet of every ``.xlsx`` file under ``path`` as a table.
 
-    ``sheet_name`` is a name or a 0-based position, the first sheet by default. Without ``columns``, the
-    header names of all files are collected first (one small pass over row 1);
-    with ``header`` false, ``columns`` must name the columns in sheet order.
+    ``sheet_name`` is a name or a 0-based position, the first sheet by default. Without a ``schema``, all workbooks are
+    read once beforehand to learn their columns and types. A schema of string, boolean, bigint and double columns saves
+    that; then other columns are left out, missing ones are NULL, and a cell of another type is an error. With
+    ``header`` false, the schema must name the columns in sheet order.
     """
     ship_package(spark)
     files = (
@@ -177,12 +216,14 @@ def read_workbooks(
         .load(path)
         .select("path", "content")
     )
-    if columns is None:
+    if schema is None:
         if not header:
-            raise ValueError("columns are required when the sheet has no header row")
-        names = files.mapInPandas(_header_decoder(sheet_name), "name string").distinct().collect()
-        columns = sorted(r.name for r in names)
-    schema = ", ".join(["source_file string", "sheet_row bigint", *[f"`{c}` string" for c in columns]])
-    return files.mapInPandas(_row_decoder(sheet_name, columns, header), schema).select(
-        "source_file", "sheet_row", *[F.col(f"`{c}`") for c in columns]
-    )
+            raise ValueError("a schema is required when the sheet has no header row")
+        kinds: dict[str, set[str]] = {}
+        for name, kind in files.mapInArrow(_kinds_of_columns(sheet_name), "name string, kind string").distinct().collect():
+            kinds.setdefault(name, set()).update([kind] if kind else [])
+        fields = [StructField(name, _common_type(kinds[name])) for name in sorted(kinds)]
+    else:
+        fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    table = StructType([StructField("source_file", StringType()), StructField("sheet_row", LongType()), *fields])
+    return files.mapInArrow(_row_decoder(sheet_name, fields, header), table)

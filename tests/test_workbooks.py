@@ -59,12 +59,12 @@ def test_decode_two_workbooks(spark):
     got = sorted((r.source_file, r.sheet_row, r.id, r.flag, r.code) for r in rows)
     assert got == [
         ("a.xlsx", 2, " id 1", None, "2134"),
-        ("a.xlsx", 4, "k\t2", "TRUE", "rich text"),
+        ("a.xlsx", 4, "k\t2", True, "rich text"),
         ("b.xlsx", 2, "z", None, None),
         ("b.xlsx", 3, None, None, None),
     ]
     other = read_source(spark, folder, "excel", sheet_name="Other").collect()
-    assert [r.x for r in other] == [] and read_workbooks(spark, folder, sheet_name=1, header=False, columns=["a", "b"]).count() == 6
+    assert [r.x for r in other] == [] and read_workbooks(spark, folder, sheet_name=1, header=False, schema="a string, b string").count() == 6
 
 
 def test_column_letters():
@@ -77,4 +77,33 @@ def test_missing_sheet_is_an_error_that_names_the_workbook(spark):
     folder = tempfile.mkdtemp(prefix="ledgerline-xlsx-")
     _workbook(os.path.join(folder, "only.xlsx"), "", [])
     with pytest.raises(Exception, match="only.xlsx has no sheet"):
-        read_workbooks(spark, folder, sheet_name="Missing", columns=["a"]).collect()
+        read_workbooks(spark, folder, sheet_name="Missing", schema="a string").collect()
+
+
+def test_columns_take_the_type_of_their_cells(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="ledgerline-xlsx-")
+    names = ["whole", "mixed", "flag", "digits", "either", "none"]
+    header = "".join(f'<c r="{c}1" t="s"><v>{i}</v></c>' for i, c in enumerate("ABCDEF"))
+    text = '<c r="D2" t="inlineStr"><is><t>007</t></is></c>'
+    _workbook(
+        os.path.join(folder, "a.xlsx"),
+        f'<row r="1">{header}</row><row r="2"><c r="A2"><v>-12</v></c><c r="B2"><v>3</v></c><c r="C2" t="b"><v>0</v></c>{text}'
+        '<c r="E2"><v>5</v></c></row>',
+        names,
+    )
+    _workbook(
+        os.path.join(folder, "b.xlsx"),
+        f'<row r="1">{header}</row><row r="2"><c r="B2"><v>2.5E-3</v></c><c r="E2" t="str"><v>five</v></c></row>',
+        names,
+    )
+    table = read_workbooks(spark, folder, sheet_name="Data")
+    assert dict(table.dtypes) == {
+        "source_file": "string", "sheet_row": "bigint", "whole": "bigint", "mixed": "double", "flag": "boolean",
+        "digits": "string", "either": "string", "none": "string",
+    }
+    found = {tuple(r) for r in table.select(*names).collect()}
+    assert found == {(-12, 3.0, False, "007", "5", None), (None, 0.0025, None, None, "five", None)}
+    with pytest.raises(Exception, match="column 'either' holds 'five'"):
+        read_workbooks(spark, folder, sheet_name="Data", schema="either bigint").collect()
