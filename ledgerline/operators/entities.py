@@ -24,7 +24,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.rules import EMAIL_PATTERN, present_key
+from ledgerline.functions.rules import (
+    EMAIL_PATTERN,
+    clean_name,
+    clean_phone,
+    normalize_postal_code,
+    present_key,
+    validate_email,
+)
 from ledgerline.session import checkpoint_root
 
 
@@ -72,3 +79,32 @@ def resolve_entities(customers: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("entity_id"), F.col("entity_size").cast("long")
     )
+
+
+def golden_records(customers: DataFrame) -> DataFrame:
+    """One record per resolved customer, merged from all its worksheet rows.
+
+    Every row is cleaned by the rules of the silver dimension before rows are merged, and each field takes the largest
+    value that any row gives, so a contact is only missing if no row has a valid one. ``emails`` and ``phones`` count
+    the different valid values: more than one is a conflict to look into.
+    """
+    entities = resolve_entities(customers).select("customer_id", "entity_id")
+    cleaned = customers.select(
+        "customer_id",
+        clean_name("customer_name").alias("customer_name"),
+        validate_email("email").alias("email"),
+        clean_phone("phone").alias("phone"),
+        normalize_postal_code("postal_code").alias("postal_code"),
+    )
+    # Rows are merged by key first, so a key with very many rows brings few to the join.
+    fields = ["customer_name", "email", "phone", "postal_code"]
+    by_contact = cleaned.groupBy("customer_id", "email", "phone").agg(
+        F.count("*").alias("rows"), F.max("customer_name").alias("customer_name"), F.max("postal_code").alias("postal_code")
+    )
+    return by_contact.join(entities, "customer_id").groupBy("entity_id").agg(
+        F.array_sort(F.collect_set("customer_id")).alias("customer_ids"),
+        F.sum("rows").alias("rows"),
+        *(F.max(name).alias(name) for name in fields),
+        F.count_distinct("email").alias("emails"),
+        F.count_distinct("phone").alias("phones"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import rounded_money_sum
+from ledgerline.functions.money import money_parts, rounded_money_sum, rounded_money_total
 
 
 def _profit_by(orders_silver: DataFrame, keys: list[str]) -> DataFrame:
@@ -72,3 +72,31 @@ def profit_by_customer_year(orders_silver: DataFrame, customers_silver: DataFram
         F.col("customer_id").asc_nulls_last(),
         F.col("customer_name").asc_nulls_last(),
     )
+
+
+# Keys of every profit report, by its name.
+REPORT_KEYS = {
+    "profit_by_year": ["order_year"],
+    "profit_by_year_category": ["order_year", "category"],
+    "profit_by_customer": ["customer_id", "customer_name"],
+    "profit_by_customer_year": ["order_year", "customer_id", "customer_name"],
+}
+
+
+def all_profit_reports(orders_silver: DataFrame) -> DataFrame:
+    """All four profit reports as one table; ``report`` tells them apart, and columns that a report lacks are NULL.
+
+    The lines are summed once by all keys together, and each report adds up those sums.
+    """
+    columns = ["order_year", "category", "customer_id", "customer_name"]
+    summed = orders_silver.groupBy(*columns).agg(*money_parts("profit_rounded", "profit"))
+    reports = None
+    for name, keys in REPORT_KEYS.items():
+        totals = summed.groupBy(*keys).agg(rounded_money_total("profit").alias("total_profit"))
+        rows = totals.select(
+            F.lit(name).alias("report"),
+            *(F.col(c) if c in keys else F.lit(None).cast(summed.schema[c].dataType).alias(c) for c in columns),
+            "total_profit",
+        )
+        reports = rows if reports is None else reports.unionByName(rows)
+    return reports

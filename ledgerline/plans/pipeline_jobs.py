@@ -11,10 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import incremental, refresh
-from ledgerline.plans.lakehouse import BRONZE, fresh_store
+from ledgerline.functions.rules import utc_date
+from ledgerline.operators.dimensions import silver_customers, silver_products
+from ledgerline.operators.facts import silver_orders
+from ledgerline.plans import incremental, product_layout, refresh
+from ledgerline.plans.gold_merge import GoldRuns
+from ledgerline.plans.lakehouse import BRONZE, SILVER, fresh_store
 from ledgerline.plans.sinks import TableStore
-from ledgerline.sources.tables import ORDER_SOURCE
+from ledgerline.sources.tables import ORDER_SOURCE, SalesSources
 
 # Order lines landed before this time go into the first of the two appends.
 SPLIT_LANDING_TIME = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
@@ -53,3 +57,28 @@ def append_in_two_sessions(
 def sink_append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines appended to one table in two writes from two sessions; returns the table."""
     return append_in_two_sessions(spark, folder, fresh_store(spark))
+
+
+def _with_dimensions(spark: SparkSession, folder: str) -> tuple[TableStore, SalesSources]:
+    """A new lakehouse that has its silver customers and products."""
+    store, sources = fresh_store(spark), SalesSources.from_folder(spark, folder)
+    store.write(silver_customers(sources.customers), SILVER, "customers_enriched")
+    store.write(silver_products(sources.products), SILVER, "products_enriched")
+    return store, sources
+
+
+def gold_incremental_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One run for each UTC year in which order lines landed, merged into stored gold; returns gold after the last."""
+    store, sources = _with_dimensions(spark, folder)
+    runs, landed = GoldRuns(store), F.year(utc_date("ingested_at"))
+    for year in sorted(r[0] for r in sources.orders.select(landed).distinct().collect()):
+        runs.merge(year, sources.orders.where(landed == year))
+    return runs.gold()
+
+
+def silver_product_layout_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver lines and products stored in matching parts, and the totals of every product from them."""
+    store, sources = _with_dimensions(spark, folder)
+    customers, products = (store.read(SILVER, f"{name}_enriched") for name in ("customers", "products"))
+    product_layout.store_by_product(silver_orders(customers, products, sources.orders), products, store)
+    return product_layout.product_totals(store)

@@ -1,8 +1,7 @@
 """Lakehouse versions that readers see only when they are complete.
 
 A :class:`Publication` keeps each refresh in a folder of its own and publishes it
-by creating one empty marker file, which every file system Hadoop supports does
-in one step. The marker's name holds the version, and readers open the version of
+by adding one marker (see :mod:`ledgerline.plans.markers`). The marker's name holds the version, and readers open the version of
 the last marker. So all tables of a refresh change together, a failed refresh is
 never seen, and a reader that has begun on one version can finish on it. Earlier
 versions stay until the storage's own retention removes them.
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import exact_sum
 from ledgerline.operators.quality import orphan_lines, unreported_lines
 from ledgerline.plans.lakehouse import BRONZE, GOLD, QUALITY, SILVER
+from ledgerline.plans.markers import Markers
 from ledgerline.plans.refresh import BRONZE_TABLES, build_from_bronze, store_bronze
 from ledgerline.plans.sinks import TableStore
 from ledgerline.sources.tables import SalesSources
@@ -37,16 +37,9 @@ class Publication:
     spark: SparkSession
     root: str
 
-    def _path(self, *parts: str):
-        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([self.root.rstrip("/"), *parts]))
-
-    def _markers(self) -> list[str]:
-        """Names of the markers, first published first."""
-        folder = self._path("published")
-        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not files.exists(folder):
-            return []
-        return sorted(s.getPath().getName() for s in files.listStatus(folder) if not s.getPath().getName().startswith("."))
+    @property
+    def _published(self) -> Markers:
+        return Markers(self.spark, f"{self.root.rstrip('/')}/published")
 
     def _store(self, version: str) -> TableStore:
         return TableStore(self.spark, f"{self.root.rstrip('/')}/versions/{version}")
@@ -57,15 +50,14 @@ class Publication:
 
     def publish(self, store: TableStore) -> None:
         """Make all tables in ``store`` the ones that readers get from now on."""
-        markers = self._markers()
-        number = int(markers[-1].split("-")[0]) + 1 if markers else 1
-        marker = self._path("published", f"{number:010d}-{store.root.rsplit('/', 1)[1]}")
-        marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+        names = self._published.names()
+        number = int(names[-1].split("-")[0]) + 1 if names else 1
+        self._published.add(f"{number:010d}-{store.root.rsplit('/', 1)[1]}")
 
     def current(self) -> TableStore | None:
         """The tables published last; None before the first."""
-        markers = self._markers()
-        return self._store(markers[-1].split("-")[1]) if markers else None
+        names = self._published.names()
+        return self._store(names[-1].split("-")[1]) if names else None
 
     def log(self) -> TableStore:
         """Tables about the refreshes themselves, kept whether or not a refresh is published."""

@@ -13,6 +13,7 @@ from ledgerline.operators.dimensions import silver_customers, silver_products
 from ledgerline.operators.facts import silver_orders
 from ledgerline.operators.silver import build_silver
 from ledgerline.plans.lakehouse import GOLD, SILVER, fresh_store
+from ledgerline.plans.refresh import full_refresh
 from ledgerline.plans.sinks import TableStore
 from ledgerline.sources.tables import SalesSources
 
@@ -86,3 +87,10 @@ def profit_by_customer_job(spark: SparkSession, folder: str, store: TableStore |
 def profit_by_customer_year_job(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Total profit per order year and customer, latest year first, then highest profit; ``store`` as above."""
     return reports.profit_by_customer_year(*_reported(spark, folder, store))
+
+
+def stored_silver_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The four profit reports in one table, over the order lines that a refresh has stored."""
+    store = fresh_store(spark)
+    full_refresh(spark, folder, store)
+    return reports.all_profit_reports(store.read(SILVER, "orders_enriched"))

@@ -154,8 +154,13 @@ class TableStore:
         table_name: str,
         mode: str = "overwrite",
         audit_time: dt.datetime | None = None,
+        buckets: tuple[int, str] | None = None,
     ) -> str:
-        """Write ``df`` with audit columns; returns the table's full name."""
+        """Write ``df`` with audit columns; returns the table's full name.
+
+        ``buckets``, a number and a column, divides a new table into that many parts by the column's hash. The catalog
+        keeps that layout, so it helps as long as the table is registered there.
+        """
         mode = write_mode(mode)
         name = self.full_name(schema_name, table_name)
         path = self.location(schema_name, table_name)
@@ -168,7 +173,8 @@ class TableStore:
                 if self.spark.catalog.tableExists(name):
                     stamped.write.format(self.file_format).mode("append").saveAsTable(name)
                     return name
-            stamped.write.format(self.file_format).mode(mode).option("path", path).saveAsTable(name)
+            writer = stamped.write.format(self.file_format).mode(mode).option("path", path)
+            (writer.bucketBy(*buckets) if buckets else writer).saveAsTable(name)
         except Exception as exc:
             raise TableWriteError(name, mode, exc) from exc
         return name
