@@ -75,9 +75,15 @@ def ledger_parts(c: Column | str, name: str) -> list[Column]:
     return [part.alias(f"{name}_{kind}") for part, kind in zip(parts, _LEDGER)]
 
 
-def ledger_change(name: str, sign: Column, out: str) -> list[Column]:
-    """Aggregates over rows of :func:`ledger_parts`: the sum of those with ``sign`` 1 less that of those with -1."""
+def ledger_change(name: str, sign: Column, out: str, times: Column | None = None) -> list[Column]:
+    """Aggregates over rows of :func:`ledger_parts`: the sum of those with ``sign`` 1 less that of those with -1.
+
+    With ``times``, each row counts that often; its amounts then keep cents only.
+    """
     parts = {kind: F.col(f"{name}_{kind}") for kind in _LEDGER}
+    if times is not None:
+        parts = {kind: part * times for kind, part in parts.items()}
+        parts["exact"] = F.col(f"{name}_exact").cast("decimal(27,2)") * times.cast("decimal(10,0)")
     return [
         F.coalesce(F.sum(F.when(sign == 1, part).when(sign == -1, -part)), F.lit(0)).alias(f"{out}_{kind}")
         for kind, part in parts.items()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import analytics
+from ledgerline.operators import analytics, profit_changes
 from ledgerline.operators.entities import resolve_entities
 from ledgerline.operators.silver import SilverLayer, build_silver
 from ledgerline.sources.tables import SalesSources
@@ -90,3 +90,13 @@ def entity_profit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keys, orders, sales and profit per resolved customer entity."""
     src = SalesSources.from_folder(spark, folder)
     return analytics.entity_profit(build_silver(src).lines, resolve_entities(src.customers))
+
+
+def profit_bridge_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's profit change from year to year, by products, units and margin."""
+    return profit_changes.profit_bridge(_silver(spark, folder).lines)
+
+
+def repeated_line_profit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far order lines delivered more than once inflate each year's and category's profit."""
+    return profit_changes.repeated_line_profit(SalesSources.from_folder(spark, folder).orders, _silver(spark, folder).products)

@@ -173,3 +173,42 @@ LATE_LINE_IMPACT_SQL = SILVER_CTES + f"""
 SELECT *, late_lines / (on_time_lines + late_lines) AS late_line_share
 FROM g
 """
+
+PROFIT_BRIDGE_SQL = SILVER_CTES + """
+, yearly AS (
+  SELECT category, product_id, order_year,
+         coalesce(CAST(sum(TRY_CAST(profit_rounded AS DECIMAL(38, 10))) AS DOUBLE), 0) AS profit,
+         coalesce(sum(quantity), 0) AS units
+  FROM silver_orders WHERE order_year IS NOT NULL GROUP BY ALL
+),
+pair AS (
+  SELECT coalesce(n.category, b.category) AS category, coalesce(n.order_year, b.order_year + 1) AS order_year,
+         n.profit AS p, b.profit AS q,
+         CASE WHEN n.units > 0 AND b.units > 0 THEN (n.units - b.units) * b.profit / b.units ELSE 0 END AS volume
+  FROM yearly n FULL JOIN yearly b ON n.product_id = b.product_id AND n.order_year = b.order_year + 1
+)
+SELECT order_year, category, coalesce(sum(q), 0) AS previous_profit,
+       coalesce(sum(p) FILTER (WHERE q IS NULL), 0) AS new_products,
+       coalesce(-sum(q) FILTER (WHERE p IS NULL), 0) AS dropped_products,
+       sum(volume) AS volume_effect,
+       coalesce(sum(p - q - volume), 0) AS margin_effect, coalesce(sum(p), 0) AS total_profit
+FROM pair GROUP BY order_year, category HAVING count(p) > 0 AND count(q) > 0
+"""
+
+REPEATED_LINE_PROFIT_SQL = SILVER_CTES + """
+, line AS (
+  SELECT order_day, product_id, any_value(CAST(round(CAST(profit AS DECIMAL(18, 4)), 2) AS DECIMAL(38, 2))) AS amount,
+         count(*) AS copies
+  FROM dated
+  GROUP BY row_id, order_id, order_date, order_day, ship_date, ship_mode, customer_id, product_id, quantity, price,
+           discount, profit
+)
+SELECT CAST(year(order_day) AS INTEGER) AS order_year, p.category,
+       CAST(sum(copies) AS BIGINT) AS lines, CAST(sum(copies - 1) AS BIGINT) AS repeated_lines,
+       CAST(coalesce(sum(amount * copies), 0) AS DOUBLE) AS total_profit,
+       CAST(coalesce(sum(amount), 0) AS DOUBLE) AS single_profit,
+       CAST(coalesce(sum(amount * (copies - 1)), 0) AS DOUBLE) AS overstated_profit
+FROM line JOIN silver_products p USING (product_id)
+WHERE p.category IS NOT NULL AND p.sub_category IS NOT NULL
+GROUP BY 1, 2
+"""

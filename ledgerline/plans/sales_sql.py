@@ -92,14 +92,19 @@ SILVER_PRODUCTS_SQL = SILVER_CTES + "SELECT * FROM silver_products"
 
 SILVER_ORDERS_SQL = SILVER_CTES + f"SELECT {SILVER_ORDER_COLUMNS_SQL} FROM silver_orders"
 
-GOLD_SALES_SQL = SILVER_CTES + f"""
-SELECT order_year AS "Year", category, sub_category, customer_id,
+_GOLD_COLUMNS = f"""
+       order_year AS "Year", category, sub_category, customer_id,
        {money('profit_rounded')} AS total_profit,
        count(DISTINCT order_id) AS order_count,
        CAST(sum(quantity) AS BIGINT) AS total_quantity,
-       {money('price')} AS total_sales
-FROM silver_orders
-GROUP BY 1, 2, 3, 4
+       {money('price')} AS total_sales"""
+
+GOLD_SALES_SQL = SILVER_CTES + f"SELECT {_GOLD_COLUMNS} FROM silver_orders GROUP BY 1, 2, 3, 4"
+
+# Gold with the latest year in which each group gained a line.
+GOLD_WITH_LAST_RUN_SQL = SILVER_CTES + f"""
+SELECT {_GOLD_COLUMNS}, CAST(max(year(ingested_at)) AS INTEGER) AS last_run
+FROM silver_orders GROUP BY 1, 2, 3, 4
 """
 
 PROFIT_BY_YEAR_SQL = SILVER_CTES + f"""
@@ -136,3 +141,19 @@ SELECT CASE GROUPING(order_year, category, sub_category)
 FROM silver_orders
 GROUP BY ROLLUP (order_year, category, sub_category)
 """
+
+
+def _report_sql(name: str, keys: list[str]) -> str:
+    columns = ("order_year", "category", "customer_id", "customer_name")
+    shown = ", ".join(c if c in keys else f"NULL AS {c}" for c in columns)
+    return f"SELECT '{name}' AS report, {shown}, {money('profit_rounded')} FROM silver_orders GROUP BY {', '.join(keys)}"
+
+
+ALL_PROFIT_REPORTS_SQL = SILVER_CTES + " UNION ALL ".join(
+    [
+        _report_sql("profit_by_year", ["order_year"]),
+        _report_sql("profit_by_year_category", ["order_year", "category"]),
+        _report_sql("profit_by_customer", ["customer_id", "customer_name"]),
+        _report_sql("profit_by_customer_year", ["order_year", "customer_id", "customer_name"]),
+    ]
+)

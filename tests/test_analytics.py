@@ -21,6 +21,8 @@ CASES = [
     ("product_performance", jobs.product_performance_job, sql.PRODUCT_PERFORMANCE_SQL),
     ("top_customers_by_year", jobs.top_customers_by_year_job, sql.TOP_CUSTOMERS_BY_YEAR_SQL),
     ("year_over_year_profit", jobs.year_over_year_profit_job, sql.YEAR_OVER_YEAR_PROFIT_SQL),
+    ("profit_bridge", jobs.profit_bridge_job, sql.PROFIT_BRIDGE_SQL),
+    ("repeated_line_profit", jobs.repeated_line_profit_job, sql.REPEATED_LINE_PROFIT_SQL),
     ("monthly_profit_trend", jobs.monthly_profit_trend_job, sql.MONTHLY_PROFIT_TREND_SQL),
 ]
 

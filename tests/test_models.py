@@ -206,3 +206,23 @@ def test_entities_on_a_long_chain(spark):
     df = spark.createDataFrame(rows, "customer_id string, email string")
     got = {(r.entity_id, r.entity_size) for r in resolve_entities(df).collect()}
     assert got == {("K000", 65)}
+
+
+def test_golden_records_keep_every_valid_contact(spark, odd_dir, mid_dir):
+    from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+
+    from ledgerline.operators.entities import resolve_entities
+    from ledgerline.plans.model_jobs import customer_golden_records_job
+    from ledgerline.plans.sales_sql import SILVER_CTES
+
+    # The silver customer rules over all rows instead of one row per key.
+    every_row = SILVER_CTES.replace("FROM customer_pick WHERE pick = 1", "FROM customer_pick")
+    for folder in (odd_dir, mid_dir):
+        con = duck(folder)
+        con.register("entities", resolve_entities(spark.read.parquet(f"{folder}/customer_sheet.parquet")).toPandas())
+        expected = rows_of_duck(con, every_row + """
+            SELECT entity_id, list_sort(list(DISTINCT customer_id)), count(*), max(customer_name), max(email), max(phone),
+                   max(postal_code), count(DISTINCT email), count(DISTINCT phone)
+            FROM silver_customers JOIN entities USING (customer_id) GROUP BY entity_id
+        """)
+        assert_same_rows(rows_of_spark(customer_golden_records_job(spark, folder)), expected)
