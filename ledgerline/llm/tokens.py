@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 _SPACES = r"[\s\x{b}\x{85}\p{Z}] (?:[\s\x{b}\x{85}\p{Z}]|$)"
 SLICE_BYTES = 4_000_000
 # Memory that one process may spend on remembered words, and what a dictionary adds to the word and its ids.
-REMEMBERED_BYTES = 96_000_000
+REMEMBERED_BYTES = 180_000_000
 _ENTRY_BYTES = 100
 
 
