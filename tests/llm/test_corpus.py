@@ -253,10 +253,25 @@ def test_page_language_uses_all_evidence(spark, mid_dir):
     docs, pages = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "pages"))
     odd = spark.createDataFrame([(-1, None, None), (-2, "http://x.test/", "<html lang=fr>")], "page_id long, url string, html string")
     found = {r.page_id: r for r in page_language.page_languages(pages.unionByName(odd), docs).collect()}
-    assert found[-2].lang == "fr" and found[-1].lang is not None
+    assert found[-2].lang == "fr" and found[-1].lang is None
     assert np.mean([r.lang == r.declared for i, r in found.items() if i >= 0]) > 0.95
 
 
+def test_languages_that_were_not_learned(spark, mid_dir):
+    docs, pages = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "pages"))
+    # Made-up pages: Japanese declared and not, German declared as Japanese, no text but a language not learned.
+    japanese = "<body><article><h1>\u5929\u6c17</h1><p>" + "\u4eca\u65e5\u306f\u5929\u6c17\u304c\u3044\u3044\u3067\u3059\u3002" * 20 + "</p></article>"
+    german = docs.where("lang = 'de' AND length(text) > 2000").orderBy("doc_id").first().text
+    texts = [
+        f"<html lang=ja>{japanese}", f"<html>{japanese}", f"<html lang=ja><body><article><p>{german}</p></article>", "<html lang=ja>",
+    ]
+    rows = [(-i, f"http://made-up-{i}.test/", html) for i, html in enumerate(texts, 1)]
+    made = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r for r in page_language.page_languages(pages.unionByName(made), docs).collect()}
+    assert [found[-i].lang for i in range(1, 5)] == ["ja", None, "de", "ja"]
+    assert found[-1].probability > 0.9 and found[-2].probability is None
+
+
 def test_longer_texts_do_not_count_against_their_language(spark):
     # Made-up languages with the same letters, one with texts five times as long.
     rows = [(i, "abcde edcba " * (1 + 4 * (i % 2)), ("xa", "xb")[i % 2]) for i in range(40)]
