@@ -11,6 +11,7 @@ such a cut would divide wrongly are encoded whole.
 from __future__ import annotations
 
 import os
+import string
 import sys
 from array import array
 from functools import lru_cache
@@ -27,6 +28,12 @@ REMEMBERED_BYTES = 180_000_000
 _ENTRY_BYTES = 100
 
 
+# Marks that follow a word; an apostrophe may belong to it.
+_MARKS = string.punctuation.replace("'", "")
+# How vocabularies cut text at marks and line feeds if they keep each run of one kind together.
+_CUTS = {"ab$%.": [2, 5], "a.\nb": [1, 2, 3, 4], "1\n1": [1, 2, 3]}
+
+
 def _byte_letters() -> dict[int, str]:
     """The letter that byte-level vocabularies write for each byte: itself if it can be seen, else one from U+0100 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -49,6 +56,8 @@ class KnownWords(dict[str, bytes]):
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._merge = self._tokenizer.model.tokenize
         self._letters = _byte_letters()
+        cut = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._runs_apart = all([end for _, (_, end) in cut(text)] == ends for text, ends in _CUTS.items())
         self._limit = limit // 2
         self._used = 0
         self._older: dict[str, bytes] = {}
@@ -57,7 +66,7 @@ class KnownWords(dict[str, bytes]):
         ids = self._older.get(word)
         if ids is None:
             ids = self._encode(word)
-        if len(word) < 100:
+        if len(word) < 100 and "\n" not in word[1:]:  # words with a line feed in them rarely come again
             self._used += sys.getsizeof(word) + sys.getsizeof(ids) + _ENTRY_BYTES
             if self._used > self._limit:
                 self._older = dict(self)
@@ -71,8 +80,14 @@ class KnownWords(dict[str, bytes]):
         if bare.isalpha():  # one piece for the vocabulary, so merging is all there is to do
             written = word.encode().decode("latin-1").translate(self._letters)
             return array("I", [token.id for token in self._merge(written)]).tobytes()
-        if bare[-1:] in (".", ",") and bare[:-1].isalpha():
-            return self[word[:-1]] + self[word[-1]]
+        if self._runs_apart:
+            line, feed, rest = word.partition("\n")
+            if feed and line and rest and not line[-1].isspace() and not rest[0].isspace():
+                return self[line] + self[feed] + self[rest]
+            stem = bare.rstrip(_MARKS)
+            if stem.isalpha():
+                marks = len(bare) - len(stem)
+                return self[word[:-marks]] + self[word[-marks:]]
         return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
 
