@@ -9,6 +9,7 @@ by a global aggregate over a handful of (metric, value) rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from ledgerline.functions.rules import (
 from ledgerline.operators.dimensions import categorised_products
 
 DAY_MICROS = 86_400_000_000
+FREQUENT = 1000  # a key with more than this part of the lines is frequent
 
 
 def _key_flag(keys: DataFrame, key: str, flag: str) -> DataFrame:
@@ -33,13 +35,29 @@ def _key_flag(keys: DataFrame, key: str, flag: str) -> DataFrame:
     return keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
+def _lines_of_keys(orders: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Order lines, repeats kept, of the product keys that ``choose`` leaves of a table with one row per key.
+
+    Keys are counted and looked up before any line moves. Those with more than 1 / ``FREQUENT`` of the lines, so fewer
+    than ``FREQUENT`` keys, are broadcast, and their lines stay where they are; only lines of other keys may be shuffled.
+    """
+    keys = orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    is_frequent = F.col("_lines") * FREQUENT > keys.agg(F.sum("_lines")).scalar()
+    chosen = choose(keys).withColumnRenamed("product_id", "_key")
+    same = F.col("product_id").eqNullSafe(F.col("_key"))
+    frequent = keys.where(is_frequent).select(F.col("product_id").alias("_key"))
+    near = orders.join(F.broadcast(chosen.where(is_frequent)), same, "left_semi")
+    others = orders.join(F.broadcast(frequent), same, "left_anti")
+    return near.unionByName(others.join(chosen.where(~is_frequent), same, "left_semi"))
+
+
 def orphan_lines(orders: DataFrame, products_raw: DataFrame) -> DataFrame:
     """Order lines, repeats kept, whose product key equals no raw catalog key.
 
     Keys compare exactly; a NULL key never matches, so those lines are orphans.
     """
-    keys = products_raw.select("product_id").distinct()
-    return orders.join(keys, "product_id", "left_anti").select(*orders.columns)
+    catalog = products_raw.select("product_id").distinct()
+    return _lines_of_keys(orders, lambda keys: keys.join(catalog, "product_id", "left_anti"))
 
 
 def orphan_orders(orders: DataFrame, products_raw: DataFrame) -> DataFrame:
@@ -54,9 +72,11 @@ def unreported_lines(orders: DataFrame, products_raw: DataFrame, products_silver
     silver dimension drops; ``uncategorised_product``: the chosen silver product
     row lacks a category or sub-category.
     """
-    matched = orders.join(products_raw.select("product_id").distinct(), "product_id", "left_semi")
-    kept_keys = categorised_products(products_silver).select("product_id")
-    lost = matched.join(kept_keys, "product_id", "left_anti")
+    catalog = products_raw.select("product_id").distinct()
+    kept = categorised_products(products_silver).select("product_id")
+    lost = _lines_of_keys(
+        orders, lambda keys: keys.join(catalog, "product_id", "left_semi").join(kept, "product_id", "left_anti")
+    )
     reason = F.when(is_blank_key("product_id"), "blank_product_key").otherwise("uncategorised_product")
     return lost.select("row_id", "order_id", "customer_id", "product_id", "ingested_at", reason.alias("reason"))
 

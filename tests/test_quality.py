@@ -33,6 +33,15 @@ def test_quality_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, query):
     assert_same_rows(rows_of_spark(job(spark, odd_dir)), rows_of_duck(duck(odd_dir), query))
 
 
+def test_lines_of_frequent_and_rare_keys_are_found(spark):
+    counts = {"hot orphan": 3_000, "hot known": 3_000, None: 2_000, "rare orphan": 2, "rare known": 2, "unsorted": 3}
+    orders = spark.createDataFrame([(k,) for k, n in counts.items() for _ in range(n)], "product_id string")
+    products = spark.createDataFrame([("hot known",), ("rare known",), ("unsorted",), (None,)], "product_id string")
+    orphans = quality.orphan_lines(orders, products).groupBy("product_id").count()
+    assert {r[0]: r[1] for r in orphans.collect()} == {k: counts[k] for k in ("hot orphan", None, "rare orphan")}
+    assert quality.orphan_lines(orders.limit(0), products).count() == 0
+
+
 def test_reconciliation_balances(spark, mid_dir):
     row = jobs.layer_reconciliation_job(spark, mid_dir).collect()[0]
     assert row.balanced
