@@ -35,7 +35,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import ship_package
+from ledgerline.llm.storage import ship_package, stored_table
 from ledgerline.llm.suffixes import common_prefixes, suffix_array
 
 MATCH = 100
@@ -89,61 +89,74 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
-def split_run(run: bytes, anchor: int, frequent: Collection[int] | None) -> Iterator[tuple[int, int, bytes]]:
-    """Parts of a run, each with its key and first window; equal windows of all runs get equal keys.
+def split_run(run: bytes, anchor: int, nodes: Collection[int] | None) -> Iterator[tuple[int, int, int, bytes]]:
+    """Parts of a run: node, key, first window and text of each; equal windows of all runs get equal keys.
 
-    The windows are halved by their distance to the anchor as long as the key is in ``frequent``. The key of a part is
-    the text that all windows at these distances have, in the end a whole window. Without ``frequent``, the parts of
-    every level are given.
+    The windows are halved by their distance to the anchor, as in a binary tree whose root is node 1 and whose node
+    ``n`` has the halves ``2n`` and ``2n + 1``; only ``nodes`` are halved. The key of a part is the text that all windows
+    at these distances have, in the end a whole window. Without ``nodes``, the parts of every level are given.
     """
     last_window = len(run) - MATCH
     at = last_window + int(np.argmin(_string_hashes(np.frombuffer(run, np.uint8)[last_window:]) & _COMPARED))
-    parts = [(anchor, 0, MATCH - ANCHOR + 1)]
+    parts = [(1, anchor, 0, MATCH - ANCHOR + 1)]
     while parts:
-        key, near, far = parts.pop()
+        node, key, near, far = parts.pop()
         first, last = max(at - far + 1, 0), min(at - near, last_window)
         if first > last:
             continue
-        split = far - near > 1 and (frequent is None or key in frequent)
-        if frequent is None or not split:
-            yield key, first, run[first : last + MATCH]
+        split = far - near > 1 and (nodes is None or node in nodes)
+        if nodes is None or not split:
+            yield node, key, first, run[first : last + MATCH]
         if split:
             middle = (near + far) // 2
-            for a, b in (near, middle), (middle, far):
+            for half, a, b in (2 * node, near, middle), (2 * node + 1, middle, far):
                 common = bytes([a, b]) + run[max(at - a, 0) : at - b + 1 + MATCH]
-                parts.append((int.from_bytes(hashlib.blake2b(common, digest_size=8).digest(), "big", signed=True), a, b))
+                digest = hashlib.blake2b(common, digest_size=8).digest()
+                parts.append((half, int.from_bytes(digest, "big", signed=True), a, b))
 
 
-def frequent_keys(docs: DataFrame) -> frozenset[int]:
-    """Anchors, and keys of their parts, that have ``OFTEN`` or more different texts in a sample of ``docs``."""
+def _all_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of every level of each run, with a checksum of their text."""
+    for batch in batches:
+        found = {
+            (anchor, node, key, zlib.crc32(part))
+            for anchor, run in zip(*(c.to_pylist() for c in batch.columns))
+            for node, key, _, part in split_run(run, anchor, None)
+        }
+        yield _batch(list(found), ["anchor", "node", "key", "text"])
+
+
+def anchors_to_split(docs: DataFrame) -> DataFrame:
+    """``anchor`` and ``nodes``: which parts to halve of the runs of anchors with very many different texts around them.
+
+    A part is halved if ``OFTEN`` or more different texts in a sample of ``docs`` share its key. The table grows with the
+    corpus, so it is stored and joined, not collected; Spark broadcasts it only while its files are small.
+    """
     step, often = 4096 * SAMPLED, OFTEN
 
-    def counted(anchors: frozenset[int] | None) -> frozenset[int]:
-        def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = batch.column(0).cast(pa.large_binary())
-                ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-                data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
-                ends = ends[1:] - ends[0]
-                found = set()
-                # Pieces of all texts, so that a long text counts like many short ones.
-                for at in range(int(np.random.default_rng(len(data)).integers(step)) - step, len(data), step):
-                    piece = data[max(at, 0) : max(at + 4096, 0)]
-                    inside = np.unique(np.append(np.clip(ends - max(at, 0), 0, len(piece)), len(piece)))
-                    for start, count, anchor in zip(*(c.tolist() for c in anchored_runs(piece, inside[inside > 0]))):
-                        run = piece[start : start + count + MATCH - 1].tobytes()
-                        if anchors is None:
-                            found.add((anchor, zlib.crc32(run)))
-                        elif anchor in anchors:
-                            found.update((key, zlib.crc32(part)) for key, _, part in split_run(run, anchor, None))
-                columns = list(zip(*found)) or [[], []]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "run"])
-
-        different = docs.select("text").mapInArrow(sample, "key long, run long").distinct()
-        return frozenset(r[0] for r in different.groupBy("key").count().where(F.col("count") >= often).collect())
-
-    anchors = counted(None)
-    return anchors | counted(anchors) if anchors else anchors
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0).cast(pa.large_binary())
+            ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+            data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+            ends = ends[1:] - ends[0]
+            found = set()
+            # Pieces of all texts, so that a long text counts like many short ones.
+            for at in range(int(np.random.default_rng(len(data)).integers(step)) - step, len(data), step):
+                piece = data[max(at, 0) : max(at + 4096, 0)]
+                inside = np.unique(np.append(np.clip(ends - max(at, 0), 0, len(piece)), len(piece)))
+                for start, count, anchor in zip(*(c.tolist() for c in anchored_runs(piece, inside[inside > 0]))):
+                    found.add((anchor, piece[start : start + count + MATCH - 1].tobytes()))
+            yield _batch(list(found), ["anchor", "run"])
+
+    runs = docs.select("text").mapInArrow(sample, "anchor long, run binary")
+    different = runs.select("anchor", F.xxhash64("run").alias("text")).distinct()
+    crowded = stored_table(different.groupBy("anchor").count().where(F.col("count") >= often).select("anchor"), "anchors")
+    if crowded.isEmpty():
+        return crowded.withColumn("nodes", F.array().cast("array<long>"))
+    parts = runs.join(crowded, "anchor", "left_semi").mapInArrow(_all_parts, "anchor long, node long, key long, text long")
+    shared = parts.distinct().groupBy("anchor", "node", "key").count().where(F.col("count") >= often)
+    return stored_table(shared.groupBy("anchor").agg(F.collect_set("node").alias("nodes")), "anchors")
 
 
 _RUN_NAMES = ["doc_id", "place", "anchor"]
@@ -211,10 +224,10 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
-def _cut_runs(batches: Iterator[pa.RecordBatch], frequent: Collection[int] = ()) -> Iterator[pa.RecordBatch]:
+def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Text of each different run of a batch, at its first place; its other places are spans to remove, without text.
 
-    Runs whose anchor is in ``frequent`` are split, and ``anchor`` is then the key of the part.
+    Runs whose anchor is among a document's ``splits`` are split, and ``anchor`` is then the key of the part.
     """
     names = ["doc_id", "size", "start", "length", "anchor", "run"]
     for batch in batches:
@@ -222,7 +235,8 @@ def _cut_runs(batches: Iterator[pa.RecordBatch], frequent: Collection[int] = ())
         whole: dict[bytes, tuple[int, int, int]] = {}  # runs that were split
         later: dict[tuple[int, int], list[tuple[int, int]]] = {}
         rows = pa.Table.from_batches([batch]).filter(pc.is_valid(batch.column("places"))).sort_by("doc_id")
-        for doc, text, starts, anchors in zip(*(c.to_pylist() for c in rows.columns)):
+        for doc, text, starts, anchors, splits in zip(*(c.to_pylist() for c in rows.columns)):
+            nodes = {s["anchor"]: s["nodes"] for s in splits}
             data = text.encode()
             size = len(data)
             for place, anchor in sorted(zip(starts, anchors)):
@@ -230,13 +244,13 @@ def _cut_runs(batches: Iterator[pa.RecordBatch], frequent: Collection[int] = ())
                 end = start + (place & 127) + MATCH - 1
                 here = doc, size, start
                 run = data[start:end]
-                if anchor not in frequent:
+                if anchor not in nodes:
                     if places.setdefault((anchor, run), here) != here:
                         later.setdefault((doc, size), []).append((start, end))
                 elif whole.setdefault(run, here) != here:
                     later.setdefault((doc, size), []).append((start, end))
                 else:
-                    for key, first, part in split_run(run, anchor, frequent):
+                    for _, key, first, part in split_run(run, anchor, nodes[anchor]):
                         here = doc, size, start + first
                         if places.setdefault((key, part), here) != here:
                             later.setdefault((doc, size), []).append((start + first, start + first + len(part)))
@@ -368,12 +382,20 @@ def with_repeats(
         .sortWithinPartitions("anchor")
         .mapInArrow(_repeated_anchors, _RUN)
     )
-    by_doc = runs.groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list("anchor").alias("anchors"))
+    split = F.when(F.col("nodes").isNotNull(), F.struct("anchor", "nodes"))
+    by_doc = (
+        runs.join(anchors_to_split(comparable), "anchor", "left")
+        .groupBy("doc_id")
+        .agg(
+            F.collect_list("place").alias("places"),
+            F.collect_list("anchor").alias("anchors"),
+            F.collect_set(split).alias("splits"),
+        )
+    )
     # Both joins keep all texts, so that they can read the same shuffled copy of them.
-    shared = docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "places", "anchors")
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_keys(comparable))
+    shared = docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "places", "anchors", "splits")
     sharded = (
-        shared.mapInArrow(lambda batches: _cut_runs(batches, frequent.value), _TEXT_RUN)
+        shared.mapInArrow(_cut_runs, _TEXT_RUN)
         .repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id", "start")
     )

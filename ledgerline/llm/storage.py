@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import checkpoint_root, new_work_folder, ship_package
 
-__all__ = ["checkpoint_root", "cut_lineage", "new_work_folder", "read_table", "ship_package"]
+__all__ = ["checkpoint_root", "cut_lineage", "new_work_folder", "read_table", "ship_package", "stored_table"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +18,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back from the shared checkpoint folder, so lost executors cost no recomputation."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_table(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back. Unlike after a checkpoint, Spark then knows its size."""
+    path = new_work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
