@@ -8,6 +8,10 @@ together are candidates. For every fingerprint the Hamming distances to a row
 of fixed reference fingerprints, the pivots, are computed once. By the triangle
 inequality a pair whose distances to any pivot differ by more than ``max_bits``
 is too far apart and is discarded; the survivors' bits are compared.
+
+Blocks that very many fingerprints share are cut into cells by the distances to
+the first pivots. Cells are as wide as a link can reach, so a fingerprint meets
+only its own cell and the neighbours, and no task compares all of a frequent key.
 """
 
 from __future__ import annotations
@@ -24,9 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.storage import cut_lineage, ship_package
+from ledgerline.llm.storage import cut_lineage, ship_package, stored_table
 
 SEED = 42
+CROWDED = 1_000  # fingerprints, about, from which a key is cut into cells
+SAMPLED = 16  # one fingerprint in so many is counted to find these keys; any choice gives the same links
+CUTS = 3  # pivots whose distances make the cells
 PIVOTS = [xxhash.xxh64_intdigest(f"pivot {i}", SEED) for i in range(8)]  # a table row is 8 distances of 8 bits
 
 
@@ -82,21 +89,48 @@ def _block_keys(fp: Column, max_bits: int) -> Column:
     return F.array(*keys)
 
 
+def _distance(table: Column, pivot: int) -> Column:
+    return F.shiftright(table, 8 * pivot).bitwiseAND(F.lit(255))
+
+
+def _own_cell(table: Column, max_bits: int) -> Column:
+    """The cell of a row of pivot distances."""
+    cells = [F.floor((_distance(table, i) + max_bits) / (max_bits + 1)) for i in range(CUTS)]
+    return reduce(lambda cell, place: cell * 128 + place, cells)
+
+
+def _cells_in_reach(table: Column, max_bits: int) -> Column:
+    """The cells of all rows whose distances differ by ``max_bits`` or less from these."""
+    width = max_bits + 1
+    reach = [
+        F.sequence(F.floor(_distance(table, i) / width), F.floor((_distance(table, i) + 2 * max_bits) / width))
+        for i in range(CUTS)
+    ]
+    return reduce(
+        lambda cells, places: F.flatten(F.transform(cells, lambda c: F.transform(places, lambda p: c * 128 + p))), reach
+    )
+
+
+def crowded_keys(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``key``: the block keys that about ``CROWDED`` or more of the ``distinct`` fingerprints share, stored as a table."""
+    sample = distinct.where(F.pmod(F.xxhash64("fp"), F.lit(SAMPLED)) == 0)
+    sizes = sample.select(F.explode(_block_keys(F.col("fp"), max_bits)).alias("key")).groupBy("key").count()
+    return stored_table(sizes.where(F.col("count") * SAMPLED >= CROWDED).select("key"), "crowded-keys")
+
+
 def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Pairs ``a``, ``b`` (the ``rep`` values) of distinct fingerprints within ``max_bits`` differing bits."""
     listed = distinct.select(
         "fp", "rep", _pivot_table(F.col("fp")).alias("table"), F.explode(_block_keys(F.col("fp"), max_bits)).alias("key")
-    )
-    x, y = listed.alias("x"), listed.alias("y")
-    near = [
-        F.abs(
-            F.shiftright("x.table", 8 * i).bitwiseAND(F.lit(255)) - F.shiftright("y.table", 8 * i).bitwiseAND(F.lit(255))
-        )
-        <= max_bits
-        for i in range(len(PIVOTS))
-    ]
+    ).join(crowded_keys(distinct, max_bits).withColumn("crowded", F.lit(True)), "key", "left")
+    own = F.when(F.col("crowded"), _own_cell(F.col("table"), max_bits)).otherwise(-1)
+    reach = F.when(F.col("crowded"), _cells_in_reach(F.col("table"), max_bits)).otherwise(F.array(F.lit(-1).cast("long")))
+    x = listed.select("fp", "rep", "table", "key", own.alias("cell")).alias("x")
+    y = listed.select("fp", "rep", "table", "key", F.explode(reach).alias("cell")).alias("y")
+    met = (F.col("x.key") == F.col("y.key")) & (F.col("x.cell") == F.col("y.cell")) & (F.col("x.fp") < F.col("y.fp"))
+    near = [F.abs(_distance(F.col("x.table"), i) - _distance(F.col("y.table"), i)) <= max_bits for i in range(len(PIVOTS))]
     same = F.bit_count(F.col("x.fp").bitwiseXOR(F.col("y.fp"))) <= max_bits
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.fp") < F.col("y.fp")) & reduce(and_, near) & same)
+    pairs = x.join(y, met & reduce(and_, near) & same)
     return pairs.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
 
 

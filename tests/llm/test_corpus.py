@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 import corpus_pipeline
 from ledgerline.llm import chat, decontamination, packing, page_language, page_text, quality_rules, rans, repeats
@@ -138,8 +140,35 @@ def test_shared_line_with_different_text_around_it_is_spread(spark, monkeypatch)
     assert found[600] > 0
 
 
+def _plain_fingerprint(text: str | None) -> int:
+    """Each bit counted by itself over all shingles of three words."""
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    values = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(v >> bit & 1 for v in values) > len(values))
+
+
+def test_crowded_keys_are_cut_into_cells_without_losing_a_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWDED", 50)
+    monkeypatch.setattr(simhash, "SAMPLED", 1)
+    draw = random.Random(5)
+    # Fingerprints that share their upper half, each followed by one a few bits away.
+    values = {0, (1 << 64) - 1}
+    for _ in range(400):
+        value = 0xABCD_EF01 << 32 | draw.getrandbits(32)
+        values |= {value, value ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 5)))}
+    signed = sorted(v - (1 << 64) if v >> 63 else v for v in values)
+    rows = spark.createDataFrame([(v, i) for i, v in enumerate(signed)], "fp long, rep long")
+    assert not simhash.crowded_keys(rows, 3).isEmpty()
+    for bits in (0, 1, 3):
+        found = {frozenset(r) for r in simhash.close_fingerprints(rows, bits).collect()}
+        apart = [(a, b) for b in range(len(signed)) for a in range(b)]
+        mask = (1 << 64) - 1
+        assert found == {frozenset(p) for p in apart if ((signed[p[0]] ^ signed[p[1]]) & mask).bit_count() <= bits}
+
+
 def test_near_duplicates_match_brute_force(docs):
-    prints = {i: simhash.fingerprint(t, 3) for i, t in _texts()}
+    prints = {i: _plain_fingerprint(t) for i, t in _texts()}
     label = {i: i for i in prints}
     for _ in prints:
         for a in prints:
