@@ -227,7 +227,8 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Text of each different run of a batch, at its first place; its other places are spans to remove, without text.
 
-    Runs whose anchor is among a document's ``splits`` are split, and ``anchor`` is then the key of the part.
+    Negative places are nodes at which the runs of their anchor are split; ``anchor`` is then the key of the part. Runs
+    with text have no ``length``, as the text tells it.
     """
     names = ["doc_id", "size", "start", "length", "anchor", "run"]
     for batch in batches:
@@ -235,11 +236,14 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole: dict[bytes, tuple[int, int, int]] = {}  # runs that were split
         later: dict[tuple[int, int], list[tuple[int, int]]] = {}
         rows = pa.Table.from_batches([batch]).filter(pc.is_valid(batch.column("places"))).sort_by("doc_id")
-        for doc, text, starts, anchors, splits in zip(*(c.to_pylist() for c in rows.columns)):
-            nodes = {s["anchor"]: s["nodes"] for s in splits}
+        for doc, text, starts, anchors in zip(*(c.to_pylist() for c in rows.columns)):
+            nodes: dict[int, set[int]] = {}
             data = text.encode()
             size = len(data)
             for place, anchor in sorted(zip(starts, anchors)):
+                if place < 0:
+                    nodes.setdefault(anchor, set()).add(-place)
+                    continue
                 start = place >> 7
                 end = start + (place & 127) + MATCH - 1
                 here = doc, size, start
@@ -254,7 +258,7 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         here = doc, size, start + first
                         if places.setdefault((key, part), here) != here:
                             later.setdefault((doc, size), []).append((start + first, start + first + len(part)))
-        rows = [(*at, len(run), anchor, run) for (anchor, run), at in places.items()]
+        rows = [(*at, 0, anchor, run) for (anchor, run), at in places.items()]
         for (doc, size), spans in later.items():
             rows += [(doc, size, a, b - a, doc * 31 + a, None) for a, b in merged_spans(spans)]
         for at in range(0, len(rows), 50_000):
@@ -349,7 +353,7 @@ def _find_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     block_size = 0
             first = group.setdefault(run, (doc, size, start, run))
             if first[:3] != (doc, size, start):
-                spans.append((doc, size, start, length))
+                spans.append((doc, size, start, len(run)))
             elif first[3] is run:
                 group_size += len(run)
             if group_size > BLOCK_BYTES:
@@ -382,18 +386,16 @@ def with_repeats(
         .sortWithinPartitions("anchor")
         .mapInArrow(_repeated_anchors, _RUN)
     )
-    split = F.when(F.col("nodes").isNotNull(), F.struct("anchor", "nodes"))
+    # A node to split comes as a negative place of its anchor, which takes less room than a column of its own.
+    marked = F.concat(F.array("place"), F.transform("nodes", lambda n: -n))
     by_doc = (
         runs.join(anchors_to_split(comparable), "anchor", "left")
+        .select("doc_id", "anchor", F.explode(F.coalesce(marked, F.array("place"))).alias("place"))
         .groupBy("doc_id")
-        .agg(
-            F.collect_list("place").alias("places"),
-            F.collect_list("anchor").alias("anchors"),
-            F.collect_set(split).alias("splits"),
-        )
+        .agg(F.collect_list("place").alias("places"), F.collect_list("anchor").alias("anchors"))
     )
     # Both joins keep all texts, so that they can read the same shuffled copy of them.
-    shared = docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "places", "anchors", "splits")
+    shared = docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "places", "anchors")
     sharded = (
         shared.mapInArrow(_cut_runs, _TEXT_RUN)
         .repartition("anchor")

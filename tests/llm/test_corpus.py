@@ -114,15 +114,14 @@ def test_shared_line_with_different_text_around_it_is_spread(spark, monkeypatch)
     own = ["".join(draw.choices("ijklmnop ", k=120)).encode() for _ in range(600)]
     texts = [a + line + b for a, b in zip(own, own[1:] + own[:1])] + [own[0][-8:] + line + own[1][:20]]
     rows = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(texts)], "doc_id long, text string")
-    splits = [r.asDict() for r in repeats.anchors_to_split(rows).collect()]
-    assert splits
+    nodes = [(-n, r.anchor) for r in repeats.anchors_to_split(rows).collect() for n in r.nodes]
+    assert nodes
     runs: dict[int, list] = {}
     for batch in repeats._list_runs(iter([pa.RecordBatch.from_pylist([{"doc_id": i, "text": t.decode()} for i, t in enumerate(texts)])])):
         for r in batch.to_pylist():
             runs.setdefault(r["doc_id"], []).append(r)
-    names = ["doc_id", "text", "places", "anchors", "splits"]
-    columns = [[*runs], [texts[i].decode() for i in runs], *([[r[c] for r in v] for v in runs.values()] for c in ("place", "anchor"))]
-    columns.append([splits] * len(runs))
+    names = ["doc_id", "text", "places", "anchors"]
+    columns = [[*runs], [texts[i].decode() for i in runs], *([[r[c] for r in v] + [n[i] for n in nodes] for v in runs.values()] for i, c in enumerate(("place", "anchor")))]
     shards: dict[int, set[bytes]] = {}
     for batch in repeats._cut_runs(iter([pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=names)])):
         for r in batch.to_pylist():
