@@ -40,11 +40,11 @@ from ledgerline.llm.suffixes import common_prefixes, suffix_array
 
 MATCH = 100
 ANCHOR = 32
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 SAMPLED = 64  # one byte in so many is read to find the anchors to split
 OFTEN = 64  # different runs in the sample from which an anchor is split, so about 4,000 in the corpus
 _U = np.uint64
-_STEP = 1 << 22
+_STEP = 1 << 20
 _COMPARED = _U(0xFFFFFFFFFF000000)  # bits of a hash that choose the anchor
 _random = np.random.default_rng(100)
 _BYTE = _random.integers(1 << 62, size=256, dtype=np.uint64) * _U(2) + _U(1)
