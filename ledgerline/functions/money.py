@@ -54,6 +54,15 @@ def money_parts(c: Column | str, name: str) -> list[Column]:
     ]
 
 
+def merged_money_parts(name: str) -> list[Column]:
+    """Aggregates over rows of :func:`money_parts` that give the same parts for a larger group."""
+    return [
+        F.sum(f"{name}_exact").alias(f"{name}_exact"),
+        F.max(f"{name}_nonfinite").alias(f"{name}_nonfinite"),
+        F.sum(f"{name}_double").alias(f"{name}_double"),
+    ]
+
+
 def rounded_money_total(name: str, scale: int = 2) -> Column:
     """Aggregate over rows of :func:`money_parts`: equals ``rounded_money_sum`` of the raw values."""
     exact = F.round(F.sum(F.col(f"{name}_exact")), scale).cast("double")
