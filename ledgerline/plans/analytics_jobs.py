@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import analytics, profit_changes
+from ledgerline.operators.baskets import recommended_products
 from ledgerline.operators.entities import resolve_entities
 from ledgerline.operators.silver import SilverLayer, build_silver
 from ledgerline.sources.tables import SalesSources
@@ -100,3 +101,8 @@ def profit_bridge_job(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_line_profit_job(spark: SparkSession, folder: str) -> DataFrame:
     """How far order lines delivered more than once inflate each year's and category's profit."""
     return profit_changes.repeated_line_profit(SalesSources.from_folder(spark, folder).orders, _silver(spark, folder).products)
+
+
+def customer_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products to offer each customer, from what is bought together with their products."""
+    return recommended_products(_silver(spark, folder).lines)

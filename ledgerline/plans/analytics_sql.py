@@ -212,3 +212,25 @@ FROM line JOIN silver_products p USING (product_id)
 WHERE p.category IS NOT NULL AND p.sub_category IS NOT NULL
 GROUP BY 1, 2
 """
+
+CUSTOMER_RECOMMENDATIONS_SQL = SILVER_CTES + """
+, bought AS (
+  SELECT DISTINCT customer_id, order_id, product_id FROM silver_orders
+  WHERE customer_id IS NOT NULL AND order_id IS NOT NULL
+),
+owned AS (SELECT DISTINCT customer_id, product_id FROM bought),
+common AS (
+  SELECT a.product_id AS owned_id, b.product_id AS product_id, count(DISTINCT a.order_id) AS orders
+  FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+  GROUP BY ALL
+),
+scores AS (
+  SELECT o.customer_id, c.product_id, CAST(sum(c.orders) AS BIGINT) AS score
+  FROM owned o JOIN common c ON o.product_id = c.owned_id
+  WHERE (o.customer_id, c.product_id) NOT IN (SELECT (customer_id, product_id) FROM owned)
+  GROUP BY ALL
+)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS rank,
+       product_id, score
+FROM scores QUALIFY rank <= 10
+"""

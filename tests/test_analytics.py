@@ -23,6 +23,7 @@ CASES = [
     ("year_over_year_profit", jobs.year_over_year_profit_job, sql.YEAR_OVER_YEAR_PROFIT_SQL),
     ("profit_bridge", jobs.profit_bridge_job, sql.PROFIT_BRIDGE_SQL),
     ("repeated_line_profit", jobs.repeated_line_profit_job, sql.REPEATED_LINE_PROFIT_SQL),
+    ("customer_recommendations", jobs.customer_recommendations_job, sql.CUSTOMER_RECOMMENDATIONS_SQL),
     ("monthly_profit_trend", jobs.monthly_profit_trend_job, sql.MONTHLY_PROFIT_TREND_SQL),
 ]
 
