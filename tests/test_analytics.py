@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
+from ledgerline.operators import baskets
 from ledgerline.plans import analytics_jobs as jobs
 from ledgerline.plans import analytics_sql as sql
 from ledgerline.plans.sales_sql import SILVER_CTES, money
@@ -70,3 +74,23 @@ def test_entity_profit_matches_resolved_keys(spark, folder_any):
 @pytest.fixture(params=["mid", "odd"])
 def folder_any(request, mid_dir, odd_dir):
     return mid_dir if request.param == "mid" else odd_dir
+
+
+def test_recommendations_are_the_same_in_many_blocks(spark, monkeypatch):
+    """Scores that are added up block by block equal those counted pair by pair."""
+    for name, size in {"BLOCK_PAIRS": 40, "BLOCK_ENTRIES": 20, "STEP": 15}.items():
+        monkeypatch.setattr(baskets, name, size)
+    draw = random.Random(5)
+    lines = [(f"c{draw.randrange(12)}", f"o{draw.randrange(60)}", f"p{draw.randrange(25)}") for _ in range(150)]
+    lines += [(None, "o1", "p1"), ("c1", None, "p2")]
+    orders, owned = {}, {}
+    for customer, order, product in lines[:150]:
+        orders.setdefault(order, set()).add(product)
+        owned.setdefault(customer, set()).add(product)
+    expected = []
+    for customer, bought in owned.items():
+        scores = Counter(p for items in orders.values() for q in items & bought for p in items - bought)
+        best = sorted(scores.items(), key=lambda item: (-item[1], item[0]))[:3]
+        expected += [(customer, rank, product, score) for rank, (product, score) in enumerate(best, 1)]
+    found = baskets.recommended_products(spark.createDataFrame(lines, "customer_id string, order_id string, product_id string"), 3)
+    assert_same_rows(rows_of_spark(found), expected)
