@@ -51,11 +51,19 @@ def order_line_stream(spark: SparkSession, landing: str, files_per_trigger: int
     return reader.parquet(landing)
 
 
-def feed_file_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Raw feed files landing in ``landing`` (one folder per file name), one row per file."""
+def feed_file_stream(
+    spark: SparkSession, landing: str, files_per_trigger: int | None = None, bytes_per_trigger: int = 256 << 20
+) -> DataFrame:
+    """Raw feed files landing in ``landing`` (one folder per file name), one row per file.
+
+    A micro-batch takes files up to ``bytes_per_trigger``, so many small files cost no more micro-batches than a few
+    large ones; or it takes ``files_per_trigger`` files, if that is given.
+    """
     reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     files = reader.schema("value string, file_name string").load(landing)
     return files.select("file_name", F.col("value").alias("body"))
 
