@@ -16,6 +16,8 @@ from ledgerline.llm.jobs import vocabulary_file
 from ledgerline.llm.storage import cut_lineage, new_work_folder, read_table
 
 GOOD_FROM = 0.7
+# Executors still hold memory from the stages before packing, so its workers remember fewer words.
+PACKING_WORD_BYTES = 60_000_000
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences."""
-    return packing.pack_documents(docs, vocabulary_file())
+    return packing.pack_documents(docs, vocabulary_file(), remembered_bytes=PACKING_WORD_BYTES)
 
 
 STAGES = [

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import cut_lineage, ship_package
-from ledgerline.llm.tokens import slices, text_encoder
+from ledgerline.llm.storage import arrow_batches, cut_lineage, ship_package
+from ledgerline.llm.tokens import REMEMBERED_BYTES, SLICE_BYTES, slices, text_encoder
 
 GROUP_PIECES = 200_000
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -56,14 +56,20 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 
 
 def token_pieces(
-    docs: DataFrame, vocabulary: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    vocabulary: str,
+    capacity: int,
+    end_id: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    remembered_bytes: int = REMEMBERED_BYTES,
 ) -> DataFrame:
     """Per document the pieces of its ids and end id: one, or for more than ``capacity`` ids a first piece with the
     remainder and full ones after it."""
     ship_package(docs.sparkSession)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(vocabulary)
+        encoder = text_encoder(vocabulary, remembered_bytes)
         for batch in batches:
             rows = []
             for part in slices(batch, 1):
@@ -93,15 +99,18 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     group_pieces: int = GROUP_PIECES,
+    remembered_bytes: int = REMEMBERED_BYTES,
 ) -> DataFrame:
     """Place the token ids of every document in sequences of at most ``capacity`` ids.
 
     Returns per piece ``doc_id``, ``piece``, ``start`` (ids of its document before it), ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``. NULL and empty texts are one piece with the end id alone; repeated rows are packed
     as often as they occur; other columns are ignored; an empty table gives no rows. ``group_pieces`` bounds what one
-    task packs, whatever the size of the corpus.
+    task packs, whatever the size of the corpus. ``remembered_bytes`` is what each Python worker may spend on words whose
+    ids it knows: less memory takes more time, with the same result.
     """
-    pieces = cut_lineage(token_pieces(docs, vocabulary, capacity, end_id, id_col, text_col))
+    with arrow_batches(docs.sparkSession, SLICE_BYTES):
+        pieces = cut_lineage(token_pieces(docs, vocabulary, capacity, end_id, id_col, text_col, remembered_bytes))
     groups = -(-pieces.count() // group_pieces) or 1
     stride = 1 << 40
 

@@ -94,8 +94,8 @@ class KnownWords(dict[str, bytes]):
 class TextEncoder:
     """Encodes columns of texts with one vocabulary file."""
 
-    def __init__(self, vocabulary: str):
-        self._known = KnownWords(vocabulary)
+    def __init__(self, vocabulary: str, remembered_bytes: int = REMEMBERED_BYTES):
+        self._known = KnownWords(vocabulary, remembered_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and the number of ids of each text; none for NULL."""
@@ -122,9 +122,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(vocabulary: str) -> TextEncoder:
+def text_encoder(vocabulary: str, remembered_bytes: int = REMEMBERED_BYTES) -> TextEncoder:
     """The process's encoder for a vocabulary file; Python workers keep it between tasks."""
-    return TextEncoder(vocabulary)
+    return TextEncoder(vocabulary, remembered_bytes)
 
 
 def slices(batch: pa.RecordBatch, column: int) -> list[pa.RecordBatch]:

@@ -76,6 +76,28 @@ def test_token_files_and_packing_keep_every_id(spark, docs):
     assert max(filled.values()) <= 64 and sum(filled.values()) == sum(len(x) + 1 for x in expected.values())
 
 
+def test_packing_gets_long_texts_in_small_batches(spark, monkeypatch):
+    texts = spark.range(40, numPartitions=1).selectExpr("id AS doc_id", "repeat('ab ', 10000) AS text")
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, seen = spark.conf.get(name), []
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    def recorded(pieces):
+        seen.extend(r.size for r in texts.mapInArrow(sizes, "size long").collect())
+        return cut(pieces)
+
+    cut = packing.cut_lineage
+    monkeypatch.setattr(packing, "cut_lineage", recorded)
+    monkeypatch.setattr(packing, "SLICE_BYTES", 100_000)
+    few = packing.pack_documents(texts, vocabulary_file(), remembered_bytes=1000).collect()
+    assert len(seen) > 5 and max(seen) < 200_000 and spark.conf.get(name) == before
+    monkeypatch.undo()
+    assert sorted(few) == sorted(packing.pack_documents(texts, vocabulary_file()).collect())
+
+
 def test_suffix_arrays_match_sorting():
     draw = np.random.default_rng(3)
     for n in range(1, 120):
