@@ -226,3 +226,13 @@ def test_golden_records_keep_every_valid_contact(spark, odd_dir, mid_dir):
             FROM silver_customers JOIN entities USING (customer_id) GROUP BY entity_id
         """)
         assert_same_rows(rows_of_spark(customer_golden_records_job(spark, folder)), expected)
+
+
+def test_large_model_input_is_spread_by_lines(spark, monkeypatch):
+    from ledgerline.plans import model_jobs
+
+    monkeypatch.setattr(model_jobs, "TASK_LINES", 50)
+    lines = spark.range(1000).coalesce(1)
+    spread = model_jobs._model_input(lines, 1000)
+    assert spread.rdd.getNumPartitions() == 20 and sorted(r.id for r in spread.collect()) == list(range(1000))
+    assert model_jobs._model_input(lines, 100).rdd.getNumPartitions() == 1  # the task slots can share these
