@@ -15,7 +15,6 @@ had never begun, and one that finished is not repeated.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from ledgerline.operators.aggregates import GOLD_KEYS
 from ledgerline.operators.facts import silver_orders
 from ledgerline.plans.lakehouse import BRONZE, GOLD, SILVER
 from ledgerline.plans.markers import Markers
+from ledgerline.plans.refresh import spread_lines
 from ledgerline.plans.sinks import TableStore, with_audit_columns
 
 ORDERS_RAW = (BRONZE, "orders_raw")
@@ -60,44 +60,48 @@ class GoldRuns:
             with_audit_columns(rows).write.parquet(path)
             return self._store.spark.read.parquet(path)
 
-        stored(ORDERS_RAW, lines)
+        lines = stored(ORDERS_RAW, spread_lines(lines))
         dimensions = (self._store.read(SILVER, f"{name}_enriched") for name in ("customers", "products"))
         silver = stored(ORDERS_SILVER, silver_orders(*dimensions, lines)).withColumnRenamed("order_year", "Year")
-        orders = stored(GROUP_ORDERS, self._unseen(silver))
-        added = silver.groupBy(*GOLD_KEYS).agg(
+        # Late lines are few, so most order years of the past are not even read: their files lie outside this range.
+        near = F.col("Year").isNull() | F.col("Year").between(*silver.agg(F.min("Year"), F.max("Year")).first())
+        orders = stored(GROUP_ORDERS, self._unseen(silver, near))
+        # A row for each line, and one for each new order, which has no amounts.
+        measures = ["profit_rounded", "price", "quantity"]
+        rows = silver.select(*GOLD_KEYS, *measures, F.lit(0).alias("orders")).unionByName(
+            orders.select(*GOLD_KEYS, F.lit(1).alias("orders")), allowMissingColumns=True
+        )
+        merged = rows.groupBy(*GOLD_KEYS).agg(
             *money_parts("profit_rounded", "profit"), *money_parts("price", "sales"), F.sum("quantity").alias("units"),
-            F.lit(0).cast("long").alias("orders"),
+            F.sum("orders").alias("orders"), F.lit(run).alias("last_run"),
         )
-        counted = orders.groupBy(*GOLD_KEYS).agg(F.count("*").alias("orders"))
-        parts = added.unionByName(counted, allowMissingColumns=True)
-        before = self._sums()
+        before = self._sums(near)
         if before is not None:
-            touched = added.select(*(F.col(key).alias(f"_{key}") for key in GOLD_KEYS))
-            parts = parts.unionByName(before.drop("last_run").join(touched, _same_group(GOLD_KEYS), "left_semi"))
-        merged = parts.groupBy(*GOLD_KEYS).agg(*(
-            (F.max(name) if name.endswith("nonfinite") else F.sum(name)).cast(kind).alias(name)
-            for name, kind in parts.dtypes if name not in GOLD_KEYS
-        ))
-        stored(GROUP_SUMS, merged.withColumn("last_run", F.lit(run)))
+            parts = merged.unionByName(before)
+            merged = parts.groupBy(*GOLD_KEYS).agg(*(
+                (F.max(name) if name.endswith(("nonfinite", "last_run")) else F.sum(name)).cast(kind).alias(name)
+                for name, kind in parts.dtypes if name not in GOLD_KEYS
+            )).where(F.col("last_run") == run)
+        stored(GROUP_SUMS, merged)
         self._finished.add(attempt)
 
-    def _unseen(self, silver: DataFrame) -> DataFrame:
+    def _unseen(self, silver: DataFrame, near: Column) -> DataFrame:
         """Pairs of gold group and order that no earlier run has had."""
         pairs = [*GOLD_KEYS, "order_id"]
-        own = silver.where("order_id IS NOT NULL").select(pairs).distinct()
+        own = silver.where("order_id IS NOT NULL").select(pairs)
         seen = self.read(GROUP_ORDERS)
         if seen is None:
-            return own
-        # Late lines are few, so most order years of the past are not even read: their files lie outside this range.
-        first, last = silver.agg(F.min("Year"), F.max("Year")).first()
-        near = seen.where(F.col("Year").isNull() | F.col("Year").between(first, last))
-        return own.join(near.select(*(F.col(key).alias(f"_{key}") for key in pairs)), _same_group(pairs), "left_anti")
+            return own.distinct()
+        known = own.withColumn("known", F.lit(False)).unionByName(seen.where(near).select(*pairs, F.lit(True).alias("known")))
+        return known.groupBy(*pairs).agg(F.max("known").alias("known")).where("NOT known").drop("known")
 
-    def _sums(self) -> DataFrame | None:
-        """The latest row of every gold group."""
+    def _sums(self, near: Column | None = None) -> DataFrame | None:
+        """The latest row of every gold group, or of those where ``near`` holds."""
         rows = self.read(GROUP_SUMS)
         if rows is None:
             return None
+        if near is not None:
+            rows = rows.where(near)
         values = [name for name in rows.columns if name not in (*GOLD_KEYS, "inserted_at", "updated_at")]
         latest = rows.groupBy(*GOLD_KEYS).agg(F.max_by(F.struct(*values), "last_run").alias("latest"))
         return latest.select(*GOLD_KEYS, "latest.*")
@@ -117,10 +121,6 @@ class GoldRuns:
         )
 
 
-def _same_group(keys: list[str]) -> Column:
-    return reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
-
-
 def _money(name: str) -> Column:
     exact = F.round(f"{name}_exact", 2).cast("double")
     return F.when(F.col(f"{name}_nonfinite"), F.col(f"{name}_double")).otherwise(exact)

@@ -72,7 +72,10 @@ def gold_incremental_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     store, sources = _with_dimensions(spark, folder)
     runs, landed = GoldRuns(store), F.year(utc_date("ingested_at"))
     for year in sorted(r[0] for r in sources.orders.select(landed).distinct().collect()):
-        runs.merge(year, sources.orders.where(landed == year))
+        # Compared with plain times, so that files and parts of files from other years are not read.
+        first = dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
+        last = dt.datetime(year, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
+        runs.merge(year, sources.orders.where(F.col("ingested_at").between(first, last)))
     return runs.gold()
 
 

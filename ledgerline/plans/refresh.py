@@ -41,6 +41,15 @@ def read_raw(spark: SparkSession, folder: str, source: str) -> DataFrame:
     return normalize_columns(read_source(spark, f"{folder.rstrip('/')}/{source}.parquet", "parquet"))
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """The same lines in parts of about equal size.
+
+    Sources are in landing order, so the lines of one period lie in few files, which only few tasks would read and write.
+    Lines with neighbouring ids stay together, as they share much of their text and compress well.
+    """
+    return lines.repartition(F.floor(F.col("row_id") / 1000))
+
+
 def store_bronze(sources: SalesSources, store: TableStore, audit_time: dt.datetime | None = None) -> None:
     """Store three raw inputs, wherever they came from, as the bronze tables."""
     for table, df in zip(BRONZE_TABLES, (sources.customers, sources.products, sources.orders)):

@@ -49,6 +49,14 @@ def test_runs_touch_only_their_groups_and_finish_once(spark, mid_dir, monkeypatc
     assert_same_rows([row[:-1] for row in gold], rows_of_duck(con, sales_sql.GOLD_SALES_SQL))
 
 
+def test_a_run_skips_files_of_other_years(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(GoldRuns, "merge", lambda _, run, lines: plans.append(lines._jdf.queryExecution().executedPlan().toString()))
+    with pytest.raises(LookupError):
+        jobs.gold_incremental_merge_job(spark, small_dir)
+    assert len(plans) > 1 and all("GreaterThanOrEqual(ingested_at" in plan for plan in plans)
+
+
 def test_product_layout_moves_no_stored_line(spark, odd_dir):
     found = jobs.silver_product_layout_job(spark, odd_dir)
     expected = sales_sql.SILVER_CTES + f"""
