@@ -28,6 +28,7 @@ from ledgerline.operators.dimensions import categorised_products
 
 DAY_MICROS = 86_400_000_000
 FREQUENT = 1000  # a key with more than this part of the lines is frequent
+KEY_MARKS = 1 << 20  # most numbers that are broadcast to tell which lines may have a chosen key
 
 
 def _key_flag(keys: DataFrame, key: str, flag: str) -> DataFrame:
@@ -35,20 +36,36 @@ def _key_flag(keys: DataFrame, key: str, flag: str) -> DataFrame:
     return keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def _lines_of_keys(orders: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _lines_of_keys(orders: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Order lines, repeats kept, of the product keys that ``choose`` leaves of a table with one row per key.
 
+    Returned are the lines of frequent keys and those of all others; a NULL key counts as frequent.
+
     Keys are counted and looked up before any line moves. Those with more than 1 / ``FREQUENT`` of the lines, so fewer
     than ``FREQUENT`` keys, are broadcast, and their lines stay where they are; only lines of other keys may be shuffled.
+    Of those, lines whose key has a hash that no chosen key has are left out before.
     """
     keys = orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
-    is_frequent = F.col("_lines") * FREQUENT > keys.agg(F.sum("_lines")).scalar()
+    is_frequent = F.col("product_id").isNull() | (F.col("_lines") * FREQUENT > keys.agg(F.sum("_lines")).scalar())
+    keys = keys.withColumn("_frequent", is_frequent).drop("_lines")
     chosen = choose(keys).withColumnRenamed("product_id", "_key")
     same = F.col("product_id").eqNullSafe(F.col("_key"))
-    frequent = keys.where(is_frequent).select(F.col("product_id").alias("_key"))
-    near = orders.join(F.broadcast(chosen.where(is_frequent)), same, "left_semi")
+    frequent = keys.where("_frequent").select(F.col("product_id").alias("_key"))
+    near = orders.join(F.broadcast(chosen.where("_frequent")), same, "left_semi")
     others = orders.join(F.broadcast(frequent), same, "left_anti")
-    return near.unionByName(others.join(chosen.where(~is_frequent), same, "left_semi"))
+    rare = chosen.where("NOT _frequent")
+    marks = rare.select(_key_mark("_key").alias("_mark")).distinct()
+    likely = others.join(F.broadcast(marks), _key_mark("product_id") == F.col("_mark"), "left_semi")
+    return near, likely.join(rare, F.col("product_id") == F.col("_key"), "left_semi")
+
+
+def _key_mark(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_MARKS))
+
+
+def _orphans(orders: DataFrame, products_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    catalog = products_raw.select("product_id").distinct()
+    return _lines_of_keys(orders, lambda keys: keys.join(catalog, "product_id", "left_anti"))
 
 
 def orphan_lines(orders: DataFrame, products_raw: DataFrame) -> DataFrame:
@@ -56,13 +73,15 @@ def orphan_lines(orders: DataFrame, products_raw: DataFrame) -> DataFrame:
 
     Keys compare exactly; a NULL key never matches, so those lines are orphans.
     """
-    catalog = products_raw.select("product_id").distinct()
-    return _lines_of_keys(orders, lambda keys: keys.join(catalog, "product_id", "left_anti"))
+    frequent, others = _orphans(orders, products_raw)
+    return frequent.unionByName(others)
 
 
 def orphan_orders(orders: DataFrame, products_raw: DataFrame) -> DataFrame:
     """Distinct orphan lines, all columns compared with NULLs equal."""
-    return orphan_lines(orders, products_raw).distinct()
+    # Equal lines have equal keys. Lines of other than frequent keys are already together by key, so they don't move again.
+    frequent, others = _orphans(orders, products_raw)
+    return frequent.distinct().unionByName(others.distinct())
 
 
 def unreported_lines(orders: DataFrame, products_raw: DataFrame, products_silver: DataFrame) -> DataFrame:
@@ -74,9 +93,10 @@ def unreported_lines(orders: DataFrame, products_raw: DataFrame, products_silver
     """
     catalog = products_raw.select("product_id").distinct()
     kept = categorised_products(products_silver).select("product_id")
-    lost = _lines_of_keys(
+    frequent, others = _lines_of_keys(
         orders, lambda keys: keys.join(catalog, "product_id", "left_semi").join(kept, "product_id", "left_anti")
     )
+    lost = frequent.unionByName(others)
     reason = F.when(is_blank_key("product_id"), "blank_product_key").otherwise("uncategorised_product")
     return lost.select("row_id", "order_id", "customer_id", "product_id", "ingested_at", reason.alias("reason"))
 

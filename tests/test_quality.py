@@ -63,3 +63,14 @@ def test_staleness_ages(spark):
     assert out["order_lines"].newest_order_date == dt.date(2024, 1, 3)
     assert out["order_feed"].age_hours == pytest.approx(12.0)
     assert out["order_feed"].newest_order_date is None
+
+
+def test_orphan_lines_move_once(spark, mid_dir):
+    from ledgerline.operators.quality import _orphans, orphan_orders
+
+    orders, products = (spark.read.parquet(f"{mid_dir}/{name}.parquet") for name in ("order_lines", "product_catalog"))
+    others = _orphans(orders, products.limit(0))[1].distinct()
+    plan = others._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(product_id" in plan and "hashpartitioning(row_id" not in plan
+    # Without a catalog every line is an orphan, those with a NULL key too.
+    assert orphan_orders(orders, products.limit(0)).count() == orders.distinct().count()
