@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.names import normalize_columns
+from ledgerline.functions.rules import parse_day_first
 from ledgerline.operators.aggregates import gold_sales
 from ledgerline.operators.dimensions import silver_customers, silver_products
 from ledgerline.operators.facts import silver_orders
 from ledgerline.operators.quality import orphan_orders
 from ledgerline.plans.lakehouse import BRONZE, GOLD, QUALITY, SILVER
 from ledgerline.plans.sinks import TableStore
+from ledgerline.session import checkpoint_root
 from ledgerline.sources.readers import read_source
 from ledgerline.sources.tables import CUSTOMER_SOURCE, ORDER_SOURCE, PRODUCT_SOURCE, SalesSources
 
@@ -73,6 +75,10 @@ def load_bronze(
     return out
 
 
+def _enriched(store: TableStore, orders: DataFrame) -> DataFrame:
+    return silver_orders(store.read(SILVER, "customers_enriched"), store.read(SILVER, "products_enriched"), orders)
+
+
 def build_from_bronze(store: TableStore, audit_time: dt.datetime | None = None) -> DataFrame:
     """Quality, silver and gold tables from the stored bronze tables; returns stored gold."""
     customers = store.read(BRONZE, "customers_raw")
@@ -81,14 +87,33 @@ def build_from_bronze(store: TableStore, audit_time: dt.datetime | None = None)
     store.write(orphan_orders(orders, products), QUALITY, "missing_products", audit_time=audit_time)
     store.write(silver_customers(customers), SILVER, "customers_enriched", audit_time=audit_time)
     store.write(silver_products(products), SILVER, "products_enriched", audit_time=audit_time)
-    enriched = silver_orders(
-        store.read(SILVER, "customers_enriched"), store.read(SILVER, "products_enriched"), orders
-    )
-    store.write(enriched, SILVER, "orders_enriched", audit_time=audit_time)
+    store.write(_enriched(store, orders), SILVER, "orders_enriched", audit_time=audit_time)
     store.write(gold_sales(store.read(SILVER, "orders_enriched")), GOLD, "agg_sales", audit_time=audit_time)
     return store.read(GOLD, "agg_sales")
 
 
+def extend_from_bronze(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Bring all tables up to date with ``lines``, just added to bronze; returns stored gold.
+
+    The tables end as :func:`build_from_bronze` would leave them if customers and products are those they were built
+    from, and no earlier line has the landing time of a new one. Gold is rebuilt for the order years of the new lines.
+    """
+    customers, products = store.read(BRONZE, "customers_raw"), store.read(BRONZE, "products_raw")
+    years = [row[0] for row in lines.select(F.year(parse_day_first("order_date"))).distinct().collect()]
+    store.write(silver_customers(customers), SILVER, "customers_enriched")
+    store.write(silver_products(products), SILVER, "products_enriched")
+    if years:
+        store.write(orphan_orders(lines, products), QUALITY, "missing_products", mode="append")
+        store.write(_enriched(store, lines), SILVER, "orders_enriched", mode="append")
+        dated = [year for year in years if year is not None]
+        silver, gold = store.read(SILVER, "orders_enriched"), store.read(GOLD, "agg_sales")
+        checkpoint_root(store.spark)
+        others = gold.where(F.col("Year").isNotNull() & ~F.col("Year").isin(dated)).checkpoint()
+        rebuilt = gold_sales(silver.where(F.col("order_year").isNull() | F.col("order_year").isin(dated)))
+        store.write(others.unionByName(rebuilt), GOLD, "agg_sales")
+    return store.read(GOLD, "agg_sales")
+
+
 def full_refresh(
     spark: SparkSession, folder: str, store: TableStore, audit_time: dt.datetime | None = None
 ) -> DataFrame:

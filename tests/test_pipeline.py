@@ -56,6 +56,29 @@ def test_incremental_runs_match_full_refresh(spark, odd_dir):
     assert_same_rows(rows_of_spark(gold), rows_of_duck(duck(odd_dir), GOLD_SALES_SQL))
 
 
+def test_runs_extend_the_layers_until_the_catalog_changes(spark, odd_dir, tmp_path):
+    store = fresh_store(spark)
+    cutoffs = incremental.yearly_cutoffs(spark, odd_dir)
+
+    def writes():
+        return store.read(SILVER, "orders_enriched", with_audit=True).select("inserted_at").distinct().count()
+
+    incremental.backfill(spark, odd_dir, store, cutoffs[:-1])
+    assert writes() > 1
+    orphans = rows_of_spark(store.read(QUALITY, "missing_products"))
+    stored = store.read(BRONZE, "orders_raw")
+    assert_same_rows(orphans, rows_of_spark(refresh.orphan_orders(stored, store.read(BRONZE, "products_raw"))))
+
+    for name in ("customer_sheet", "order_lines"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
+    products = refresh.read_raw(spark, odd_dir, "product_catalog")
+    products.where("category = 'Technology' OR product_id IS NULL").write.parquet(f"{tmp_path}/product_catalog.parquet")
+    gold = incremental.append_run(spark, str(tmp_path), store, cutoffs[-1])
+    assert writes() == 1
+    clean = refresh.full_refresh(spark, str(tmp_path), fresh_store(spark))
+    assert_same_rows(rows_of_spark(gold), rows_of_spark(clean))
+
+
 def test_append_survives_a_forgotten_catalog(spark, small_dir):
     store = fresh_store(spark)
     out = pipeline_jobs.append_in_two_sessions(spark, small_dir, store)
