@@ -25,6 +25,7 @@ from ledgerline.functions.rules import (
     validate_email,
 )
 from ledgerline.operators.dimensions import categorised_products
+from ledgerline.session import checkpoint_root
 
 DAY_MICROS = 86_400_000_000
 FREQUENT = 1000  # a key with more than this part of the lines is frequent
@@ -41,13 +42,15 @@ def _lines_of_keys(orders: DataFrame, choose: Callable[[DataFrame], DataFrame])
 
     Returned are the lines of frequent keys and those of all others; a NULL key counts as frequent.
 
-    Keys are counted and looked up before any line moves. Those with more than 1 / ``FREQUENT`` of the lines, so fewer
-    than ``FREQUENT`` keys, are broadcast, and their lines stay where they are; only lines of other keys may be shuffled.
-    Of those, lines whose key has a hash that no chosen key has are left out before.
+    Keys are counted and looked up before any line moves; the counts are checkpointed, as every later step needs them.
+    Keys with more than 1 / ``FREQUENT`` of the lines, so fewer than ``FREQUENT`` keys, are broadcast, and their lines
+    stay where they are; only lines of other keys may be shuffled. Of those, lines whose key has a hash that no chosen
+    key has are left out before.
     """
     keys = orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
-    is_frequent = F.col("product_id").isNull() | (F.col("_lines") * FREQUENT > keys.agg(F.sum("_lines")).scalar())
-    keys = keys.withColumn("_frequent", is_frequent).drop("_lines")
+    is_frequent = F.col("product_id").isNull() | (F.col("_lines") * FREQUENT > orders.agg(F.count(F.lit(1))).scalar())
+    checkpoint_root(orders.sparkSession)
+    keys = keys.withColumn("_frequent", is_frequent).drop("_lines").checkpoint()
     chosen = choose(keys).withColumnRenamed("product_id", "_key")
     same = F.col("product_id").eqNullSafe(F.col("_key"))
     frequent = keys.where("_frequent").select(F.col("product_id").alias("_key"))
@@ -56,7 +59,8 @@ def _lines_of_keys(orders: DataFrame, choose: Callable[[DataFrame], DataFrame])
     rare = chosen.where("NOT _frequent")
     marks = rare.select(_key_mark("_key").alias("_mark")).distinct()
     likely = others.join(F.broadcast(marks), _key_mark("product_id") == F.col("_mark"), "left_semi")
-    return near, likely.join(rare, F.col("product_id") == F.col("_key"), "left_semi")
+    # Joined by key even if the keys are few, so that equal lines end up together and needn't move again.
+    return near, likely.join(rare.hint("shuffle_hash"), F.col("product_id") == F.col("_key"), "left_semi")
 
 
 def _key_mark(key: str) -> Column:

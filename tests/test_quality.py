@@ -74,3 +74,12 @@ def test_orphan_lines_move_once(spark, mid_dir):
     assert "hashpartitioning(product_id" in plan and "hashpartitioning(row_id" not in plan
     # Without a catalog every line is an orphan, those with a NULL key too.
     assert orphan_orders(orders, products.limit(0)).count() == orders.distinct().count()
+
+
+def test_orphans_read_the_lines_twice_after_counting_keys(spark, tmp_path):
+    schema = "row_id long, product_id string"
+    spark.createDataFrame([(1, "known"), (2, "lost"), (2, "lost"), (3, None)], schema).write.parquet(f"{tmp_path}/lines")
+    products = spark.createDataFrame([("known",)], "product_id string")
+    orphans = quality.orphan_orders(spark.read.parquet(f"{tmp_path}/lines"), products)
+    assert orphans._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 2
+    assert sorted(r.row_id for r in orphans.collect()) == [2, 3]

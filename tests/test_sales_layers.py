@@ -54,3 +54,11 @@ def test_reports_read_stored_silver(spark, small_dir):
         stored = job(spark, small_dir, store)
         assert not any("order_lines" in path for path in stored.inputFiles())
         assert_same_rows(rows_of_spark(stored), rows_of_spark(job(spark, small_dir)), ordered=True)
+
+
+def test_each_order_date_is_parsed_once(spark, small_dir):
+    from ledgerline.operators.silver import build_silver
+    from ledgerline.sources.tables import SalesSources
+
+    plan = build_silver(SalesSources.from_folder(spark, small_dir)).lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(order_date") == 1
